@@ -63,3 +63,33 @@ def audit_constraints(metadata: DataFrame, observations: DataFrame, metrics: Dat
     parts = (_metadata_rules(metadata) + _fact_rules(observations, "observations", metadata)
              + _fact_rules(metrics, "calculated_metrics", metadata))
     return reduce(DataFrame.unionByName, parts)
+
+
+# Reference SQL (DuckDB).
+
+def _fact_sql(t: str) -> str:
+    return f"""SELECT '{t}' AS table_name, 'duplicate_key' AS rule, series_id, observation_date, count(*) AS n_rows
+FROM {t} WHERE observation_date IS NOT NULL GROUP BY series_id, observation_date HAVING count(*) > 1
+UNION ALL
+SELECT '{t}', 'null_key', NULL, NULL, count(*) FROM {t} WHERE observation_date IS NULL HAVING count(*) > 0
+UNION ALL
+SELECT '{t}', 'orphan_series', f.series_id, NULL, count(*) FROM {t} f
+WHERE f.series_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM series_metadata m WHERE m.series_id = f.series_id)
+GROUP BY f.series_id
+UNION ALL
+SELECT '{t}', 'too_long_series_id', series_id, NULL, count(*) FROM {t}
+WHERE length(series_id) > 50 GROUP BY series_id"""
+
+
+AUDIT_CONSTRAINTS_SQL = """SELECT 'series_metadata' AS table_name, 'duplicate_key' AS rule, series_id,
+       CAST(NULL AS DATE) AS observation_date, count(*) AS n_rows
+FROM series_metadata WHERE series_id IS NOT NULL GROUP BY series_id HAVING count(*) > 1
+UNION ALL
+SELECT 'series_metadata', 'null_key', NULL, NULL, count(*) FROM series_metadata WHERE series_id IS NULL HAVING count(*) > 0
+UNION ALL
+SELECT 'series_metadata', 'null_title', series_id, NULL, count(*) FROM series_metadata WHERE title IS NULL GROUP BY series_id
+UNION ALL
+""" + "\nUNION ALL\n".join(
+    f"SELECT 'series_metadata', 'too_long_{c}', series_id, NULL, 1 FROM series_metadata WHERE length({c}) > {n}"
+    for c, n in METADATA_LENGTHS.items()) + "\nUNION ALL\n" + _fact_sql("observations") + "\nUNION ALL\n" + \
+    _fact_sql("calculated_metrics")

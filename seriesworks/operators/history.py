@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesworks.functions.text import parse_iso_date
-from seriesworks.operators.ingest import latest_landing
+from seriesworks.operators.ingest import clean_sql, latest_landing, usable_sql
 
 INFO_STATE = ["frequency_short", "units", "seasonal_adjustment_short"]
 
@@ -116,3 +116,77 @@ def missing_periods(obs: DataFrame, frequency: DataFrame) -> DataFrame:
                           & _expected(F.col("frequency"), F.col("missing_date")))
     loaded = obs.select("series_id", F.col("observation_date").alias("missing_date"))
     return expected.select("series_id", "missing_date").join(loaded, ["series_id", "missing_date"], "left_anti")
+
+
+# Reference SQL (DuckDB).
+
+FETCH_SUMMARY_SQL = "WITH " + usable_sql("2000-01-01") + """,
+flagged AS (
+  SELECT series_id, fetched_at, seq, obs_date,
+         tracked AND obs_date IS NOT NULL AND obs_date >= DATE '2000-01-01' AND num_value IS NOT NULL AS ok
+  FROM parsed),
+per_seq AS (
+  SELECT series_id, fetched_at, seq, count(*) AS copies, bool_or(ok) AS ok, min(obs_date) AS d
+  FROM flagged GROUP BY series_id, fetched_at, seq)
+SELECT series_id, fetched_at, count(*) AS landed_rows, count(*) FILTER (WHERE ok) AS usable_rows,
+       min(d) AS first_date, max(d) AS last_date, max(copies) > 1 AS landed_twice
+FROM per_seq GROUP BY series_id, fetched_at"""
+
+CONFLICTING_DUPLICATES_SQL = "WITH " + usable_sql(None) + """
+SELECT series_id, observation_date, fetched_at, count(DISTINCT seq) AS n_rows,
+       count(DISTINCT value) AS n_values, arg_max(value, seq) AS kept_value
+FROM usable GROUP BY series_id, observation_date, fetched_at HAVING count(DISTINCT value) >= 2"""
+
+REVISION_SUMMARY_SQL = "WITH " + usable_sql(None) + """,
+per_date AS (
+  SELECT series_id, observation_date, min(value) AS lo, max(value) AS hi, arg_max(value, seq) AS final
+  FROM usable GROUP BY series_id, observation_date)
+SELECT series_id, count(*) AS dates_landed, count(*) FILTER (WHERE lo <> hi) AS dates_revised,
+       max(CASE WHEN lo <> hi AND final <> 0
+                THEN CAST(hi - lo AS DOUBLE) / abs(CAST(final AS DOUBLE)) * 100 END) AS max_revision_pct
+FROM per_date GROUP BY series_id"""
+
+POINT_IN_TIME_VALUES_SQL = "WITH " + usable_sql(None) + """
+SELECT series_id, observation_date, arg_max(value, seq) AS value, arg_max(fetched_at, seq) AS fetched_at
+FROM usable WHERE fetched_at <= TIMESTAMP '2026-07-01 00:00:00'
+GROUP BY series_id, observation_date"""
+
+INFO_CHANGE_HISTORY_SQL = """WITH f AS (
+  SELECT DISTINCT series_id, fetched_at, frequency_short, units, seasonal_adjustment_short FROM series_info),
+m AS (
+  SELECT *, lag(frequency_short) OVER w AS pf, lag(units) OVER w AS pu,
+         lag(seasonal_adjustment_short) OVER w AS ps, row_number() OVER w AS rn
+  FROM f WINDOW w AS (PARTITION BY series_id ORDER BY fetched_at)),
+c AS (
+  SELECT * FROM m WHERE rn = 1 OR frequency_short IS DISTINCT FROM pf OR units IS DISTINCT FROM pu
+                     OR seasonal_adjustment_short IS DISTINCT FROM ps)
+SELECT series_id, fetched_at AS valid_from,
+       lead(fetched_at) OVER (PARTITION BY series_id ORDER BY fetched_at) AS valid_to,
+       frequency_short, units, seasonal_adjustment_short
+FROM c"""
+
+LATEST_INFO_SQL = """latest_info AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY series_id ORDER BY fetched_at DESC) AS rn FROM series_info)
+  WHERE rn = 1)"""
+
+BUILT_METADATA_SQL = LATEST_INFO_SQL + """,
+built AS (
+  SELECT c.series_id, c.title, coalesce(li.frequency_short, 'M') AS frequency, coalesce(li.units, '') AS units,
+         coalesce(li.seasonal_adjustment_short, '') AS seasonal_adjustment, c.category,
+         TIMESTAMP '2026-12-31 00:00:00' AS last_updated
+  FROM indicator_catalog c LEFT JOIN latest_info li ON c.series_id = li.series_id)"""
+
+MISSING_PERIODS_SQL = "WITH " + clean_sql() + ",\n" + BUILT_METADATA_SQL + """,
+spans AS (
+  SELECT s.series_id, b.frequency, min(s.observation_date) AS f, max(s.observation_date) AS l
+  FROM clean s JOIN built b ON s.series_id = b.series_id
+  WHERE b.frequency IN ('D', 'W', 'M', 'Q') GROUP BY s.series_id, b.frequency),
+cand AS (
+  SELECT series_id, frequency, f, l, CAST(t.d AS DATE) AS d
+  FROM spans, LATERAL unnest(generate_series(CAST(f AS TIMESTAMP), CAST(l AS TIMESTAMP), INTERVAL 1 DAY)) AS t(d))
+SELECT series_id, d AS missing_date FROM cand
+WHERE d > f AND d < l
+  AND CASE frequency WHEN 'D' THEN isodow(d) BETWEEN 1 AND 5 WHEN 'W' THEN isodow(d) = 6
+                     WHEN 'M' THEN day(d) = 1 ELSE day(d) = 1 AND month(d) IN (1, 4, 7, 10) END
+  AND NOT EXISTS (SELECT 1 FROM clean c WHERE c.series_id = cand.series_id AND c.observation_date = cand.d)"""

@@ -80,3 +80,55 @@ def ingest_observations(raw: DataFrame, catalog: DataFrame, start_date: str | No
     """One clean, typed value per tracked series and date: series_id, observation_date, value."""
     return latest_landing(usable_rows(raw, catalog, start_date), ["series_id", "observation_date"])
 
+
+
+# Reference SQL (DuckDB) over tables registered under their own names.
+
+LANDED_PARSE_SQL = r"""parsed AS (
+  SELECT r.series_id, r.observation_date AS date_text, r.value AS value_text, r.fetched_at, r.seq,
+         c.series_id IS NOT NULL AS tracked,
+         CASE WHEN regexp_full_match(regexp_replace(r.observation_date, '^\s+|\s+$', '', 'g'),
+                                     '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+              THEN CAST(try_strptime(regexp_replace(r.observation_date, '^\s+|\s+$', '', 'g'), '%Y-%m-%d') AS DATE)
+         END AS obs_date,
+         CASE WHEN regexp_full_match(regexp_replace(r.value, '^\s+|\s+$', '', 'g'), '[+-]?[0-9]+(\.[0-9]+)?')
+              THEN try_cast(regexp_replace(r.value, '^\s+|\s+$', '', 'g') AS DECIMAL(15,4))
+         END AS num_value
+  FROM raw_observations r
+  LEFT JOIN (SELECT DISTINCT series_id FROM indicator_catalog WHERE series_id IS NOT NULL) c
+    ON r.series_id = c.series_id)"""
+
+
+def usable_sql(start: str | None) -> str:
+    """CTEs ``parsed`` and ``usable`` (every usable landing) for a start date or none."""
+    cut = f"AND obs_date >= DATE '{start}'" if start else ""
+    return LANDED_PARSE_SQL + f""",
+usable AS (
+  SELECT series_id, obs_date AS observation_date, num_value AS value, fetched_at, seq FROM parsed
+  WHERE tracked AND obs_date IS NOT NULL AND num_value IS NOT NULL {cut})"""
+
+
+def clean_sql(start: str | None = "2000-01-01") -> str:
+    """CTEs ending in ``clean``: one highest-seq usable value per series and date."""
+    return usable_sql(start) + """,
+clean AS (
+  SELECT series_id, observation_date, arg_max(value, seq) AS value FROM usable GROUP BY series_id, observation_date)"""
+
+
+def quarantine_sql(start: str = "2000-01-01") -> str:
+    """CTEs ending in ``quarantine``: every unusable landed row with its first reason."""
+    return LANDED_PARSE_SQL + rf""",
+classified AS (
+  SELECT series_id, date_text AS observation_date, value_text AS value, seq,
+         CASE WHEN NOT tracked THEN 'untracked_series'
+              WHEN obs_date IS NULL THEN 'bad_date'
+              WHEN obs_date < DATE '{start}' THEN 'before_start'
+              WHEN value_text IS NULL OR regexp_replace(value_text, '^\s+|\s+$', '', 'g') IN ('', '.')
+                THEN 'missing_value'
+              WHEN num_value IS NULL THEN 'bad_value' END AS reason
+  FROM parsed),
+quarantine AS (SELECT * FROM classified WHERE reason IS NOT NULL)"""
+
+
+INGEST_LANDED_OBSERVATIONS_SQL = "WITH " + clean_sql() + "\nSELECT * FROM clean"
+QUARANTINE_BAD_OBSERVATIONS_SQL = "WITH " + quarantine_sql() + "\nSELECT * FROM quarantine"

@@ -23,13 +23,14 @@ def latest_per_series(df: DataFrame, key: str = KEY, date: str = DATE,
             .select(key, *[F.col(f"_best._row.{c}").alias(c) for c in others]))
 
 
-def most_recent(df: DataFrame, n: int, key: str = KEY, date: str = DATE, name: str = "recency") -> DataFrame:
+def most_recent(df: DataFrame, n: int, key: str = KEY, date: str = DATE, name: str = "recency",
+                tie: str | None = None) -> DataFrame:
     """Each series' ``n`` newest rows, numbered from 1 for the newest.
 
     The rank filter is planned as a group limit on both sides of the shuffle,
     so at most ``n`` rows per series and task are exchanged.
     """
-    w = Window.partitionBy(key).orderBy(F.col(date).desc())
+    w = Window.partitionBy(key).orderBy(F.col(date).desc(), *([F.col(tie).desc()] if tie else []))
     return (df.where(F.col(key).isNotNull()).withColumn(name, F.row_number().over(w))
             .where(F.col(name) <= n))
 
@@ -42,3 +43,20 @@ def latest_date(df: DataFrame, series_id: str, key: str = KEY, date: str = DATE)
 def at_latest_date_of(df: DataFrame, anchor: str, key: str = KEY, date: str = DATE) -> DataFrame:
     """All rows dated exactly on the anchor series' latest date."""
     return df.where(F.col(date) == latest_date(df, anchor, key, date))
+
+
+# Reference SQL (DuckDB).
+
+_METRIC_COLUMNS = ("series_id, observation_date, value, mom_change, yoy_change, rolling_avg_3m, "
+                   "rolling_avg_12m, z_score, percentile_rank")
+
+LATEST_PER_SERIES_SQL = f"""SELECT {_METRIC_COLUMNS} FROM (
+  SELECT *, row_number() OVER (PARTITION BY series_id ORDER BY observation_date DESC, id DESC) AS rn
+  FROM calculated_metrics WHERE series_id IS NOT NULL) t WHERE rn = 1"""
+
+MOST_RECENT_ROWS_SQL = """SELECT series_id, observation_date, value, recency FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY series_id ORDER BY observation_date DESC, id DESC) AS INTEGER) AS recency
+  FROM calculated_metrics WHERE series_id IS NOT NULL) t WHERE recency <= 24"""
+
+ROWS_AT_ANCHOR_DATE_SQL = """SELECT id, series_id, observation_date, value, yoy_change, z_score FROM calculated_metrics
+WHERE observation_date = (SELECT max(observation_date) FROM calculated_metrics WHERE series_id = 'UNRATE')"""

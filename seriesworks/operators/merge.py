@@ -2,13 +2,13 @@
 
 A full outer join on the key decides, per key, which side supplies each
 column. Existing rows keep their id and creation time; new keys get ids
-above every id in use, numbered after a range-partitioned sort so that no
-task holds more than its share of the new rows.
+above every id in use, numbered in key order by a range-partitioned sort so
+that no task holds more than its share of the new rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 OBS_KEY = ["series_id", "observation_date"]
@@ -18,14 +18,33 @@ def _stamp(run_ts: Column | str) -> Column:
     return run_ts if isinstance(run_ts, Column) else F.lit(run_ts).cast("timestamp_ntz")
 
 
-def _assign_ids(new_rows: DataFrame, target: DataFrame, key: list[str]) -> DataFrame:
-    """Give new rows distinct ids above the target's largest id.
+def dense_ids(new_rows: DataFrame, key: list[str], start: Column) -> DataFrame:
+    """Number ``new_rows`` ``start + 1, start + 2, ...`` in key order, without a single-task window.
 
-    ``monotonically_increasing_id`` is unique across partitions; after the
-    sort on the key the numbering is repeatable for the same input.
+    The rows are range-partitioned and sorted on the key, then checkpointed
+    so that partition numbers are fixed. Each row's number is the row count
+    of all earlier partitions (a table of one row per partition, broadcast)
+    plus its position within its own partition.
     """
+    from seriesworks.config import shared_dir
+    shared_dir(new_rows.sparkSession)
+    ordered = new_rows.repartitionByRange(*key).sortWithinPartitions(*key).checkpoint()
+    shift = F.lit(1 << 33).cast("bigint")
+    numbered = ordered.select("*", F.spark_partition_id().alias("_pid"),
+                              F.monotonically_increasing_id().alias("_mid"))
+    sizes = numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_pid", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    position = F.col("_mid") - F.col("_pid").cast("bigint") * shift
+    return (numbered.join(F.broadcast(offsets), "_pid", "inner")
+            .withColumn("id", start + F.col("_offset") + position + 1)
+            .drop("_pid", "_mid", "_offset"))
+
+
+def _assign_ids(new_rows: DataFrame, target: DataFrame, key: list[str]) -> DataFrame:
+    """New rows numbered after the target's largest id, in key order."""
     top = target.agg(F.coalesce(F.max("id"), F.lit(0).cast("bigint"))).scalar()
-    return new_rows.orderBy(*key).withColumn("id", top + F.monotonically_increasing_id() + 1)
+    return dense_ids(new_rows, key, top)
 
 
 def upsert_facts(target: DataFrame, batch: DataFrame, value_columns: list[str], run_ts: Column | str,
@@ -59,15 +78,21 @@ def upsert_dimension(target: DataFrame, batch: DataFrame, key: str = "series_id"
 
 
 def upsert_preview(target: DataFrame, batch: DataFrame, key: list[str] | None = None) -> DataFrame:
-    """Per batch series: keys that would be inserted, updated (value differs) or left unchanged."""
+    """Per batch series: keys that would be inserted, updated (value differs) or left unchanged.
+
+    A key counts as unchanged when a stored row of it holds an equal value; a
+    stored NULL differs from any number.
+    """
     key = key or OBS_KEY
     stored = target.select(*key, F.col("value").alias("_stored"), F.lit(True).alias("_found"))
     joined = batch.select(*key, "value").join(stored, key, "left")
-    same = F.col("_stored").isNotNull() & (F.col("_stored") == F.col("value"))
-    return (joined.groupBy("series_id")
-            .agg(F.count_if(F.col("_found").isNull()).alias("inserts"),
-                 F.count_if(F.col("_found").isNotNull() & ~same).alias("updates"),
-                 F.count_if(F.col("_found").isNotNull() & same).alias("unchanged")))
+    per_key = (joined.groupBy(*key)
+               .agg(F.max("_found").alias("_found"),
+                    F.max(F.coalesce(F.col("_stored") == F.col("value"), F.lit(False))).alias("_same")))
+    found = F.col("_found").isNotNull()
+    return (per_key.groupBy("series_id")
+            .agg(F.count_if(~found).alias("inserts"), F.count_if(found & ~F.col("_same")).alias("updates"),
+                 F.count_if(found & F.col("_same")).alias("unchanged")))
 
 
 def changed_series(target: DataFrame, batch: DataFrame, key: list[str] | None = None) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seriesworks.operators.history import BUILT_METADATA_SQL, LATEST_INFO_SQL
 from seriesworks.operators.latest import latest_per_series
 
 METADATA_COLUMNS = ["series_id", "title", "frequency", "units", "seasonal_adjustment", "category",
@@ -45,3 +46,15 @@ def metadata_drift(stored: DataFrame, built: DataFrame) -> DataFrame:
                       for c in COMPARED])
     return (s.join(b, "series_id", "inner").select("series_id", F.inline(pairs))
             .where(~F.col("_same")).drop("_same"))
+
+
+# Reference SQL (DuckDB), run time 2026-12-31 00:00:00.
+
+LATEST_SERIES_INFO_SQL = "WITH " + LATEST_INFO_SQL + "\nSELECT * FROM latest_info"
+
+BUILD_SERIES_METADATA_SQL = "WITH " + BUILT_METADATA_SQL + "\nSELECT * FROM built"
+
+METADATA_DRIFT_SQL = "WITH " + BUILT_METADATA_SQL + ",\npairs AS (\n" + "\n  UNION ALL\n".join(
+    f"  SELECT s.series_id, '{c}' AS column_name, CAST(s.{c} AS VARCHAR) AS stored_value, "
+    f"CAST(b.{c} AS VARCHAR) AS new_value\n  FROM series_metadata s JOIN built b ON s.series_id = b.series_id\n"
+    f"  WHERE s.{c} IS DISTINCT FROM b.{c}" for c in COMPARED) + ")\nSELECT * FROM pairs"

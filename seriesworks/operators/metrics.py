@@ -29,28 +29,30 @@ from seriesworks.functions.numeric import as_double, pct_change_of
 KEY, DATE, VALUE = "series_id", "observation_date", "value"
 
 
-def _by_date(key: str, date: str) -> Window:
-    return Window.partitionBy(key).orderBy(date)
+def _by_date(key: str, date: str, tie: str | None = None) -> Window:
+    """Rows of each series by date; ``tie`` orders rows that share a date repeatably."""
+    return Window.partitionBy(key).orderBy(date, *([tie] if tie else []))
 
 
 def pct_change(df: DataFrame, periods: int = 1, key: str = KEY, date: str = DATE,
-               value: str = VALUE, name: str = "pct_change") -> DataFrame:
+               value: str = VALUE, name: str = "pct_change", tie: str | None = None) -> DataFrame:
     """Percent change from ``periods`` rows back within each series."""
-    base = F.lag(value, periods).over(_by_date(key, date))
+    base = F.lag(value, periods).over(_by_date(key, date, tie))
     return df.withColumn(name, pct_change_of(F.col(value), base))
 
 
-def yoy_change_expr(key: str = KEY, date: str = DATE, value: str = VALUE):
+def yoy_change_expr(key: str = KEY, date: str = DATE, value: str = VALUE, tie: str | None = None):
     """Row-based year-back change: 12 rows back in series longer than 12 rows, else 4."""
-    w = _by_date(key, date)
+    w = _by_date(key, date, tie)
     n = F.count(F.lit(1)).over(Window.partitionBy(key))
     base = F.when(n > 12, F.lag(value, 12).over(w)).otherwise(F.lag(value, 4).over(w))
     return pct_change_of(F.col(value), base)
 
 
-def rolling_mean_expr(rows: int, key: str = KEY, date: str = DATE, value: str = VALUE):
+def rolling_mean_expr(rows: int, key: str = KEY, date: str = DATE, value: str = VALUE,
+                      tie: str | None = None):
     """Trailing mean over this row and up to ``rows - 1`` earlier rows, as a double."""
-    frame = _by_date(key, date).rowsBetween(-(rows - 1), 0)
+    frame = _by_date(key, date, tie).rowsBetween(-(rows - 1), 0)
     return as_double(F.avg(value).over(frame))
 
 
@@ -100,7 +102,51 @@ def series_stats(obs: DataFrame, key: str = KEY, date: str = DATE, value: str =
 
 
 def with_lags(df: DataFrame, offsets: tuple[int, ...] = (1, 12), key: str = KEY, date: str = DATE,
-              value: str = VALUE, prefix: str = "prev_") -> DataFrame:
+              value: str = VALUE, prefix: str = "prev_", tie: str | None = None) -> DataFrame:
     """The value ``k`` rows earlier in the series for each offset ``k``."""
-    w = _by_date(key, date)
+    w = _by_date(key, date, tie)
     return df.select("*", *[F.lag(value, k).over(w).alias(f"{prefix}{k}") for k in offsets])
+
+
+# Reference SQL (DuckDB). ``{src}`` is a relation of series_id, observation_date, value
+# and an ``id`` that orders rows sharing a date.
+
+METRICS_SQL_TEMPLATE = """WITH src AS (SELECT *, CAST(CAST(value AS VARCHAR) AS DOUBLE) AS dv FROM ({src})),
+m AS (
+  SELECT *, count(*) OVER (PARTITION BY series_id) AS n,
+         lag(dv, 1) OVER w AS l1, lag(dv, 4) OVER w AS l4, lag(dv, 12) OVER w AS l12,
+         avg(value) OVER (w ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS a3,
+         avg(value) OVER (w ROWS BETWEEN 11 PRECEDING AND CURRENT ROW) AS a12,
+         avg(dv) OVER (PARTITION BY series_id) AS mu,
+         stddev_samp(dv) OVER (PARTITION BY series_id) AS sd,
+         rank() OVER (PARTITION BY series_id ORDER BY value) AS rk,
+         count(*) OVER (PARTITION BY series_id ORDER BY value
+                        RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS le
+  FROM src WINDOW w AS (PARTITION BY series_id ORDER BY observation_date, id)),
+b AS (SELECT *, CASE WHEN n > 12 THEN l12 ELSE l4 END AS ly FROM m)
+SELECT series_id, observation_date, value,
+       CASE WHEN l1 <> 0 THEN (dv / l1 - 1) * 100 END AS mom_change,
+       CASE WHEN ly <> 0 THEN (dv / ly - 1) * 100 END AS yoy_change,
+       CAST(a3 AS DOUBLE) AS rolling_avg_3m, CAST(a12 AS DOUBLE) AS rolling_avg_12m,
+       CASE WHEN sd > 0 THEN (dv - mu) / sd ELSE 0 END AS z_score,
+       (rk + le) / 2.0 / n * 100 AS percentile_rank
+FROM b"""
+
+STORED_VALUES_SQL = ("SELECT series_id, observation_date, value, id FROM observations "
+                     "WHERE series_id IS NOT NULL AND value IS NOT NULL")
+_STORED_METRICS = METRICS_SQL_TEMPLATE.format(src=STORED_VALUES_SQL)
+
+PCT_CHANGE_SQL = f"SELECT series_id, observation_date, value, mom_change AS pct_change FROM ({_STORED_METRICS})"
+YOY_CHANGE_ROWS_SQL = f"SELECT series_id, observation_date, value, yoy_change FROM ({_STORED_METRICS})"
+ROLLING_MEANS_SQL = f"SELECT series_id, observation_date, rolling_avg_3m, rolling_avg_12m FROM ({_STORED_METRICS})"
+Z_SCORES_SQL = f"SELECT series_id, observation_date, z_score FROM ({_STORED_METRICS})"
+PERCENTILE_RANKS_SQL = f"SELECT series_id, observation_date, percentile_rank FROM ({_STORED_METRICS})"
+
+SERIES_STATS_SQL = """SELECT series_id, count(value) AS n_values, avg(CAST(value AS DOUBLE)) AS mean_value,
+       stddev_samp(CAST(value AS DOUBLE)) AS stddev_value, min(observation_date) AS first_date,
+       max(observation_date) AS last_date
+FROM observations WHERE series_id IS NOT NULL GROUP BY series_id"""
+
+VALUE_LAGS_SQL = """SELECT series_id, observation_date, value, lag(value, 1) OVER w AS prev_1, lag(value, 12) OVER w AS prev_12
+FROM calculated_metrics WHERE series_id IS NOT NULL
+WINDOW w AS (PARTITION BY series_id ORDER BY observation_date, id)"""

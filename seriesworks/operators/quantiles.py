@@ -70,3 +70,17 @@ def exact_percentile_ranks(obs: DataFrame, key: str = "series_id", date: str = "
     from seriesworks.operators.metrics import percentile_rank_expr
     rows = obs.where(F.col(key).isNotNull() & F.col(value).isNotNull())
     return rows.select(key, date, percentile_rank_expr(key, value).alias("percentile_rank"))
+
+
+# Reference SQL (DuckDB).
+
+SERIES_QUANTILES_SQL = """WITH c AS (
+  SELECT series_id, value, count(*) AS c FROM observations
+  WHERE series_id IS NOT NULL AND value IS NOT NULL GROUP BY series_id, value),
+cum AS (
+  SELECT *, sum(c) OVER (PARTITION BY series_id ORDER BY value) AS cum, sum(c) OVER (PARTITION BY series_id) AS n FROM c)
+SELECT series_id, CAST(max(n) AS BIGINT) AS n_values,
+       min(value) FILTER (WHERE cum * 10 >= n * 1) AS p10,
+       min(value) FILTER (WHERE cum * 10 >= n * 5) AS p50,
+       min(value) FILTER (WHERE cum * 10 >= n * 9) AS p90
+FROM cum GROUP BY series_id"""

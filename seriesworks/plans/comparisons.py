@@ -36,3 +36,19 @@ def correlation_with_fixed_series(metrics: DataFrame, start: str = presets.CORRE
                               F.col(f"r{alias}").alias("correlation")) for sid, alias in names.items()])
     return (stats.select("series_id", F.inline(rows)).where(F.col("n_months") >= min_months)
             .select("series_id", "fixed_id", "n_months", "correlation"))
+
+
+# Reference SQL (DuckDB), written as a pair join for independence from the aggregate form above.
+
+_FIXED_LIST = ", ".join(f"'{s}'" for s in presets.FIXED_SERIES)
+CORRELATION_WITH_FIXED_SERIES_SQL = f"""WITH m AS (
+  SELECT series_id, CAST(date_trunc('month', observation_date) AS DATE) AS month, avg(CAST(value AS DOUBLE)) AS mean
+  FROM calculated_metrics
+  WHERE observation_date >= DATE '2010-01-01' AND series_id IS NOT NULL AND value IS NOT NULL GROUP BY 1, 2),
+j AS (
+  SELECT o.series_id, f.series_id AS fixed_id, o.mean AS x, f.mean AS y
+  FROM m o JOIN m f ON o.month = f.month
+  WHERE f.series_id IN ({_FIXED_LIST}) AND o.series_id NOT IN ({_FIXED_LIST}))
+SELECT series_id, fixed_id, count(*) AS n_months,
+       regr_sxy(y, x) / nullif(sqrt(regr_sxx(y, x) * regr_syy(y, x)), 0) AS correlation
+FROM j GROUP BY series_id, fixed_id HAVING count(*) >= 12"""

@@ -9,12 +9,16 @@ below the session's shared folder and return what they read back.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesworks import presets
 from seriesworks.operators import audit, history, ingest, merge, metadata, metrics, quantiles
 from seriesworks.operators.latest import at_latest_date_of, latest_per_series, most_recent
+from seriesworks.operators.ingest import clean_sql
+from seriesworks.operators.metrics import METRICS_SQL_TEMPLATE
 from seriesworks.plans import dashboard, reports, snapshot
 from seriesworks.sources.tables import load
 
@@ -122,18 +126,19 @@ def calculate_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 def pct_change(spark: SparkSession, root: str) -> DataFrame:
     obs = _observed(spark, root)
-    return metrics.pct_change(obs.select("series_id", "observation_date", "value"))
+    return metrics.pct_change(obs.select("series_id", "observation_date", "value", "id"), tie="id").drop("id")
 
 
 def yoy_change_rows(spark: SparkSession, root: str) -> DataFrame:
     obs = _observed(spark, root)
-    return obs.select("series_id", "observation_date", "value", metrics.yoy_change_expr().alias("yoy_change"))
+    return obs.select("series_id", "observation_date", "value",
+                      metrics.yoy_change_expr(tie="id").alias("yoy_change"))
 
 
 def rolling_means(spark: SparkSession, root: str) -> DataFrame:
     obs = _observed(spark, root)
-    return obs.select("series_id", "observation_date", metrics.rolling_mean_expr(3).alias("rolling_avg_3m"),
-                      metrics.rolling_mean_expr(12).alias("rolling_avg_12m"))
+    return obs.select("series_id", "observation_date", metrics.rolling_mean_expr(3, tie="id").alias("rolling_avg_3m"),
+                      metrics.rolling_mean_expr(12, tie="id").alias("rolling_avg_12m"))
 
 
 def z_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -169,7 +174,7 @@ def approx_series_per_date(spark: SparkSession, root: str) -> DataFrame:
 
 def value_lags(spark: SparkSession, root: str) -> DataFrame:
     rows = _metrics(spark, root).where(F.col("series_id").isNotNull())
-    return metrics.with_lags(rows.select("series_id", "observation_date", "value", "id")).drop("id")
+    return metrics.with_lags(rows.select("series_id", "observation_date", "value", "id"), tie="id").drop("id")
 
 
 def latest_per_series_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -179,8 +184,8 @@ def latest_per_series_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def most_recent_rows(spark: SparkSession, root: str) -> DataFrame:
-    rows = _metrics(spark, root).select("series_id", "observation_date", "value")
-    return most_recent(rows, 24)
+    rows = _metrics(spark, root).select("series_id", "observation_date", "value", "id")
+    return most_recent(rows, 24, tie="id").drop("id")
 
 
 def zscore_status(spark: SparkSession, root: str) -> DataFrame:
@@ -396,3 +401,43 @@ def restart_after_stop(spark: SparkSession, root: str) -> DataFrame:
 def refresh_changed_series(spark: SparkSession, root: str) -> DataFrame:
     from seriesworks.plans.pipeline import refresh_changed_series as refresh
     return refresh(_ingested(spark, root), load(spark, root, "observations"))
+
+
+# Reference SQL (DuckDB) of the jobs above that are not stated beside their operators.
+
+CALCULATE_METRICS_SQL = "WITH " + clean_sql() + ",\nfresh AS (" + METRICS_SQL_TEMPLATE.format(
+    src="SELECT series_id, observation_date, value, 0 AS id FROM clean") + ")\nSELECT * FROM fresh"
+
+SERIES_FRESHNESS_SQL = "WITH " + clean_sql() + """
+SELECT c.series_id, f.last_fetched_at, l.last_loaded_date, s.last_stored_date
+FROM indicator_catalog c
+LEFT JOIN (SELECT series_id, max(fetched_at) AS last_fetched_at FROM raw_observations GROUP BY 1) f
+  ON c.series_id = f.series_id
+LEFT JOIN (SELECT series_id, max(observation_date) AS last_loaded_date FROM clean GROUP BY 1) l
+  ON c.series_id = l.series_id
+LEFT JOIN (SELECT series_id, max(observation_date) AS last_stored_date FROM observations GROUP BY 1) s
+  ON c.series_id = s.series_id"""
+
+ZSCORE_STATUS_SQL = ("SELECT id, series_id, observation_date, z_score, "
+                     + snapshot.ZSCORE_STATUS_CASE.format(z="z_score") + " AS status FROM calculated_metrics")
+
+
+def _pair_sql(a: str, b: str) -> str:
+    return (f"SELECT '{a}' AS series_a, '{b}' AS series_b, regr_count(\"{b}\", \"{a}\") AS n_common, "
+            f"{reports.pearson_sql(chr(34) + a + chr(34), chr(34) + b + chr(34))} AS correlation FROM p")
+
+
+PAIR_CORRELATION_SQL = "WITH p AS (\n  SELECT observation_date, " + ", ".join(
+    f"CAST(max(CASE WHEN series_id = '{s}' THEN value END) AS DOUBLE) AS \"{s}\"" for s in presets.FIXED_SERIES
+) + "\n  FROM calculated_metrics WHERE observation_date >= DATE '2010-01-01' GROUP BY observation_date)\n" + (
+    "\nUNION ALL\n".join(_pair_sql(a, b) for a, b in combinations(sorted(presets.FIXED_SERIES), 2)))
+
+UPSERT_PREVIEW_SQL = "WITH " + clean_sql() + """,
+per_key AS (
+  SELECT c.series_id, c.observation_date, bool_or(o.observation_date IS NOT NULL) AS found,
+         coalesce(bool_or(o.value = c.value), false) AS same
+  FROM clean c LEFT JOIN observations o ON o.series_id = c.series_id AND o.observation_date = c.observation_date
+  GROUP BY c.series_id, c.observation_date)
+SELECT series_id, count(*) FILTER (WHERE NOT found) AS inserts, count(*) FILTER (WHERE found AND NOT same) AS updates,
+       count(*) FILTER (WHERE found AND same) AS unchanged
+FROM per_key GROUP BY series_id"""

@@ -22,6 +22,9 @@ from pyspark.sql.types import DateType, LongType, StringType
 from seriesworks import presets, schemas
 from seriesworks.functions.numeric import quantize
 from seriesworks.operators import ingest, merge, metadata, metrics
+from seriesworks.operators.history import BUILT_METADATA_SQL
+from seriesworks.operators.ingest import LANDED_PARSE_SQL, clean_sql
+from seriesworks.operators.metrics import METRICS_SQL_TEMPLATE
 from seriesworks.plans import dashboard, snapshot
 from seriesworks.sources.store import VersionedStore
 
@@ -171,3 +174,79 @@ def refresh_metrics_table(clean: DataFrame, observations: DataFrame, stored_metr
     """The stored metrics with the rows of changed series replaced; other series untouched."""
     fresh = stored_metric_types(refresh_changed_series(clean, observations))
     return merge.upsert_facts(widen_metrics(stored_metrics), fresh, METRIC_COLUMNS, run_ts)
+
+
+
+# Reference SQL (DuckDB) for run time 2026-12-31 00:00:00 and start 2000-01-01.
+
+_RUN_TS = "TIMESTAMP '2026-12-31 00:00:00'"
+_NOT_UNTRACKED = r"""rejected AS (
+  SELECT series_id FROM parsed
+  WHERE tracked AND NOT (obs_date IS NOT NULL AND obs_date >= DATE '2000-01-01' AND num_value IS NOT NULL))"""
+
+RUN_SUMMARY_SQL = "WITH " + clean_sql() + ",\n" + _NOT_UNTRACKED + """
+SELECT c.series_id, c.title, coalesce(l.n, 0) AS loaded_rows, coalesce(q.n, 0) AS rejected_rows,
+       CASE WHEN coalesce(l.n, 0) > 0 THEN 'loaded' ELSE 'no data' END AS outcome
+FROM indicator_catalog c
+LEFT JOIN (SELECT series_id, count(*) AS n FROM clean GROUP BY 1) l ON c.series_id = l.series_id
+LEFT JOIN (SELECT series_id, count(*) AS n FROM rejected GROUP BY 1) q ON c.series_id = q.series_id"""
+
+UPSERT_SERIES_METADATA_SQL = "WITH " + clean_sql() + ",\n" + BUILT_METADATA_SQL + """,
+batch AS (SELECT * FROM built WHERE series_id IN (SELECT series_id FROM clean))
+SELECT * FROM series_metadata s WHERE NOT EXISTS (SELECT 1 FROM batch b WHERE b.series_id = s.series_id)
+UNION ALL
+SELECT * FROM batch"""
+
+
+def merged_facts_sql(target: str, batch: str, value_columns: list[str]) -> str:
+    """Full outer merge on (series_id, observation_date); new ids follow the largest in key order."""
+    take = ",\n       ".join(f"CASE WHEN b.series_id IS NOT NULL THEN b.{c} ELSE t.{c} END AS {c}" for c in value_columns)
+    return f"""merged AS (
+  SELECT t.id, coalesce(t.series_id, b.series_id) AS series_id,
+         coalesce(t.observation_date, b.observation_date) AS observation_date,
+       {take},
+         CASE WHEN t.observation_date IS NOT NULL THEN t.created_at ELSE {_RUN_TS} END AS created_at,
+         t.observation_date IS NOT NULL AS existing
+  FROM {target} t FULL OUTER JOIN {batch} b
+    ON t.series_id = b.series_id AND t.observation_date = b.observation_date),
+top AS (SELECT coalesce(max(id), 0) AS top FROM {target})
+SELECT id, series_id, observation_date, {", ".join(value_columns)}, created_at FROM merged WHERE existing
+UNION ALL
+SELECT (SELECT top FROM top) + row_number() OVER (ORDER BY series_id, observation_date) AS id,
+       series_id, observation_date, {", ".join(value_columns)}, created_at FROM merged WHERE NOT existing"""
+
+
+UPSERT_OBSERVATIONS_SQL = "WITH " + clean_sql() + ",\n" + merged_facts_sql("observations", "clean", ["value"])
+RESTART_AFTER_STOP_SQL = UPSERT_OBSERVATIONS_SQL
+
+
+def _round_sql(expr: str, places: int, precision: int) -> str:
+    return (f"TRY_CAST(round(CAST(CAST({expr} AS VARCHAR) AS DECIMAL(38,18)), {places}) "
+            f"AS DECIMAL({precision},{places}))")
+
+
+_FRESH_METRICS = METRICS_SQL_TEMPLATE.format(src="SELECT series_id, observation_date, value, 0 AS id FROM clean")
+UPSERT_CALCULATED_METRICS_SQL = "WITH " + clean_sql() + f""",
+fresh AS ({_FRESH_METRICS}),
+batch AS (
+  SELECT series_id, observation_date, value, {_round_sql('mom_change', 4, 18)} AS mom_change,
+         {_round_sql('yoy_change', 4, 18)} AS yoy_change, {_round_sql('rolling_avg_3m', 4, 15)} AS rolling_avg_3m,
+         {_round_sql('rolling_avg_12m', 4, 15)} AS rolling_avg_12m, {_round_sql('z_score', 4, 10)} AS z_score,
+         {_round_sql('percentile_rank', 2, 5)} AS percentile_rank
+  FROM fresh),
+target AS (
+  SELECT id, series_id, observation_date, value, CAST(mom_change AS DECIMAL(18,4)) AS mom_change,
+         CAST(yoy_change AS DECIMAL(18,4)) AS yoy_change, rolling_avg_3m, rolling_avg_12m, z_score,
+         percentile_rank, created_at FROM calculated_metrics),
+""" + merged_facts_sql("target", "batch", METRIC_COLUMNS)
+
+REFRESH_CHANGED_SERIES_SQL = "WITH " + clean_sql() + """,
+changed AS (
+  SELECT DISTINCT c.series_id FROM clean c
+  WHERE NOT EXISTS (SELECT 1 FROM observations o WHERE o.series_id = c.series_id
+                    AND o.observation_date = c.observation_date AND o.value = c.value))
+""" + METRICS_SQL_TEMPLATE.format(
+    src="SELECT series_id, observation_date, value, 0 AS id FROM clean WHERE series_id IN (SELECT series_id FROM changed)"
+).replace("WITH src AS", ", src AS", 1)
+
+ETL_FULL_RUN_SQL = RUN_SUMMARY_SQL

@@ -15,7 +15,7 @@ from seriesworks import presets
 from seriesworks.functions import labels
 from seriesworks.functions.numeric import round_to
 from seriesworks.operators.correlation import named_correlations
-from seriesworks.operators.latest import latest_date, most_recent
+from seriesworks.operators.latest import latest_date
 from seriesworks.operators.panel import (
     fill_from_preceding_months, month_start, monthly_panel, pick, pivot_series, since,
 )
@@ -167,9 +167,9 @@ def inversion_periods(metrics: DataFrame, series_id: str = presets.YIELD_SPREAD)
     run. The window holds one series, at most one row per calendar day.
     """
     rows = metrics.where((F.col("series_id") == series_id) & F.col("value").isNotNull())
-    w_all = Window.partitionBy("series_id").orderBy(DATE)
-    w_neg = Window.partitionBy("series_id", "_neg").orderBy(DATE)
-    marked = (rows.select("series_id", DATE, "value", (F.col("value") < 0).alias("_neg"))
+    w_all = Window.partitionBy("series_id").orderBy(DATE, "id")
+    w_neg = Window.partitionBy("series_id", "_neg").orderBy(DATE, "id")
+    marked = (rows.select("series_id", DATE, "id", "value", (F.col("value") < 0).alias("_neg"))
               .withColumn("_run", F.row_number().over(w_all) - F.row_number().over(w_neg))
               .where(F.col("_neg")))
     return (marked.groupBy("series_id", "_run")
@@ -213,3 +213,176 @@ def calendar_yoy_change(metrics: DataFrame) -> DataFrame:
             .select("series_id", "month", "mean_value",
                     F.when(F.col("_base") != 0, (F.col("mean_value") / F.col("_base") - 1.0) * 100.0)
                     .alias("calendar_yoy")))
+
+
+# Reference SQL (DuckDB).
+
+def _pick_sql(series_id: str, measure: str, agg: str = "max") -> str:
+    return f"{agg}(CASE WHEN series_id = '{series_id}' THEN {measure} END)"
+
+
+def round_double_sql(expr: str, places: int) -> str:
+    """Round a double half away from zero on its shortest decimal text, as Spark does."""
+    return f"CAST(round(CAST(CAST({expr} AS VARCHAR) AS DECIMAL(38,18)), {places}) AS DOUBLE)"
+
+
+YIELD_SIGNAL_CASE = """CASE WHEN {v} < 0 THEN '🔴 INVERTED - Recession Signal'
+       WHEN {v} < 0.25 THEN '🟡 WARNING - Flat Curve'
+       WHEN {v} < 0.75 THEN '🟢 NORMAL'
+       ELSE '🟢 STEEP - Growth Signal' END"""
+INFLATION_STATUS_CASE = """CASE WHEN {v} > 4 THEN '🔴 High Inflation' WHEN {v} > 2.5 THEN '🟡 Above Target'
+       WHEN {v} >= 1.5 THEN '🟢 Near Target' ELSE '🔵 Low Inflation' END"""
+LABOR_STATUS_CASE = """CASE WHEN {u} < 4 AND {c} < 250000 THEN '🟢 Strong'
+       WHEN {u} < 5 AND {c} < 300000 THEN '🟡 Moderate' ELSE '🔴 Weak' END"""
+CONSUMER_STATUS_CASE = """CASE WHEN {s} > 80 AND {r} > 3 THEN '🟢 Confident'
+       WHEN {s} > 60 AND {r} > 0 THEN '🟡 Cautious' ELSE '🔴 Pessimistic' END"""
+CYCLE_PHASE_CASE = """CASE WHEN {g} > 2 AND {u} < 4.5 AND {i} < 3 THEN 'EXPANSION'
+       WHEN {g} > 0 AND {g} < 1.5 AND {y} < 0.5 THEN 'LATE CYCLE'
+       WHEN {g} < 0 OR {u} > 6 THEN 'RECESSION'
+       WHEN {g} > 3 AND {u} > 5 THEN 'EARLY RECOVERY' ELSE 'MID CYCLE' END"""
+
+YIELD_CURVE_REPORT_SQL = f"""SELECT observation_date, CAST(round(value, 2) AS DECIMAL(15,2)) AS yield_spread,
+       {YIELD_SIGNAL_CASE.format(v="value")} AS signal,
+       CAST(round(rolling_avg_3m, 2) AS DECIMAL(15,2)) AS avg_3m
+FROM calculated_metrics WHERE series_id = 'T10Y2Y' ORDER BY observation_date DESC LIMIT 12"""
+
+INFLATION_REPORT_SQL = f"""WITH p AS (
+  SELECT observation_date, {_pick_sql('CPIAUCSL', 'yoy_change')} AS cpi, {_pick_sql('PCEPI', 'yoy_change')} AS pce,
+         {_pick_sql('FEDFUNDS', 'value')} AS fed
+  FROM calculated_metrics WHERE observation_date >= DATE '2020-01-01' GROUP BY observation_date)
+SELECT observation_date, CAST(round(cpi, 2) AS DECIMAL(10,2)) AS cpi_yoy, CAST(round(pce, 2) AS DECIMAL(10,2)) AS pce_yoy,
+       CAST(round(fed, 2) AS DECIMAL(15,2)) AS fed_funds, CAST(round(fed - cpi, 2) AS DECIMAL(16,2)) AS real_rate,
+       {INFLATION_STATUS_CASE.format(v="cpi")} AS status
+FROM p WHERE cpi IS NOT NULL ORDER BY observation_date DESC LIMIT 24"""
+
+LABOR_REPORT_SQL = f"""WITH p AS (
+  SELECT observation_date, {_pick_sql('UNRATE', 'value')} AS u, {_pick_sql('ICSA', 'value')} AS c,
+         {_pick_sql('PAYEMS', 'mom_change')} AS p
+  FROM calculated_metrics WHERE observation_date >= DATE '2020-01-01' GROUP BY observation_date)
+SELECT observation_date, CAST(round(u, 1) AS DECIMAL(15,1)) AS unemployment,
+       CAST(round(c, 0) AS DECIMAL(15,0)) AS weekly_claims, CAST(round(p, 2) AS DECIMAL(10,2)) AS payroll_mom,
+       {LABOR_STATUS_CASE.format(u="u", c="c")} AS status
+FROM p WHERE u IS NOT NULL ORDER BY observation_date DESC LIMIT 24"""
+
+CONSUMER_REPORT_SQL = f"""WITH p AS (
+  SELECT observation_date, {_pick_sql('UMCSENT', 'value')} AS s, {_pick_sql('RSXFS', 'yoy_change')} AS r,
+         {_pick_sql('HOUST', 'value')} AS h
+  FROM calculated_metrics WHERE observation_date >= DATE '2020-01-01' GROUP BY observation_date)
+SELECT observation_date, CAST(round(s, 1) AS DECIMAL(15,1)) AS sentiment,
+       CAST(round(r, 2) AS DECIMAL(10,2)) AS retail_yoy, CAST(round(h, 0) AS DECIMAL(15,0)) AS housing_starts,
+       {CONSUMER_STATUS_CASE.format(s="s", r="r")} AS status
+FROM p WHERE s IS NOT NULL ORDER BY observation_date DESC LIMIT 24"""
+
+MONTHLY_ALIGNED_LABOR_REPORT_SQL = f"""WITH p AS (
+  SELECT CAST(date_trunc('month', observation_date) AS DATE) AS month,
+         CAST({_pick_sql('UNRATE', 'CAST(value AS DOUBLE)', 'avg')} AS DOUBLE) AS u,
+         CAST({_pick_sql('ICSA', 'CAST(value AS DOUBLE)', 'avg')} AS DOUBLE) AS c,
+         CAST({_pick_sql('PAYEMS', 'CAST(mom_change AS DOUBLE)', 'avg')} AS DOUBLE) AS p
+  FROM calculated_metrics WHERE observation_date >= DATE '2020-01-01' GROUP BY 1)
+SELECT month, {round_double_sql('u', 1)} AS unemployment, {round_double_sql('c', 0)} AS weekly_claims,
+       {round_double_sql('p', 2)} AS payroll_mom, {LABOR_STATUS_CASE.format(u="u", c="c")} AS status
+FROM p WHERE u IS NOT NULL ORDER BY month DESC LIMIT 24"""
+
+_CYCLE_SELECT = f"""SELECT {CYCLE_PHASE_CASE.format(g="g", u="u", i="i", y="y")} AS phase,
+       CAST(round(g, 2) AS DECIMAL(10,2)) AS gdp_growth, CAST(round(u, 1) AS DECIMAL(15,1)) AS unemployment,
+       CAST(round(i, 2) AS DECIMAL(10,2)) AS inflation, CAST(round(y, 2) AS DECIMAL(15,2)) AS yield_spread,
+       CAST(round(s, 1) AS DECIMAL(15,1)) AS sentiment FROM p"""
+_ANCHOR = "(SELECT max(observation_date) FROM calculated_metrics WHERE series_id = 'UNRATE')"
+
+CYCLE_REPORT_SQL = f"""WITH p AS (
+  SELECT {_pick_sql('GDP', 'yoy_change')} AS g, {_pick_sql('UNRATE', 'value')} AS u,
+         {_pick_sql('CPIAUCSL', 'yoy_change')} AS i, {_pick_sql('T10Y2Y', 'value')} AS y,
+         {_pick_sql('UMCSENT', 'value')} AS s
+  FROM calculated_metrics WHERE observation_date = {_ANCHOR})
+""" + _CYCLE_SELECT
+
+
+def _asof_sql(series_id: str, measure: str) -> str:
+    return (f"arg_max({measure}, observation_date) FILTER (WHERE series_id = '{series_id}' "
+            f"AND {measure} IS NOT NULL)")
+
+
+ASOF_CYCLE_REPORT_SQL = f"""WITH p AS (
+  SELECT {_asof_sql('GDP', 'yoy_change')} AS g, {_asof_sql('UNRATE', 'value')} AS u,
+         {_asof_sql('CPIAUCSL', 'yoy_change')} AS i, {_asof_sql('T10Y2Y', 'value')} AS y,
+         {_asof_sql('UMCSENT', 'value')} AS s
+  FROM calculated_metrics WHERE observation_date <= {_ANCHOR})
+""" + _CYCLE_SELECT
+
+CYCLE_PHASE_BY_MONTH_SQL = f"""WITH p AS (
+  SELECT CAST(date_trunc('month', observation_date) AS DATE) AS month,
+         {_pick_sql('GDP', 'CAST(yoy_change AS DOUBLE)', 'avg')} AS g, {_pick_sql('UNRATE', 'CAST(value AS DOUBLE)', 'avg')} AS u,
+         {_pick_sql('CPIAUCSL', 'CAST(yoy_change AS DOUBLE)', 'avg')} AS i, {_pick_sql('T10Y2Y', 'CAST(value AS DOUBLE)', 'avg')} AS y,
+         {_pick_sql('UMCSENT', 'CAST(value AS DOUBLE)', 'avg')} AS s
+  FROM calculated_metrics WHERE observation_date >= DATE '2000-01-01' GROUP BY 1),
+f AS (
+  SELECT p.*, coalesce(p.g, (SELECT q.g FROM p q WHERE q.g IS NOT NULL AND q.month < p.month
+                                 AND q.month >= CAST(p.month - INTERVAL 3 MONTH AS DATE)
+                             ORDER BY q.month DESC LIMIT 1)) AS gf
+  FROM p)
+SELECT month, {CYCLE_PHASE_CASE.format(g="gf", u="u", i="i", y="y")} AS phase, gf AS gdp_growth,
+       u AS unemployment, i AS inflation, y AS yield_spread, s AS sentiment
+FROM f WHERE u IS NOT NULL"""
+
+COVERAGE_DATES_SQL = """SELECT observation_date, count(DISTINCT series_id) AS n_series FROM calculated_metrics
+WHERE observation_date >= DATE '2010-01-01' AND series_id IS NOT NULL
+GROUP BY observation_date HAVING count(DISTINCT series_id) >= 4"""
+
+
+def pearson_sql(x: str, y: str) -> str:
+    return f"regr_sxy({y}, {x}) / nullif(sqrt(regr_sxx({y}, {x}) * regr_syy({y}, {x})), 0)"
+
+
+CORRELATION_REPORT_SQL = f"""WITH p AS (
+  SELECT observation_date, count(DISTINCT series_id) AS n,
+         CAST({_pick_sql('UNRATE', 'value')} AS DOUBLE) AS u, CAST({_pick_sql('UMCSENT', 'value')} AS DOUBLE) AS s,
+         CAST({_pick_sql('FEDFUNDS', 'value')} AS DOUBLE) AS f, CAST({_pick_sql('CPIAUCSL', 'yoy_change')} AS DOUBLE) AS i,
+         CAST({_pick_sql('RSXFS', 'yoy_change')} AS DOUBLE) AS r
+  FROM calculated_metrics WHERE observation_date >= DATE '2010-01-01' AND series_id IS NOT NULL
+  GROUP BY observation_date HAVING count(DISTINCT series_id) >= 4),
+c AS (SELECT {pearson_sql('u', 's')} AS r1, {pearson_sql('f', 'i')} AS r2, {pearson_sql('s', 'r')} AS r3 FROM p)
+SELECT 'Unemployment vs Sentiment' AS relationship, {round_double_sql('r1', 3)} AS correlation,
+       CASE WHEN r1 < -0.5 THEN 'Strong Negative' WHEN r1 < -0.2 THEN 'Moderate Negative'
+            WHEN r1 < 0.2 THEN 'Weak' ELSE 'Positive' END AS strength FROM c
+UNION ALL
+SELECT 'Fed Rate vs Inflation', {round_double_sql('r2', 3)},
+       CASE WHEN r2 > 0.5 THEN 'Strong Positive' ELSE 'Moderate' END FROM c
+UNION ALL
+SELECT 'Sentiment vs Retail Sales', {round_double_sql('r3', 3)},
+       CASE WHEN r3 > 0.5 THEN 'Strong Positive' ELSE 'Moderate' END FROM c"""
+
+INVERSION_PERIODS_SQL = """WITH t AS (
+  SELECT observation_date, value,
+         row_number() OVER (ORDER BY observation_date, id)
+           - row_number() OVER (PARTITION BY value < 0 ORDER BY observation_date, id) AS grp
+  FROM calculated_metrics WHERE series_id = 'T10Y2Y' AND value IS NOT NULL)
+SELECT min(observation_date) AS start_date, max(observation_date) AS end_date, count(*) AS n_rows,
+       min(value) AS min_spread
+FROM t WHERE value < 0 GROUP BY grp"""
+
+_ROLLING_PAIRS = [("Unemployment vs Sentiment", "u", "s"), ("Fed Rate vs Inflation", "f", "i"),
+                  ("Sentiment vs Retail Sales", "s", "r")]
+ROLLING_CORRELATION_SQL = f"""WITH p AS (
+  SELECT CAST(date_trunc('month', observation_date) AS DATE) AS month,
+         {_pick_sql('UNRATE', 'CAST(value AS DOUBLE)', 'avg')} AS u, {_pick_sql('UMCSENT', 'CAST(value AS DOUBLE)', 'avg')} AS s,
+         {_pick_sql('FEDFUNDS', 'CAST(value AS DOUBLE)', 'avg')} AS f,
+         {_pick_sql('CPIAUCSL', 'CAST(yoy_change AS DOUBLE)', 'avg')} AS i,
+         {_pick_sql('RSXFS', 'CAST(yoy_change AS DOUBLE)', 'avg')} AS r
+  FROM calculated_metrics WHERE observation_date >= DATE '2010-01-01' GROUP BY 1),
+pairs AS (
+""" + "\n  UNION ALL\n".join(
+    f"  SELECT '{rel}' AS relationship, month, {x} AS x, {y} AS y FROM p WHERE {x} IS NOT NULL AND {y} IS NOT NULL"
+    for rel, x, y in _ROLLING_PAIRS) + f"""),
+w AS (
+  SELECT a.relationship, a.month, count(*) AS n, {pearson_sql('b.x', 'b.y')} AS r
+  FROM pairs a JOIN pairs b ON a.relationship = b.relationship AND b.month <= a.month
+    AND b.month > CAST(a.month - INTERVAL 24 MONTH AS DATE)
+  GROUP BY a.relationship, a.month)
+SELECT relationship, month, n AS n_months, CASE WHEN n >= 12 THEN r END AS correlation FROM w"""
+
+CALENDAR_YOY_CHANGE_SQL = """WITH m AS (
+  SELECT series_id, CAST(date_trunc('month', observation_date) AS DATE) AS month, avg(CAST(value AS DOUBLE)) AS mean_value
+  FROM calculated_metrics WHERE series_id IS NOT NULL AND value IS NOT NULL GROUP BY 1, 2)
+SELECT a.series_id, a.month, a.mean_value,
+       CASE WHEN b.mean_value <> 0 THEN (a.mean_value / b.mean_value - 1) * 100 END AS calendar_yoy
+FROM m a LEFT JOIN m b ON a.series_id = b.series_id AND b.month = CAST(a.month - INTERVAL 12 MONTH AS DATE)"""

@@ -91,3 +91,6 @@ TOP_MOVERS_SQL = f"""SELECT category, position, series_id, mom_change, as_of_dat
   SELECT *, CAST(row_number() OVER (PARTITION BY category ORDER BY abs(mom_change) DESC, series_id) AS INTEGER) AS position
   FROM ({CURRENT_SNAPSHOT_SQL}) s WHERE category IS NOT NULL AND mom_change IS NOT NULL) t
 WHERE position <= 5"""
+
+EXPORT_SNAPSHOT_CSV_SQL = (f"SELECT * FROM ({CURRENT_SNAPSHOT_SQL}) s "
+                           "ORDER BY category ASC NULLS LAST, title ASC NULLS LAST, series_id")

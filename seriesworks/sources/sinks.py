@@ -10,18 +10,25 @@ from pyspark.sql.types import DateType, StringType, StructType
 def write_csv(df: DataFrame, path: str, order_by: list | None = None) -> None:
     """Replace the CSV file set at ``path``; a header row, missing values as empty fields.
 
+    Empty text is written quoted (``""``) so that it reads back as empty text, not as missing.
+
     With ``order_by`` the rows are range-partitioned and sorted, so the part
     files read in name order hold the rows in that order.
     """
     out = df.orderBy(*order_by) if order_by else df
     (out.write.mode("overwrite").option("header", "true").option("nullValue", "")
-        .option("emptyValue", "").option("dateFormat", "yyyy-MM-dd").csv(path))
+        .option("dateFormat", "yyyy-MM-dd").csv(path))
+
+
+# Null marker for reading back: unquoted empty fields are missing values, while a
+# quoted empty field ("") must stay empty text, so the marker must never match "".
+_READ_NULL = "\u0000"
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a CSV file set written by :func:`write_csv` back with its schema."""
-    return (spark.read.schema(schema).option("header", "true").option("nullValue", "")
-            .option("dateFormat", "yyyy-MM-dd").csv(path))
+    return (spark.read.schema(schema).option("header", "true").option("nullValue", _READ_NULL)
+            .option("emptyValue", "").option("dateFormat", "yyyy-MM-dd").csv(path))
 
 
 def to_display(df: DataFrame) -> DataFrame:
