@@ -51,9 +51,14 @@ def yoy_change_expr(key: str = KEY, date: str = DATE, value: str = VALUE, tie: s
 
 def rolling_mean_expr(rows: int, key: str = KEY, date: str = DATE, value: str = VALUE,
                       tie: str | None = None):
-    """Trailing mean over this row and up to ``rows - 1`` earlier rows, as a double."""
+    """Trailing mean over this row and up to ``rows - 1`` earlier rows, as a double.
+
+    Sum and quotient stay decimal, so a mean exactly halfway between two
+    stored places is still a tie when it is rounded for storage.
+    """
     frame = _by_date(key, date, tie).rowsBetween(-(rows - 1), 0)
-    return as_double(F.avg(value).over(frame))
+    exact_mean = F.sum(value).over(frame) / F.count(value).over(frame)
+    return as_double(exact_mean)
 
 
 def z_score_expr(key: str = KEY, value: str = VALUE):
