@@ -5,19 +5,25 @@ from pyspark.sql import functions as F
 
 from seriesworks.schemas import VALUE
 
+# Characters trimmed around landed text: space, tab, line feed, carriage return, form feed, vertical tab.
+WHITESPACE = " \t\n\r\f\u000b"
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 
 
 def strip_space(col: Column) -> Column:
-    """Remove surrounding white space of any kind."""
-    return F.regexp_replace(col, r"^\s+|\s+$", "")
+    """Remove surrounding white space."""
+    return F.btrim(col, F.lit(WHITESPACE))
 
 
 def parse_iso_date(col: Column) -> Column:
-    """``yyyy-mm-dd`` text that names a real calendar day, else NULL."""
+    """``yyyy-mm-dd`` text (after trimming) that names a real calendar day, else NULL.
+
+    The shape is checked first, so the cast only has to reject impossible
+    days such as 2023-02-29.
+    """
     text = strip_space(col)
-    return F.when(text.rlike(ISO_DATE), F.try_to_date(text, "yyyy-MM-dd"))
+    return F.when(text.rlike(ISO_DATE), text.try_cast("date"))
 
 
 def parse_value(col: Column) -> Column:
@@ -32,5 +38,4 @@ def parse_value(col: Column) -> Column:
 
 def is_missing_marker(col: Column) -> Column:
     """NULL, empty or the source's ``.`` marker for a missing value."""
-    text = strip_space(col)
-    return col.isNull() | (text == "") | (text == ".")
+    return col.isNull() | strip_space(col).isin("", ".")

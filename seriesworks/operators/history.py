@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seriesworks.functions.text import parse_iso_date
 from seriesworks.operators.ingest import clean_sql, latest_landing, usable_sql
 
 INFO_STATE = ["frequency_short", "units", "seasonal_adjustment_short"]
@@ -75,10 +74,9 @@ def fetch_summary(classified: DataFrame) -> DataFrame:
     :func:`seriesworks.operators.ingest.classify_landed`. Rows sharing a
     sequence are copies, so each sequence is reduced first.
     """
-    landed_date = parse_iso_date(F.col("observation_date"))
     per_seq = (classified.groupBy("series_id", "fetched_at", "seq")
                .agg(F.count(F.lit(1)).alias("_copies"), F.max(F.col("reason").isNull()).alias("_usable"),
-                    F.min(landed_date).alias("_d")))
+                    F.min("obs_date").alias("_d")))
     return (per_seq.groupBy("series_id", "fetched_at")
             .agg(F.count(F.lit(1)).alias("landed_rows"), F.count_if("_usable").alias("usable_rows"),
                  F.min("_d").alias("first_date"), F.max("_d").alias("last_date"),

@@ -25,6 +25,19 @@ def tracked_ids(catalog: DataFrame) -> DataFrame:
             .withColumn("_tracked", F.lit(True)))
 
 
+def parse_landed(raw: DataFrame) -> DataFrame:
+    """Landed rows with the parsed ``obs_date`` and ``num_value`` and a ``missing_value`` flag.
+
+    The text is parsed once per row: the parsed columns come out of a
+    one-element ``inline``, which later filters cannot be pushed below, so
+    filtering on them does not parse the text again.
+    """
+    parsed = F.struct(parse_iso_date(F.col("observation_date")).alias("obs_date"),
+                      parse_value(F.col("value")).alias("num_value"),
+                      is_missing_marker(F.col("value")).alias("missing_value"))
+    return raw.select("*", F.inline(F.array(parsed)))
+
+
 def classify_landed(raw: DataFrame, catalog: DataFrame, start_date: str | None) -> DataFrame:
     """Landed rows with parsed ``obs_date``, ``num_value`` and ``reason`` (NULL when usable).
 
@@ -32,31 +45,25 @@ def classify_landed(raw: DataFrame, catalog: DataFrame, start_date: str | None)
     is below the broadcast threshold and otherwise sort-merge joins, with AQE
     splitting a series that holds a large share of the landed rows.
     """
-    joined = raw.join(tracked_ids(catalog), "series_id", "left")
-    obs_date = parse_iso_date(F.col("observation_date"))
-    num_value = parse_value(F.col("value"))
-    before = obs_date < F.lit(start_date).cast("date") if start_date else F.lit(False)
+    joined = parse_landed(raw).join(tracked_ids(catalog), "series_id", "left")
+    before = F.col("obs_date") < F.lit(start_date).cast("date") if start_date else F.lit(False)
     reason = (F.when(F.col("_tracked").isNull(), F.lit(REASONS[0]))
-              .when(obs_date.isNull(), F.lit(REASONS[1]))
+              .when(F.col("obs_date").isNull(), F.lit(REASONS[1]))
               .when(before, F.lit(REASONS[2]))
-              .when(is_missing_marker(F.col("value")), F.lit(REASONS[3]))
-              .when(num_value.isNull(), F.lit(REASONS[4])))
-    return (joined.withColumn("obs_date", obs_date).withColumn("num_value", num_value)
-            .withColumn("reason", reason).drop("_tracked"))
+              .when(F.col("missing_value"), F.lit(REASONS[3]))
+              .when(F.col("num_value").isNull(), F.lit(REASONS[4])))
+    return joined.withColumn("reason", reason).drop("_tracked", "missing_value")
 
 
 def usable_rows(raw: DataFrame, catalog: DataFrame, start_date: str | None) -> DataFrame:
     """Usable landed rows, every landing kept: series_id, observation_date, value, fetched_at, seq."""
     tracked = catalog.select("series_id").where(F.col("series_id").isNotNull()).distinct()
-    obs_date = parse_iso_date(F.col("observation_date"))
-    num_value = parse_value(F.col("value"))
-    rows = (raw.join(tracked, "series_id", "left_semi")
-            .select("series_id", obs_date.alias("observation_date"), num_value.alias("value"),
-                    "fetched_at", "seq")
-            .where(F.col("observation_date").isNotNull() & F.col("value").isNotNull()))
+    rows = (parse_landed(raw.join(tracked, "series_id", "left_semi"))
+            .where(F.col("obs_date").isNotNull() & F.col("num_value").isNotNull()))
     if start_date:
-        rows = rows.where(F.col("observation_date") >= F.lit(start_date).cast("date"))
-    return rows
+        rows = rows.where(F.col("obs_date") >= F.lit(start_date).cast("date"))
+    return rows.select("series_id", F.col("obs_date").alias("observation_date"), F.col("num_value").alias("value"),
+                       "fetched_at", "seq")
 
 
 def quarantine(raw: DataFrame, catalog: DataFrame, start_date: str | None = "2000-01-01") -> DataFrame:
@@ -87,12 +94,12 @@ def ingest_observations(raw: DataFrame, catalog: DataFrame, start_date: str | No
 LANDED_PARSE_SQL = r"""parsed AS (
   SELECT r.series_id, r.observation_date AS date_text, r.value AS value_text, r.fetched_at, r.seq,
          c.series_id IS NOT NULL AS tracked,
-         CASE WHEN regexp_full_match(regexp_replace(r.observation_date, '^\s+|\s+$', '', 'g'),
+         CASE WHEN regexp_full_match(trim(r.observation_date, chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)),
                                      '[0-9]{4}-[0-9]{2}-[0-9]{2}')
-              THEN CAST(try_strptime(regexp_replace(r.observation_date, '^\s+|\s+$', '', 'g'), '%Y-%m-%d') AS DATE)
+              THEN CAST(try_strptime(trim(r.observation_date, chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)), '%Y-%m-%d') AS DATE)
          END AS obs_date,
-         CASE WHEN regexp_full_match(regexp_replace(r.value, '^\s+|\s+$', '', 'g'), '[+-]?[0-9]+(\.[0-9]+)?')
-              THEN try_cast(regexp_replace(r.value, '^\s+|\s+$', '', 'g') AS DECIMAL(15,4))
+         CASE WHEN regexp_full_match(trim(r.value, chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)), '[+-]?[0-9]+(\.[0-9]+)?')
+              THEN try_cast(trim(r.value, chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) AS DECIMAL(15,4))
          END AS num_value
   FROM raw_observations r
   LEFT JOIN (SELECT DISTINCT series_id FROM indicator_catalog WHERE series_id IS NOT NULL) c
@@ -123,7 +130,7 @@ classified AS (
          CASE WHEN NOT tracked THEN 'untracked_series'
               WHEN obs_date IS NULL THEN 'bad_date'
               WHEN obs_date < DATE '{start}' THEN 'before_start'
-              WHEN value_text IS NULL OR regexp_replace(value_text, '^\s+|\s+$', '', 'g') IN ('', '.')
+              WHEN value_text IS NULL OR trim(value_text, chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) IN ('', '.')
                 THEN 'missing_value'
               WHEN num_value IS NULL THEN 'bad_value' END AS reason
   FROM parsed),

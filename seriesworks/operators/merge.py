@@ -41,35 +41,36 @@ def dense_ids(new_rows: DataFrame, key: list[str], start: Column) -> DataFrame:
             .drop("_pid", "_mid", "_offset"))
 
 
-def _assign_ids(new_rows: DataFrame, target: DataFrame, key: list[str]) -> DataFrame:
-    """New rows numbered after the target's largest id, in key order."""
-    top = target.agg(F.coalesce(F.max("id"), F.lit(0).cast("bigint"))).scalar()
-    return dense_ids(new_rows, key, top)
-
-
 def upsert_facts(target: DataFrame, batch: DataFrame, value_columns: list[str], run_ts: Column | str,
                  key: list[str] | None = None) -> DataFrame:
     """Merge ``batch`` into ``target`` on ``key`` (default series and date).
 
     For a key in the batch every value column comes from the batch, a NULL
     replacing an old value; id and created_at are kept when the key existed,
-    otherwise a new id and ``run_ts``. Keys only stored are unchanged.
+    otherwise a new id and ``run_ts``. Keys only stored are unchanged. New
+    ids follow the largest id in use, in key order.
+
+    The batch is checkpointed once, because both the merge and the numbering
+    of new keys read it; the numbered new keys join the merge on the same
+    key, so the merged rows are written in one pass.
     """
+    from seriesworks.config import shared_dir
     key = key or OBS_KEY
+    shared_dir(batch.sparkSession)
+    batch = batch.checkpoint()
+    new_keys = batch.select(*key).distinct().join(target.select(*key), key, "left_anti")
+    top = target.agg(F.coalesce(F.max("id"), F.lit(0).cast("bigint"))).scalar()
+    new_ids = dense_ids(new_keys, key, top).withColumnRenamed("id", "_new_id")
     t = target.select("id", *key, *[F.col(c).alias(f"_t_{c}") for c in value_columns], "created_at",
                       F.lit(True).alias("_in_target"))
     b = batch.select(*key, *[F.col(c).alias(f"_b_{c}") for c in value_columns], F.lit(True).alias("_in_batch"))
-    joined = t.join(b, key, "full_outer")
+    joined = t.join(b, key, "full_outer").join(new_ids, key, "left")
     from_batch = F.col("_in_batch").isNotNull()
-    merged = joined.select(
-        "id", *key,
+    existing = F.col("_in_target").isNotNull()
+    return joined.select(
+        F.when(existing, F.col("id")).otherwise(F.col("_new_id")).alias("id"), *key,
         *[F.when(from_batch, F.col(f"_b_{c}")).otherwise(F.col(f"_t_{c}")).alias(c) for c in value_columns],
-        F.when(F.col("_in_target").isNotNull(), F.col("created_at")).otherwise(_stamp(run_ts)).alias("created_at"),
-        F.col("_in_target").isNotNull().alias("_existing"))
-    existing = merged.where(F.col("_existing")).drop("_existing")
-    fresh = _assign_ids(merged.where(~F.col("_existing")).drop("_existing", "id"), target, key)
-    cols = ["id", *key, *value_columns, "created_at"]
-    return existing.select(cols).unionByName(fresh.select(cols))
+        F.when(existing, F.col("created_at")).otherwise(_stamp(run_ts)).alias("created_at"))
 
 
 def upsert_dimension(target: DataFrame, batch: DataFrame, key: str = "series_id") -> DataFrame:

@@ -50,15 +50,17 @@ def yoy_change_expr(key: str = KEY, date: str = DATE, value: str = VALUE, tie: s
 
 
 def rolling_mean_expr(rows: int, key: str = KEY, date: str = DATE, value: str = VALUE,
-                      tie: str | None = None):
+                      tie: str | None = None, scale: int = 4):
     """Trailing mean over this row and up to ``rows - 1`` earlier rows, as a double.
 
-    Sum and quotient stay decimal, so a mean exactly halfway between two
+    Values carry ``scale`` decimal places. They are summed exactly as whole
+    units of the last place (longs) and divided once, so the result is the
+    double nearest the exact mean, and a mean exactly halfway between two
     stored places is still a tie when it is rounded for storage.
     """
     frame = _by_date(key, date, tie).rowsBetween(-(rows - 1), 0)
-    exact_mean = F.sum(value).over(frame) / F.count(value).over(frame)
-    return as_double(exact_mean)
+    units = (F.col(value) * F.lit(10 ** scale)).cast("long")
+    return F.sum(units).over(frame).cast("double") / (F.count(value).over(frame) * float(10 ** scale))
 
 
 def z_score_expr(key: str = KEY, value: str = VALUE):

@@ -21,15 +21,33 @@ def read_table(spark: SparkSession, path: str, schema: StructType, fmt: str = "p
     return reader.format(fmt).load(path)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread input that arrives in fewer partitions than the cluster has cores.
+
+    A large file written as one row group is scanned by a single task, and
+    all the parsing up to the first shuffle would run on one core. Input
+    already split into at least as many partitions is returned unchanged, so
+    large landings pay no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def load(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One of the known tables below ``root`` (``<root>/<name>.parquet``)."""
+    if name == "raw_observations":
+        return read_raw_observations(spark, table_path(root, name))
     return read_table(spark, table_path(root, name), schemas.TABLES[name])
 
 
 def read_raw_observations(spark: SparkSession, path: str, fmt: str = "parquet",
                           **options: str) -> DataFrame:
-    """Landed observation rows: text dates and values, fetch time and landing sequence."""
-    return read_table(spark, path, schemas.RAW_OBSERVATIONS, fmt, **options)
+    """Landed observation rows: text dates and values, fetch time and landing sequence.
+
+    The landing is the largest input and is parsed before any shuffle, so it
+    is spread over the cluster's cores when it arrives in fewer partitions.
+    """
+    return spread(read_table(spark, path, schemas.RAW_OBSERVATIONS, fmt, **options))
 
 
 def read_series_info(spark: SparkSession, path: str, fmt: str = "parquet",
