@@ -279,6 +279,11 @@ def rolling_correlation(spark: SparkSession, root: str) -> DataFrame:
     return reports.rolling_correlation(_metrics(spark, root))
 
 
+def recession_probability(spark: SparkSession, root: str) -> DataFrame:
+    from seriesworks.plans.recession import recession_probability as fit
+    return fit(_metrics(spark, root))
+
+
 def inversion_periods(spark: SparkSession, root: str) -> DataFrame:
     return reports.inversion_periods(_metrics(spark, root))
 

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType, TimestampNTZType
 
 from seriesworks import schemas
 
@@ -65,3 +66,35 @@ def headline_catalog(spark: SparkSession) -> DataFrame:
     """The thirteen headline indicators as a catalog DataFrame."""
     from seriesworks.presets import HEADLINE_CATALOG
     return spark.createDataFrame(list(HEADLINE_CATALOG), schemas.INDICATOR_CATALOG)
+
+
+# One landed JSON document per fetch of a series, as the statistics service delivers it.
+LANDED_DOCUMENT = StructType([
+    StructField("series_id", StringType()),
+    StructField("fetched_at", TimestampNTZType()),
+    StructField("observations", ArrayType(StructType([StructField("date", StringType()),
+                                                      StructField("value", StringType())]))),
+])
+
+# Room for the row position inside one fetch when deriving landing sequences.
+ROWS_PER_FETCH = 100_000
+
+
+def read_landed_documents(spark: SparkSession, path: str, **options: str) -> DataFrame:
+    """Landed JSON documents (one per fetch) exploded to landed observation rows.
+
+    ``seq`` is derived so that a later fetch has a higher sequence and rows
+    rise within a fetch: the fetch time in milliseconds times
+    ``ROWS_PER_FETCH`` plus the row's position in the document.
+    """
+    docs = read_table(spark, path, LANDED_DOCUMENT, "json", **options)
+    rows = docs.select("series_id", "fetched_at", F.posexplode("observations").alias("pos", "obs"))
+    seq = F.unix_millis(F.col("fetched_at").cast("timestamp")) * ROWS_PER_FETCH + F.col("pos")
+    return rows.select("series_id", F.col("obs.date").alias("observation_date"), F.col("obs.value").alias("value"),
+                       "fetched_at", seq.cast("bigint").alias("seq"))
+
+
+def read_landed_csv(spark: SparkSession, path: str, **options: str) -> DataFrame:
+    """Landed observation rows from CSV files with a header, declared schema, text kept as text."""
+    opts = {"header": "true", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]", **options}
+    return read_table(spark, path, schemas.RAW_OBSERVATIONS, "csv", **opts)
