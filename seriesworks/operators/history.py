@@ -97,20 +97,26 @@ def missing_periods(obs: DataFrame, frequency: DataFrame) -> DataFrame:
     """Expected dates strictly inside each series' loaded span that have no loaded row.
 
     ``frequency`` maps series_id to D, W, M or Q; other codes are skipped.
-    Candidate days come from one sequence per series, whose length the
-    series' own date span bounds; the loaded dates are removed by an anti join.
+    Candidate dates come from one sequence per series stepping by the
+    frequency (days, weeks from the first Saturday, months or quarters), its
+    length bounded by the series' own date span; loaded dates are removed by
+    an anti join.
     """
     spans = (obs.groupBy("series_id").agg(F.min("observation_date").alias("_first"),
                                           F.max("observation_date").alias("_last"))
              .join(frequency.select("series_id", "frequency"), "series_id", "inner")
              .where(F.col("frequency").isin("D", "W", "M", "Q")))
-    monthly = F.col("frequency").isin("M", "Q")
-    month_days = F.sequence(F.trunc("_first", "month"), F.col("_last"), F.expr("interval 1 month"))
-    all_days = F.sequence(F.col("_first"), F.col("_last"), F.expr("interval 1 day"))
-    candidates = F.when(monthly, month_days).otherwise(all_days)
-    days = spans.select("series_id", "frequency", "_first", "_last",
-                        F.explode(candidates).alias("missing_date"))
-    expected = days.where((F.col("missing_date") > F.col("_first")) & (F.col("missing_date") < F.col("_last"))
+    freq = F.col("frequency")
+    days = F.sequence(F.col("_first"), F.col("_last"), F.expr("interval 1 day"))
+    saturdays = F.sequence(F.next_day("_first", "Sat"), F.greatest("_last", F.next_day("_first", "Sat")),
+                           F.expr("interval 7 day"))
+    months = F.sequence(F.trunc("_first", "month"), F.col("_last"), F.expr("interval 1 month"))
+    quarters = F.sequence(F.trunc("_first", "quarter"), F.col("_last"), F.expr("interval 3 month"))
+    candidates = (F.when(freq == "D", days).when(freq == "W", saturdays).when(freq == "M", months)
+                  .otherwise(quarters))
+    dated = spans.select("series_id", "frequency", "_first", "_last",
+                         F.explode(candidates).alias("missing_date"))
+    expected = dated.where((F.col("missing_date") > F.col("_first")) & (F.col("missing_date") < F.col("_last"))
                           & _expected(F.col("frequency"), F.col("missing_date")))
     loaded = obs.select("series_id", F.col("observation_date").alias("missing_date"))
     return expected.select("series_id", "missing_date").join(loaded, ["series_id", "missing_date"], "left_anti")

@@ -40,7 +40,7 @@ def approx_series_quantiles(obs: DataFrame, accuracy: int = 10000, key: str = "s
     return out.select(key, "n_values", *[F.col("_q")[i].alias(name) for i, (name, _, _) in enumerate(BANDS)])
 
 
-def approx_percentile_ranks(obs: DataFrame, cuts: int = 400, accuracy: int = 10000,
+def approx_percentile_ranks(obs: DataFrame, cuts: int = 200, accuracy: int = 10000,
                             key: str = "series_id", date: str = "observation_date",
                             value: str = "value") -> DataFrame:
     """Percentile of every value within its series, from a quantile sketch instead of a full sort.
@@ -48,9 +48,9 @@ def approx_percentile_ranks(obs: DataFrame, cuts: int = 400, accuracy: int = 100
     Each series is summarised by ``cuts`` quantile cut points (a mergeable
     sketch aggregated map-side, so a very long series is never sorted in one
     task). A value's share of rows below it and at or below it are read off
-    the cut points; the tie-averaged rank share is their mean plus half a row.
-    The error stays below ``100 / cuts + 100 / accuracy`` points, and equal
-    values get equal results.
+    the cut points in one pass; the tie-averaged rank share is their mean
+    plus half a row. The error stays below ``100 / cuts + 100 / accuracy``
+    points, and equal values get equal results.
     """
     rows = obs.where(F.col(key).isNotNull() & F.col(value).isNotNull())
     levels = [(i + 1) / cuts for i in range(cuts)]
@@ -58,9 +58,9 @@ def approx_percentile_ranks(obs: DataFrame, cuts: int = 400, accuracy: int = 100
                                    F.percentile_approx(value, levels, accuracy).alias("_cuts"))
     joined = rows.select(key, date, value).join(sketch, key, "inner")
     v = F.col(value)
-    below = F.size(F.filter("_cuts", lambda c: c < v)) / F.lit(float(cuts))
-    at_or_below = F.size(F.filter("_cuts", lambda c: c <= v)) / F.lit(float(cuts))
-    share = (below + at_or_below) / 2.0 + 0.5 / F.col("_n")
+    # Each cut below the value counts twice, each cut equal to it once.
+    both = F.aggregate("_cuts", F.lit(0), lambda acc, c: acc + F.when(c < v, 2).when(c == v, 1).otherwise(0))
+    share = both / F.lit(2.0 * cuts) + 0.5 / F.col("_n")
     return joined.select(key, date, F.least(share * 100.0, F.lit(100.0)).alias("percentile_rank"))
 
 
