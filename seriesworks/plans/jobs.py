@@ -284,6 +284,11 @@ def recession_probability(spark: SparkSession, root: str) -> DataFrame:
     return fit(_metrics(spark, root))
 
 
+def sahm_rule_signal(spark: SparkSession, root: str) -> DataFrame:
+    from seriesworks.plans.recession import sahm_rule_signal as signal
+    return signal(_metrics(spark, root))
+
+
 def inversion_periods(spark: SparkSession, root: str) -> DataFrame:
     return reports.inversion_periods(_metrics(spark, root))
 

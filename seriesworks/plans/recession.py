@@ -68,3 +68,28 @@ def recession_probability(metrics: DataFrame, start: str | None = None, horizon:
     return scored.select("month", "yield_spread", "unemployment", "unemployment_gap", "inflation",
                          "sahm_recession", "recession_ahead",
                          vector_to_array("probability")[1].alias("probability")).orderBy("month")
+
+
+def sahm_rule_signal(metrics: DataFrame, start: str | None = None) -> DataFrame:
+    """Per month with unemployment: its three-month mean, the gap over the prior twelve-month low
+    and the Sahm-rule recession flag."""
+    feats = recession_features(metrics, start)
+    u3 = F.avg("unemployment").over(Window.orderBy("_m").rangeBetween(-2, 0))
+    return feats.select("month", "unemployment", u3.alias("unemployment_3m"), "unemployment_gap",
+                        "sahm_recession")
+
+
+# Reference SQL (DuckDB) of the Sahm-rule indicator over the whole history.
+SAHM_RULE_SIGNAL_SQL = """WITH p AS (
+  SELECT CAST(date_trunc('month', observation_date) AS DATE) AS month,
+         avg(CASE WHEN series_id = 'UNRATE' THEN CAST(value AS DOUBLE) END) AS unemployment
+  FROM calculated_metrics GROUP BY 1),
+u AS (
+  SELECT month, unemployment, year(month) * 12 + month(month) AS m FROM p WHERE unemployment IS NOT NULL),
+a AS (
+  SELECT u.*, (SELECT avg(v.unemployment) FROM u v WHERE v.m BETWEEN u.m - 2 AND u.m) AS unemployment_3m FROM u),
+g AS (
+  SELECT a.*, a.unemployment_3m - (SELECT min(b.unemployment_3m) FROM a b WHERE b.m BETWEEN a.m - 12 AND a.m - 1)
+         AS unemployment_gap FROM a)
+SELECT month, unemployment, unemployment_3m, unemployment_gap,
+       CAST(unemployment_gap >= 0.5 AS INTEGER) AS sahm_recession FROM g"""
