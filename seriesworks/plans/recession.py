@@ -62,12 +62,17 @@ def recession_probability(metrics: DataFrame, start: str | None = None, horizon:
     if fit_until:
         cut = F.add_months(F.col("month"), horizon) < F.lit(fit_until).cast("date")
         train = train.where(cut)
+    columns = ["month", "yield_spread", "unemployment", "unemployment_gap", "inflation", "sahm_recession",
+               "recession_ahead"]
+    n_train, n_positive = train.agg(F.count(F.lit(1)), F.coalesce(F.sum("recession_ahead"), F.lit(0))).first()
+    if n_train == 0 or n_positive in (0, n_train):
+        # Nothing to separate: no labelled month (NULL) or a single class (its base rate).
+        rate = None if n_train == 0 else float(n_positive) / n_train
+        return assembled.select(*columns, F.lit(rate).cast("double").alias("probability")).orderBy("month")
     model = LogisticRegression(featuresCol="features", labelCol="recession_ahead", regParam=reg_param,
                                standardization=True).fit(train)
     scored = model.transform(assembled)
-    return scored.select("month", "yield_spread", "unemployment", "unemployment_gap", "inflation",
-                         "sahm_recession", "recession_ahead",
-                         vector_to_array("probability")[1].alias("probability")).orderBy("month")
+    return scored.select(*columns, vector_to_array("probability")[1].alias("probability")).orderBy("month")
 
 
 def sahm_rule_signal(metrics: DataFrame, start: str | None = None) -> DataFrame:

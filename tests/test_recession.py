@@ -68,3 +68,9 @@ def test_fit_separates_held_out_months(spark):
     correct = sum((r.probability >= 0.5) == (r.recession_ahead == 1) for r in held_out)
     assert correct / len(held_out) >= 0.9
     assert all(0.0 <= r.probability <= 1.0 for r in scored)
+
+
+def test_too_little_history_gives_no_probability(spark):
+    df = _metrics(spark, [4.0, 4.1, 4.2], [0.5, 0.4, 0.3], [2.0, 2.1, 2.2])
+    rows = recession_probability(df).collect()
+    assert all(r.probability is None for r in rows)
