@@ -1,4 +1,4 @@
-"""Constraint audit of the stored tables: keys, not-null, references and text lengths.
+"""Constraint audit of the stored tables: keys, not-null, foreign keys and text lengths.
 
 Each rule is an aggregate or an anti join that reports offending groups
 with their row counts; clean tables give no rows.
@@ -65,7 +65,7 @@ def audit_constraints(metadata: DataFrame, observations: DataFrame, metrics: Dat
     return reduce(DataFrame.unionByName, parts)
 
 
-# Reference SQL (DuckDB).
+# Expected-result SQL (DuckDB).
 
 def _fact_sql(t: str) -> str:
     return f"""SELECT '{t}' AS table_name, 'duplicate_key' AS rule, series_id, observation_date, count(*) AS n_rows

@@ -122,7 +122,7 @@ def missing_periods(obs: DataFrame, frequency: DataFrame) -> DataFrame:
     return expected.select("series_id", "missing_date").join(loaded, ["series_id", "missing_date"], "left_anti")
 
 
-# Reference SQL (DuckDB).
+# Expected-result SQL (DuckDB).
 
 FETCH_SUMMARY_SQL = "WITH " + usable_sql("2000-01-01") + """,
 flagged AS (

@@ -89,7 +89,7 @@ def ingest_observations(raw: DataFrame, catalog: DataFrame, start_date: str | No
 
 
 
-# Reference SQL (DuckDB) over tables registered under their own names.
+# Expected-result SQL (DuckDB) over tables registered under their own names.
 
 LANDED_PARSE_SQL = r"""parsed AS (
   SELECT r.series_id, r.observation_date AS date_text, r.value AS value_text, r.fetched_at, r.seq,

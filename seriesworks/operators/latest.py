@@ -45,7 +45,7 @@ def at_latest_date_of(df: DataFrame, anchor: str, key: str = KEY, date: str = DA
     return df.where(F.col(date) == latest_date(df, anchor, key, date))
 
 
-# Reference SQL (DuckDB).
+# Expected-result SQL (DuckDB).
 
 _METRIC_COLUMNS = ("series_id, observation_date, value, mom_change, yoy_change, rolling_avg_3m, "
                    "rolling_avg_12m, z_score, percentile_rank")

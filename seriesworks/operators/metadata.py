@@ -48,7 +48,7 @@ def metadata_drift(stored: DataFrame, built: DataFrame) -> DataFrame:
             .where(~F.col("_same")).drop("_same"))
 
 
-# Reference SQL (DuckDB), run time 2026-12-31 00:00:00.
+# Expected-result SQL (DuckDB), run time 2026-12-31 00:00:00.
 
 LATEST_SERIES_INFO_SQL = "WITH " + LATEST_INFO_SQL + "\nSELECT * FROM latest_info"
 

@@ -115,7 +115,7 @@ def with_lags(df: DataFrame, offsets: tuple[int, ...] = (1, 12), key: str = KEY,
     return df.select("*", *[F.lag(value, k).over(w).alias(f"{prefix}{k}") for k in offsets])
 
 
-# Reference SQL (DuckDB). ``{src}`` is a relation of series_id, observation_date, value
+# Expected-result SQL (DuckDB). ``{src}`` is a relation of series_id, observation_date, value
 # and an ``id`` that orders rows sharing a date.
 
 METRICS_SQL_TEMPLATE = """WITH src AS (SELECT *, CAST(CAST(value AS VARCHAR) AS DOUBLE) AS dv FROM ({src})),

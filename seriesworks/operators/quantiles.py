@@ -72,7 +72,7 @@ def exact_percentile_ranks(obs: DataFrame, key: str = "series_id", date: str = "
     return rows.select(key, date, percentile_rank_expr(key, value).alias("percentile_rank"))
 
 
-# Reference SQL (DuckDB).
+# Expected-result SQL (DuckDB).
 
 SERIES_QUANTILES_SQL = """WITH c AS (
   SELECT series_id, value, count(*) AS c FROM observations

@@ -38,7 +38,7 @@ def correlation_with_fixed_series(metrics: DataFrame, start: str = presets.CORRE
             .select("series_id", "fixed_id", "n_months", "correlation"))
 
 
-# Reference SQL (DuckDB), written as a pair join for independence from the aggregate form above.
+# Expected-result SQL (DuckDB), written as a pair join for independence from the aggregate form above.
 
 _FIXED_LIST = ", ".join(f"'{s}'" for s in presets.FIXED_SERIES)
 CORRELATION_WITH_FIXED_SERIES_SQL = f"""WITH m AS (

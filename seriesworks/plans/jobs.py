@@ -413,7 +413,7 @@ def refresh_changed_series(spark: SparkSession, root: str) -> DataFrame:
     return refresh(_ingested(spark, root), load(spark, root, "observations"))
 
 
-# Reference SQL (DuckDB) of the jobs above that are not stated beside their operators.
+# Expected-result SQL (DuckDB) of the jobs above that are not stated beside their operators.
 
 CALCULATE_METRICS_SQL = "WITH " + clean_sql() + ",\nfresh AS (" + METRICS_SQL_TEMPLATE.format(
     src="SELECT series_id, observation_date, value, 0 AS id FROM clean") + ")\nSELECT * FROM fresh"

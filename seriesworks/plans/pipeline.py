@@ -177,7 +177,7 @@ def refresh_metrics_table(clean: DataFrame, observations: DataFrame, stored_metr
 
 
 
-# Reference SQL (DuckDB) for run time 2026-12-31 00:00:00 and start 2000-01-01.
+# Expected-result SQL (DuckDB) for run time 2026-12-31 00:00:00 and start 2000-01-01.
 
 _RUN_TS = "TIMESTAMP '2026-12-31 00:00:00'"
 _NOT_UNTRACKED = r"""rejected AS (

@@ -84,7 +84,7 @@ def sahm_rule_signal(metrics: DataFrame, start: str | None = None) -> DataFrame:
                         "sahm_recession")
 
 
-# Reference SQL (DuckDB) of the Sahm-rule indicator over the whole history.
+# Expected-result SQL (DuckDB) of the Sahm-rule indicator over the whole history.
 SAHM_RULE_SIGNAL_SQL = """WITH p AS (
   SELECT CAST(date_trunc('month', observation_date) AS DATE) AS month,
          avg(CASE WHEN series_id = 'UNRATE' THEN CAST(value AS DOUBLE) END) AS unemployment

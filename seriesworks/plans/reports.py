@@ -215,7 +215,7 @@ def calendar_yoy_change(metrics: DataFrame) -> DataFrame:
                     .alias("calendar_yoy")))
 
 
-# Reference SQL (DuckDB).
+# Expected-result SQL (DuckDB).
 
 def _pick_sql(series_id: str, measure: str, agg: str = "max") -> str:
     return f"{agg}(CASE WHEN series_id = '{series_id}' THEN {measure} END)"

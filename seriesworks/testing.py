@@ -1,4 +1,4 @@
-"""Compare a DataFrame with reference SQL run by DuckDB over the same Parquet tables."""
+"""Compare a DataFrame with expected-result SQL run by DuckDB over the same Parquet tables."""
 
 from __future__ import annotations
 
@@ -66,9 +66,9 @@ def compare(df, con, sql: str, rel: float = 1e-9, abs_tol: float = 1e-9,
     columns = [c for c in df.columns if c not in ignore]
     missing = [c for c in columns if c not in names]
     if missing:
-        return False, f"reference lacks columns {missing}"
+        return False, f"expected result lacks columns {missing}"
     if len(got) != len(want):
-        return False, f"{len(got)} rows from Spark, {len(want)} from the reference"
+        return False, f"{len(got)} rows from Spark, {len(want)} in the expected result"
 
     def groups(records):
         out = {}
@@ -81,7 +81,7 @@ def compare(df, con, sql: str, rel: float = 1e-9, abs_tol: float = 1e-9,
     if a.keys() != b.keys():
         only_a = [k for k in a if k not in b][:3]
         only_b = [k for k in b if k not in a][:3]
-        return False, f"only in Spark: {only_a}; only in reference: {only_b}"
+        return False, f"only in Spark: {only_a}; only in expected: {only_b}"
     key = lambda t: tuple((x is None, 0.0 if x is None else x) for x in t)
     for exact in a:
         xs, ys = sorted(a[exact], key=key), sorted(b[exact], key=key)
@@ -89,5 +89,5 @@ def compare(df, con, sql: str, rel: float = 1e-9, abs_tol: float = 1e-9,
             return False, f"group {exact}: {len(xs)} vs {len(ys)} rows"
         for x, y in zip(xs, ys):
             if not all(_close(p, q, rel, abs_tol) for p, q in zip(x, y)):
-                return False, f"group {exact}: Spark {x} vs reference {y}"
+                return False, f"group {exact}: Spark {x} vs expected {y}"
     return True, f"{len(got)} rows match"
