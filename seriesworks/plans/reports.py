@@ -180,7 +180,12 @@ def inversion_periods(metrics: DataFrame, series_id: str = presets.YIELD_SPREAD)
 
 def rolling_correlation(metrics: DataFrame, start: str = presets.CORRELATION_SINCE, months: int = 24,
                         min_months: int = 12) -> DataFrame:
-    """The three report correlations over trailing windows of ``months`` calendar months of means."""
+    """The three report correlations over trailing windows of ``months`` calendar months of means.
+
+    One pass over a panel of one row per month computes every pair's
+    co-moments over the same range frame; the pairs are then unpivoted to
+    one row per pair and month in which both means exist.
+    """
     pairs = presets.REPORT_CORRELATIONS
     cols = {}
     for rel, (a, b) in pairs.items():
@@ -189,17 +194,17 @@ def rolling_correlation(metrics: DataFrame, start: str = presets.CORRELATION_SIN
     panel = monthly_panel(_series(metrics, {s for s, _ in cols.values()}), cols, start)
     idx = F.year("month") * 12 + F.month("month")
     w = Window.orderBy(idx).rangeBetween(-(months - 1), 0)
-    out = None
-    for rel, (a, b) in pairs.items():
+    stats, entries = [], []
+    for i, (rel, (a, b)) in enumerate(pairs.items()):
         x, y = F.col(f"{a[0]}__{a[1]}"), F.col(f"{b[0]}__{b[1]}")
-        n = F.regr_count(y, x).over(w)
         r = F.try_divide(F.regr_sxy(y, x).over(w), F.sqrt(F.regr_sxx(y, x).over(w) * F.regr_syy(y, x).over(w)))
-        part = (panel.select("month", x.alias("_x"), y.alias("_y"), n.alias("n_months"), r.alias("_r"))
-                .where(F.col("_x").isNotNull() & F.col("_y").isNotNull())
-                .select(F.lit(rel).alias("relationship"), "month", "n_months",
-                        F.when(F.col("n_months") >= min_months, F.col("_r")).alias("correlation")))
-        out = part if out is None else out.unionByName(part)
-    return out
+        stats += [(x.isNotNull() & y.isNotNull()).alias(f"_b{i}"), F.regr_count(y, x).over(w).alias(f"_n{i}"),
+                  r.alias(f"_r{i}")]
+        entries.append(F.struct(F.lit(rel).alias("relationship"), F.col(f"_b{i}").alias("_both"),
+                                F.col(f"_n{i}").alias("n_months"), F.col(f"_r{i}").alias("_r")))
+    rows = panel.select("month", *stats).select("month", F.inline(F.array(*entries))).where(F.col("_both"))
+    return rows.select("relationship", "month", "n_months",
+                       F.when(F.col("n_months") >= min_months, F.col("_r")).alias("correlation"))
 
 
 def calendar_yoy_change(metrics: DataFrame) -> DataFrame:
