@@ -71,6 +71,19 @@ def z_score_expr(key: str = KEY, value: str = VALUE):
     return F.when(sd > 0, (as_double(F.col(value)) - mean) / sd).otherwise(F.lit(0.0))
 
 
+def rolling_z_score_expr(rows: int, key: str = KEY, date: str = DATE, value: str = VALUE,
+                         tie: str | None = None):
+    """Distance from the trailing mean of this row and up to ``rows - 1`` earlier rows, in their
+    sample standard deviations; 0 when that deviation is 0 or undefined.
+
+    Unlike the whole-series z-score, a new observation leaves earlier rows unchanged.
+    """
+    frame = _by_date(key, date, tie).rowsBetween(-(rows - 1), 0)
+    v = as_double(F.col(value))
+    mean, sd = F.avg(v).over(frame), F.stddev_samp(v).over(frame)
+    return F.when(sd > 0, (v - mean) / sd).otherwise(F.lit(0.0))
+
+
 def percentile_rank_expr(key: str = KEY, value: str = VALUE):
     """Mean of the ranks a value spans within its series, over the row count, times 100."""
     by_value = Window.partitionBy(key).orderBy(value)
@@ -157,3 +170,12 @@ FROM observations WHERE series_id IS NOT NULL GROUP BY series_id"""
 VALUE_LAGS_SQL = """SELECT series_id, observation_date, value, lag(value, 1) OVER w AS prev_1, lag(value, 12) OVER w AS prev_12
 FROM calculated_metrics WHERE series_id IS NOT NULL
 WINDOW w AS (PARTITION BY series_id ORDER BY observation_date, id)"""
+
+ROLLING_Z_SCORES_SQL = """SELECT series_id, observation_date, value,
+       count(*) OVER w AS window_rows,
+       CASE WHEN stddev_samp(CAST(CAST(value AS VARCHAR) AS DOUBLE)) OVER w > 0
+            THEN (CAST(CAST(value AS VARCHAR) AS DOUBLE) - avg(CAST(CAST(value AS VARCHAR) AS DOUBLE)) OVER w)
+                 / stddev_samp(CAST(CAST(value AS VARCHAR) AS DOUBLE)) OVER w
+            ELSE 0 END AS rolling_z_score
+FROM observations WHERE series_id IS NOT NULL AND value IS NOT NULL
+WINDOW w AS (PARTITION BY series_id ORDER BY observation_date, id ROWS BETWEEN 35 PRECEDING AND CURRENT ROW)"""

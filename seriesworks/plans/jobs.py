@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seriesworks import presets
@@ -146,6 +146,13 @@ def z_scores(spark: SparkSession, root: str) -> DataFrame:
     return obs.select("series_id", "observation_date", metrics.z_score_expr().alias("z_score"))
 
 
+def rolling_z_scores(spark: SparkSession, root: str) -> DataFrame:
+    obs = _observed(spark, root)
+    frame = Window.partitionBy("series_id").orderBy("observation_date", "id").rowsBetween(-35, 0)
+    return obs.select("series_id", "observation_date", "value", F.count(F.lit(1)).over(frame).alias("window_rows"),
+                      metrics.rolling_z_score_expr(36, tie="id").alias("rolling_z_score"))
+
+
 def percentile_ranks(spark: SparkSession, root: str) -> DataFrame:
     return quantiles.exact_percentile_ranks(load(spark, root, "observations"))
 
