@@ -65,7 +65,13 @@ class VersionedStore:
 
     def read(self, table: str, schema: StructType, tag: str | None = None,
              before: str | None = None, default: DataFrame | None = None) -> DataFrame | None:
-        """The given or newest complete version (older than ``before``), else ``default``."""
+        """The given or newest complete version (older than ``before``), else ``default``.
+
+        A given ``tag`` that is not complete (never written, or stopped while
+        being written) also gives ``default``.
+        """
+        if tag is not None and not self.is_complete(table, tag):
+            return default
         tag = tag or self.latest_tag(table, before)
         if tag is None:
             return default

@@ -78,6 +78,7 @@ def test_store_ignores_unfinished_versions(spark, scratch):
     assert store.latest_tag("t") == "r1"
     assert store.tags("t") == ["r1"]
     assert store.latest_tag("t", before="r1") is None
+    assert store.read("t", "x int", tag="r2") is None
 
 
 def _inputs(spark, root):
@@ -97,6 +98,8 @@ def test_restart_after_stop_equals_uninterrupted_run(spark, data_dir, scratch):
     landing, initial = _inputs(spark, root)
     whole, parted = os.path.join(scratch, "whole"), os.path.join(scratch, "parted")
     run_pipeline(spark, landing, initial, whole, RUN)
+    quarantined = run_pipeline(spark, landing, initial, parted, RUN, until="quarantine")
+    assert {r.outcome for r in quarantined.collect()} == {"no data"}
     run_pipeline(spark, landing, initial, parted, RUN, until="series_metadata")
     summary = run_pipeline(spark, landing, initial, parted, RUN)
     for name, schema in (("series_metadata", schemas.SERIES_METADATA), ("observations", schemas.OBSERVATIONS),
