@@ -22,16 +22,19 @@ def read_table(spark: SparkSession, path: str, schema: StructType, fmt: str = "p
     return reader.format(fmt).load(path)
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, *by: str) -> DataFrame:
     """Spread input that arrives in fewer partitions than the cluster has cores.
 
     A large file written as one row group is scanned by a single task, and
     all the parsing up to the first shuffle would run on one core. Input
     already split into at least as many partitions is returned unchanged, so
-    large landings pay no extra shuffle.
+    large landings pay no extra shuffle. Hashing on ``by`` columns keeps the
+    split repeatable on a retry without the sort a round-robin split needs.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *by) if by else df.repartition(cores)
 
 
 def load(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -48,7 +51,7 @@ def read_raw_observations(spark: SparkSession, path: str, fmt: str = "parquet",
     The landing is the largest input and is parsed before any shuffle, so it
     is spread over the cluster's cores when it arrives in fewer partitions.
     """
-    return spread(read_table(spark, path, schemas.RAW_OBSERVATIONS, fmt, **options))
+    return spread(read_table(spark, path, schemas.RAW_OBSERVATIONS, fmt, **options), "seq")
 
 
 def read_series_info(spark: SparkSession, path: str, fmt: str = "parquet",
