@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 OBS_KEY = ["series_id", "observation_date"]
 
 
-def _stamp(run_ts: Column | str) -> Column:
+def _stamp(run_ts: Column | str | None) -> Column:
+    """The run time as a column; the session's local time when none is given."""
+    if run_ts is None:
+        return F.localtimestamp()
     return run_ts if isinstance(run_ts, Column) else F.lit(run_ts).cast("timestamp_ntz")
 
 
@@ -41,7 +44,7 @@ def dense_ids(new_rows: DataFrame, key: list[str], start: Column) -> DataFrame:
             .drop("_pid", "_mid", "_offset"))
 
 
-def upsert_facts(target: DataFrame, batch: DataFrame, value_columns: list[str], run_ts: Column | str,
+def upsert_facts(target: DataFrame, batch: DataFrame, value_columns: list[str], run_ts: Column | str | None = None,
                  key: list[str] | None = None) -> DataFrame:
     """Merge ``batch`` into ``target`` on ``key`` (default series and date).
 

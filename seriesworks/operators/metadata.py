@@ -18,14 +18,18 @@ def latest_series_info(info: DataFrame) -> DataFrame:
     return latest_per_series(info, date="fetched_at").select(info.columns)
 
 
-def build_metadata(catalog: DataFrame, info: DataFrame, run_ts: Column | str) -> DataFrame:
+def build_metadata(catalog: DataFrame, info: DataFrame, run_ts: Column | str | None = None) -> DataFrame:
     """One metadata row per catalog row.
 
     Title and category come from the catalog. Frequency, units and seasonal
     adjustment come from the series' newest info record as given, defaulting
-    to ``'M'``, ``''`` and ``''`` when absent. ``last_updated`` is the run time.
+    to ``'M'``, ``''`` and ``''`` when absent. ``last_updated`` is the run
+    time, the session's local time when none is given.
     """
-    stamp = run_ts if isinstance(run_ts, Column) else F.lit(run_ts).cast("timestamp_ntz")
+    if run_ts is None:
+        stamp = F.localtimestamp()
+    else:
+        stamp = run_ts if isinstance(run_ts, Column) else F.lit(run_ts).cast("timestamp_ntz")
     latest = latest_series_info(info).select(
         "series_id", "frequency_short", F.col("units").alias("_units"), "seasonal_adjustment_short")
     return (catalog.join(latest, "series_id", "left")

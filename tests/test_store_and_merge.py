@@ -121,3 +121,11 @@ def test_series_without_usable_rows_changes_nothing(spark, data_dir, scratch):
     assert summary["NOPE0000XX"].outcome == "no data" and summary["NOPE0000XX"].loaded_rows == 0
     meta = VersionedStore(spark, scratch).read("series_metadata", schemas.SERIES_METADATA)
     assert meta.where(F.col("series_id") == "NOPE0000XX").count() == 0
+
+
+def test_run_time_defaults_to_local_time(spark):
+    d = dt.date
+    target = obs(spark, [(1, "A", d(2020, 1, 1), Decimal("1"), OLD)])
+    batch = clean(spark, [("A", d(2020, 2, 1), Decimal("3"))])
+    new = [r for r in upsert_facts(target, batch, ["value"]).collect() if r.id == 2][0]
+    assert new.created_at.year >= 2024
