@@ -1,7 +1,7 @@
 """Declared schemas of the landed and stored tables; nothing is inferred."""
 
 from pyspark.sql.types import (
-    DateType, DecimalType, DoubleType, LongType, StringType, StructField, StructType, TimestampNTZType,
+    DateType, DecimalType, LongType, StringType, StructField, StructType, TimestampNTZType,
 )
 
 VALUE = DecimalType(15, 4)
