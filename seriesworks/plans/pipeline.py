@@ -108,6 +108,14 @@ def run_summary(catalog: DataFrame, clean: DataFrame, rejected: DataFrame) -> Da
                        F.when(n_loaded > 0, F.lit("loaded")).otherwise(F.lit("no data")).alias("outcome"))
 
 
+def run_totals(summary: DataFrame) -> DataFrame:
+    """One row: series loaded, series without data, rows loaded and rows rejected in a run."""
+    return summary.agg(F.count_if(F.col("outcome") == "loaded").alias("series_loaded"),
+                       F.count_if(F.col("outcome") != "loaded").alias("series_without_data"),
+                       F.coalesce(F.sum("loaded_rows"), F.lit(0)).cast("bigint").alias("rows_loaded"),
+                       F.coalesce(F.sum("rejected_rows"), F.lit(0)).cast("bigint").alias("rows_rejected"))
+
+
 def run_pipeline(spark: SparkSession, landing: Landing, initial: StoredTables, out_root: str, run_ts: str,
                  start_date: str = presets.INGEST_START, until: str | None = None) -> DataFrame:
     """Run (or resume) the load into the store at ``out_root`` and return the run summary.

@@ -23,6 +23,11 @@ from seriesworks.operators.panel import (
 DATE = "observation_date"
 
 
+def with_headings(report: DataFrame, name: str) -> DataFrame:
+    """Rename a report's columns to its display headings (``presets.REPORT_HEADINGS``)."""
+    return report.withColumnsRenamed(presets.REPORT_HEADINGS[name])
+
+
 def _series(metrics: DataFrame, ids) -> DataFrame:
     return metrics.where(F.col("series_id").isin(list(ids)))
 

@@ -50,3 +50,22 @@ RECENT_SINCE = "2020-01-01"
 CYCLE_MONTHS_SINCE = "2000-01-01"
 CYCLE_ANCHOR = "UNRATE"
 YIELD_SPREAD = "T10Y2Y"
+
+# Display headings of the analysis reports, by report and output column.
+REPORT_HEADINGS = {
+    "snapshot_report": {"indicator": "Indicator", "current_value": "Current Value", "units": "Units",
+                        "mom_change_pct": "MoM Change %", "yoy_change_pct": "YoY Change %", "status": "Status",
+                        "as_of": "As Of"},
+    "yield_curve_report": {"observation_date": "Date", "yield_spread": "Yield Spread", "signal": "Signal",
+                           "avg_3m": "3M Average"},
+    "inflation_report": {"observation_date": "Date", "cpi_yoy": "CPI YoY %", "pce_yoy": "PCE YoY %",
+                         "fed_funds": "Fed Funds %", "real_rate": "Real Rate", "status": "Inflation Status"},
+    "labor_report": {"observation_date": "Date", "unemployment": "Unemployment %", "weekly_claims": "Weekly Claims",
+                     "payroll_mom": "Payroll MoM %", "status": "Labor Market"},
+    "consumer_report": {"observation_date": "Date", "sentiment": "Consumer Sentiment",
+                        "retail_yoy": "Retail Sales YoY %", "housing_starts": "Housing Starts (K)",
+                        "status": "Consumer Health"},
+    "cycle_report": {"phase": "Economic Cycle Phase", "gdp_growth": "GDP Growth %", "unemployment": "Unemployment %",
+                     "inflation": "Inflation %", "yield_spread": "Yield Spread", "sentiment": "Consumer Sentiment"},
+    "correlation_report": {"relationship": "Relationship", "correlation": "Correlation", "strength": "Strength"},
+}

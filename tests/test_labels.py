@@ -53,3 +53,13 @@ def test_correlation_strength(spark):
     assert neg == ["Strong Negative", "Moderate Negative", "Weak", "Positive", "Positive"]
     pos = apply(spark, labels.positive_strength, [(0.6,), (-0.9,), (None,)], "r double")
     assert pos == ["Strong Positive", "Moderate", "Moderate"]
+
+
+def test_report_headings(spark, data_dir):
+    import os
+    from seriesworks.plans import jobs
+    from seriesworks.plans.reports import with_headings
+    root = os.path.join(data_dir, "sf0.001")
+    assert with_headings(jobs.snapshot_report(spark, root), "snapshot_report").columns == [
+        "Indicator", "Current Value", "Units", "MoM Change %", "YoY Change %", "Status", "As Of"]
+    assert with_headings(jobs.cycle_report(spark, root), "cycle_report").columns[0] == "Economic Cycle Phase"

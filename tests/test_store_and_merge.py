@@ -129,3 +129,11 @@ def test_run_time_defaults_to_local_time(spark):
     batch = clean(spark, [("A", d(2020, 2, 1), Decimal("3"))])
     new = [r for r in upsert_facts(target, batch, ["value"]).collect() if r.id == 2][0]
     assert new.created_at.year >= 2024
+
+
+def test_run_totals(spark):
+    from seriesworks.plans.pipeline import run_totals
+    summary = spark.createDataFrame([("A", "a", 5, 1, "loaded"), ("B", "b", 0, 2, "no data")],
+                                    "series_id string, title string, loaded_rows bigint, rejected_rows bigint, outcome string")
+    row = run_totals(summary).first()
+    assert (row.series_loaded, row.series_without_data, row.rows_loaded, row.rows_rejected) == (1, 1, 5, 3)
