@@ -42,7 +42,7 @@ def revision_summary(usable: DataFrame) -> DataFrame:
     """
     per_date = (usable.groupBy("series_id", "observation_date")
                 .agg(F.min("value").alias("_lo"), F.max("value").alias("_hi"),
-                     F.max(F.struct("seq", "value"))["value"].alias("_final")))
+                     F.max_by("value", "seq").alias("_final")))
     revised = F.col("_lo") != F.col("_hi")
     pct = F.when(revised & (F.col("_final") != 0),
                  (F.col("_hi") - F.col("_lo")).cast("double") / F.abs(F.col("_final")).cast("double") * 100.0)
@@ -57,7 +57,7 @@ def conflicting_duplicates(usable: DataFrame) -> DataFrame:
     keys = ["series_id", "observation_date", "fetched_at"]
     return (landings.groupBy(*keys)
             .agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("value").alias("n_values"),
-                 F.max(F.struct("seq", "value"))["value"].alias("kept_value"))
+                 F.max_by("value", "seq").alias("kept_value"))
             .where(F.col("n_values") >= 2))
 
 

@@ -75,12 +75,12 @@ def quarantine(raw: DataFrame, catalog: DataFrame, start_date: str | None = "200
 def latest_landing(rows: DataFrame, keys: list[str], extra: list[str] | None = None) -> DataFrame:
     """Per key, the row with the highest ``seq``: ``value`` and any ``extra`` columns.
 
-    ``max`` over a struct led by ``seq`` combines map-side, so a key landed by
-    many fetches is reduced before the shuffle.
+    ``max_by`` keeps a fixed-width buffer per key, so the reduction is a hash
+    aggregate that combines map-side: a key landed by many fetches is reduced
+    before the shuffle. Rows sharing the highest ``seq`` are copies.
     """
     carried = ["value"] + list(extra or [])
-    best = F.max(F.struct(F.col("seq"), *[F.col(c) for c in carried])).alias("_best")
-    return rows.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in carried])
+    return rows.groupBy(*keys).agg(*[F.max_by(c, "seq").alias(c) for c in carried])
 
 
 def ingest_observations(raw: DataFrame, catalog: DataFrame, start_date: str | None = "2000-01-01") -> DataFrame:

@@ -12,15 +12,18 @@ def latest_per_series(df: DataFrame, key: str = KEY, date: str = DATE,
                       tie_breaker: str | None = None) -> DataFrame:
     """The row with the greatest date of every non-null series, all columns kept.
 
-    An aggregate rather than a ranking window: ``max`` over a struct led by
-    the date combines map-side, so each task ships one row per series to the
-    shuffle however many rows the series has.
+    An aggregate rather than a ranking window: ``max_by`` of every column
+    combines map-side, so each task ships one row per series to the shuffle
+    however many rows the series has. With a numeric ``tie_breaker`` (below
+    2**40) rows sharing a date are ordered by it, folded with the day number
+    into one long ordering so the buffers stay fixed-width.
     """
-    order = [F.col(date)] + ([F.col(tie_breaker)] if tie_breaker else [])
+    order = F.col(date)
+    if tie_breaker:
+        order = F.unix_date(F.col(date)).cast("long") * F.lit(1 << 40) + F.col(tie_breaker).cast("long")
     others = [c for c in df.columns if c != key]
-    packed = F.struct(*order, F.struct(*[F.col(c) for c in others]).alias("_row"))
-    return (df.where(F.col(key).isNotNull()).groupBy(key).agg(F.max(packed).alias("_best"))
-            .select(key, *[F.col(f"_best._row.{c}").alias(c) for c in others]))
+    rows = df.where(F.col(key).isNotNull()).withColumn("_order", order)
+    return rows.groupBy(key).agg(*[F.max_by(c, "_order").alias(c) for c in others])
 
 
 def most_recent(df: DataFrame, n: int, key: str = KEY, date: str = DATE, name: str = "recency",

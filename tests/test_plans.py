@@ -36,5 +36,21 @@ def test_dashboard_pivot_is_one_aggregation(spark, data_dir):
 def test_snapshot_latest_row_is_partial_aggregate(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     text = plan(jobs.current_snapshot(spark, root))
-    assert "partial_max" in text
-    assert "Window" not in text
+    assert "partial_max_by" in text
+    assert "Window" not in text and "SortAggregate" not in text
+
+
+def test_ingest_combines_repeated_landings_before_the_shuffle(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    text = plan(jobs.ingest_landed_observations(spark, root))
+    assert "SortAggregate" not in text
+    partial = text.index("partial_max_by")
+    exchange = text.index("Exchange hashpartitioning(series_id")
+    assert partial > exchange, "the partial aggregate must sit below the exchange (printed after it)"
+    assert "ReadSchema: struct<series_id:string,observation_date:string,value:string,seq:bigint>" in text
+
+
+def test_sketch_ranks_aggregate_map_side(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    text = plan(jobs.approx_percentile_ranks(spark, root))
+    assert "percentile_approx" in text and "partial_percentile_approx" in text
