@@ -15,22 +15,38 @@ from seriesworks.operators.ingest import clean_sql, latest_landing, usable_sql
 INFO_STATE = ["frequency_short", "units", "seasonal_adjustment_short"]
 
 
-def info_change_history(info: DataFrame) -> DataFrame:
+def info_change_history(info: DataFrame, bucket: str = "day") -> DataFrame:
     """Validity periods of each series' (frequency, units, adjustment) state.
 
     One row per fetch whose state differs from the previous fetch's (NULL
     equal to NULL), the first fetch included; ``valid_to`` is the next
     change's start. Copies of a fetch count once.
+
+    A series fetched very often is not ordered in one task: fetches are
+    compared within (series, fetch ``bucket``) partitions, and each bucket's
+    first fetch is compared with the last state of the series' previous
+    bucket, taken from a summary of one row per series and bucket. The next
+    change across bucket boundaries comes from a like summary of changes.
     """
-    fetches = info.select("series_id", "fetched_at", *INFO_STATE).distinct()
-    w = Window.partitionBy("series_id").orderBy("fetched_at")
-    changed = F.lit(False)
-    for c in INFO_STATE:
-        changed = changed | ~F.col(c).eqNullSafe(F.lag(c, 1).over(w))
-    first = F.row_number().over(w) == 1
-    changes = fetches.withColumn("_change", first | changed).where(F.col("_change")).drop("_change")
-    return changes.select("series_id", F.col("fetched_at").alias("valid_from"),
-                          F.lead("fetched_at", 1).over(w).alias("valid_to"), *INFO_STATE)
+    state = F.struct(*[F.col(c) for c in INFO_STATE])
+    fetches = (info.select("series_id", "fetched_at", *INFO_STATE).distinct()
+               .withColumn("_bucket", F.date_trunc(bucket, "fetched_at")))
+    keys = ["series_id", "_bucket"]
+    per_bucket = Window.partitionBy("series_id").orderBy("_bucket")
+    last_states = (fetches.groupBy(*keys).agg(F.max_by(state, "fetched_at").alias("_last"))
+                   .select(*keys, F.lag("_last").over(per_bucket).alias("_before")))
+    in_bucket = Window.partitionBy(*keys).orderBy("fetched_at")
+    prev = F.lag(state).over(in_bucket)
+    first_in_bucket = F.row_number().over(in_bucket) == 1
+    marked = (fetches.join(last_states, keys, "inner")
+              .withColumn("_prev", F.when(first_in_bucket, F.col("_before")).otherwise(prev))
+              .withColumn("_change", F.col("_prev").isNull() | ~state.eqNullSafe(F.col("_prev"))))
+    changes = marked.where(F.col("_change")).select(*keys, "fetched_at", *INFO_STATE)
+    next_bucket = (changes.groupBy(*keys).agg(F.min("fetched_at").alias("_first"))
+                   .select(*keys, F.lead("_first").over(per_bucket).alias("_next_first")))
+    valid_to = F.coalesce(F.lead("fetched_at").over(in_bucket), F.col("_next_first"))
+    return (changes.join(next_bucket, keys, "inner")
+            .select("series_id", F.col("fetched_at").alias("valid_from"), valid_to.alias("valid_to"), *INFO_STATE))
 
 
 def revision_summary(usable: DataFrame) -> DataFrame:
