@@ -14,12 +14,17 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from seriesworks import presets
+from seriesworks import presets, schemas
+from seriesworks.config import fresh_dir
+from seriesworks.functions import labels
 from seriesworks.operators import audit, history, ingest, merge, metadata, metrics, quantiles
-from seriesworks.operators.latest import at_latest_date_of, latest_per_series, most_recent
+from seriesworks.operators.correlation import all_pair_correlations
 from seriesworks.operators.ingest import clean_sql
+from seriesworks.operators.latest import at_latest_date_of, latest_per_series, most_recent
 from seriesworks.operators.metrics import METRICS_SQL_TEMPLATE
-from seriesworks.plans import dashboard, reports, snapshot
+from seriesworks.operators.panel import pivot_series, since
+from seriesworks.plans import comparisons, dashboard, pipeline, recession, reports, snapshot
+from seriesworks.sources.store import VersionedStore
 from seriesworks.sources.tables import load
 
 START = presets.INGEST_START
@@ -113,9 +118,8 @@ def series_freshness(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_summary(spark: SparkSession, root: str) -> DataFrame:
-    from seriesworks.plans.pipeline import run_summary as summarise
     raw, catalog = _landing(spark, root)
-    return summarise(catalog, ingest.ingest_observations(raw, catalog, START), ingest.quarantine(raw, catalog, START))
+    return pipeline.run_summary(catalog, ingest.ingest_observations(raw, catalog, START), ingest.quarantine(raw, catalog, START))
 
 
 # Metrics
@@ -196,9 +200,8 @@ def most_recent_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def zscore_status(spark: SparkSession, root: str) -> DataFrame:
-    from seriesworks.functions.labels import zscore_status as status
     rows = _metrics(spark, root)
-    return rows.select("id", "series_id", "observation_date", "z_score", status(F.col("z_score")).alias("status"))
+    return rows.select("id", "series_id", "observation_date", "z_score", labels.zscore_status(F.col("z_score")).alias("status"))
 
 
 def rows_at_anchor_date(spark: SparkSession, root: str) -> DataFrame:
@@ -269,8 +272,6 @@ def correlation_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pair_correlation(spark: SparkSession, root: str) -> DataFrame:
-    from seriesworks.operators.correlation import all_pair_correlations
-    from seriesworks.operators.panel import pivot_series, since
     rows = since(_metrics(spark, root), presets.CORRELATION_SINCE).where(F.col("series_id").isin(*presets.FIXED_SERIES))
     panel = pivot_series(rows, {s: (s, "value") for s in presets.FIXED_SERIES}, by=["observation_date"])
     panel = panel.select("observation_date", *[F.col(s).cast("double").alias(s) for s in presets.FIXED_SERIES])
@@ -278,8 +279,7 @@ def pair_correlation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def correlation_with_fixed_series(spark: SparkSession, root: str) -> DataFrame:
-    from seriesworks.plans.comparisons import correlation_with_fixed_series as corr
-    return corr(_metrics(spark, root))
+    return comparisons.correlation_with_fixed_series(_metrics(spark, root))
 
 
 def rolling_correlation(spark: SparkSession, root: str) -> DataFrame:
@@ -287,13 +287,11 @@ def rolling_correlation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def recession_probability(spark: SparkSession, root: str) -> DataFrame:
-    from seriesworks.plans.recession import recession_probability as fit
-    return fit(_metrics(spark, root))
+    return recession.recession_probability(_metrics(spark, root))
 
 
 def sahm_rule_signal(spark: SparkSession, root: str) -> DataFrame:
-    from seriesworks.plans.recession import sahm_rule_signal as signal
-    return signal(_metrics(spark, root))
+    return recession.sahm_rule_signal(_metrics(spark, root))
 
 
 def inversion_periods(spark: SparkSession, root: str) -> DataFrame:
@@ -323,17 +321,14 @@ def panel_forward_fill(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_dashboard_csv(spark: SparkSession, root: str) -> DataFrame:
-    from seriesworks.config import fresh_dir
     return dashboard.export_dashboard(_metrics(spark, root), f"{fresh_dir(spark, 'export')}/dashboard")
 
 
 def export_snapshot_csv(spark: SparkSession, root: str) -> DataFrame:
-    from seriesworks.config import fresh_dir
     return dashboard.export_snapshot(_snapshot(spark, root), f"{fresh_dir(spark, 'export')}/snapshot")
 
 
 def publish_dashboard_outputs(spark: SparkSession, root: str) -> DataFrame:
-    from seriesworks.config import fresh_dir
     return dashboard.publish_dashboard_outputs(_metrics(spark, root), _snapshot(spark, root),
                                                fresh_dir(spark, "published"))
 
@@ -352,72 +347,57 @@ def upsert_preview(spark: SparkSession, root: str) -> DataFrame:
 # Load runs into a versioned store
 
 def _store_root(spark: SparkSession, purpose: str) -> str:
-    from seriesworks.config import fresh_dir
     return fresh_dir(spark, purpose)
 
 
 def _pipeline_inputs(spark: SparkSession, root: str):
-    from seriesworks.plans.pipeline import Landing, StoredTables
-    landing = Landing(load(spark, root, "raw_observations"), load(spark, root, "series_info"),
+    landing = pipeline.Landing(load(spark, root, "raw_observations"), load(spark, root, "series_info"),
                       load(spark, root, "indicator_catalog"))
-    initial = StoredTables(load(spark, root, "series_metadata"), load(spark, root, "observations"),
+    initial = pipeline.StoredTables(load(spark, root, "series_metadata"), load(spark, root, "observations"),
                            load(spark, root, "calculated_metrics"))
     return landing, initial
 
 
 def _write_and_read(spark: SparkSession, table: str, df: DataFrame, schema) -> DataFrame:
-    from seriesworks.plans.pipeline import run_tag
-    from seriesworks.sources.store import VersionedStore
     store = VersionedStore(spark, _store_root(spark, "store"))
-    tag = run_tag(RUN_TS)
+    tag = pipeline.run_tag(RUN_TS)
     store.write(table, tag, df, ["series_id"])
     return store.read(table, schema, tag=tag)
 
 
 def upsert_series_metadata(spark: SparkSession, root: str) -> DataFrame:
-    from seriesworks import schemas
-    from seriesworks.plans.pipeline import metadata_batch
-    batch = metadata_batch(load(spark, root, "indicator_catalog"), load(spark, root, "series_info"),
+    batch = pipeline.metadata_batch(load(spark, root, "indicator_catalog"), load(spark, root, "series_info"),
                            _ingested(spark, root), RUN_TS)
     merged = merge.upsert_dimension(load(spark, root, "series_metadata"), batch)
     return _write_and_read(spark, "series_metadata", merged, schemas.SERIES_METADATA)
 
 
 def upsert_observations(spark: SparkSession, root: str) -> DataFrame:
-    from seriesworks import schemas
-    from seriesworks.plans.pipeline import upsert_observations as upsert
-    merged = upsert(load(spark, root, "observations"), _ingested(spark, root), RUN_TS)
+    merged = pipeline.upsert_observations(load(spark, root, "observations"), _ingested(spark, root), RUN_TS)
     return _write_and_read(spark, "observations", merged, schemas.OBSERVATIONS)
 
 
 def upsert_calculated_metrics(spark: SparkSession, root: str) -> DataFrame:
-    from seriesworks import schemas
-    from seriesworks.plans.pipeline import upsert_metrics
-    merged = upsert_metrics(_metrics(spark, root), _ingested(spark, root), RUN_TS)
+    merged = pipeline.upsert_metrics(_metrics(spark, root), _ingested(spark, root), RUN_TS)
     return _write_and_read(spark, "calculated_metrics", merged, schemas.CALCULATED_METRICS_WIDE)
 
 
 def etl_full_run(spark: SparkSession, root: str) -> DataFrame:
-    from seriesworks.plans.pipeline import run_pipeline
     landing, initial = _pipeline_inputs(spark, root)
-    return run_pipeline(spark, landing, initial, _store_root(spark, "store"), RUN_TS)
+    return pipeline.run_pipeline(spark, landing, initial, _store_root(spark, "store"), RUN_TS)
 
 
 def restart_after_stop(spark: SparkSession, root: str) -> DataFrame:
     """A load stopped after its observations write, then started again; the final observations."""
-    from seriesworks import schemas
-    from seriesworks.plans.pipeline import run_pipeline
-    from seriesworks.sources.store import VersionedStore
     landing, initial = _pipeline_inputs(spark, root)
     out = _store_root(spark, "store")
-    run_pipeline(spark, landing, initial, out, RUN_TS, until="observations")
-    run_pipeline(spark, landing, initial, out, RUN_TS)
+    pipeline.run_pipeline(spark, landing, initial, out, RUN_TS, until="observations")
+    pipeline.run_pipeline(spark, landing, initial, out, RUN_TS)
     return VersionedStore(spark, out).read("observations", schemas.OBSERVATIONS)
 
 
 def refresh_changed_series(spark: SparkSession, root: str) -> DataFrame:
-    from seriesworks.plans.pipeline import refresh_changed_series as refresh
-    return refresh(_ingested(spark, root), load(spark, root, "observations"))
+    return pipeline.refresh_changed_series(_ingested(spark, root), load(spark, root, "observations"))
 
 
 # Expected-result SQL (DuckDB) of the jobs above that are not stated beside their operators.
