@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seriesworks.llm.components import components
@@ -121,18 +121,26 @@ def _profiler(counts: np.ndarray, words: int, percent: int, long_list: int):
     return profile
 
 
-def _index(profiles: DataFrame) -> DataFrame:
+def _fits(left: Column, sizes: Column, percent: int) -> Column:
+    """Whether ``left`` n-grams leave room for all others at one of the first common n-grams of similar sets."""
+    return (left + SHARED - 1) * (100 + percent) >= sizes * percent
+
+
+def _index(profiles: DataFrame, percent: int) -> DataFrame:
     """N-grams (``token``) that several groups have in their prefix, with those groups.
 
     ``left`` is how many n-grams the group's sets have from this one on.
     """
     listed = (profiles.select("group", "size", "rare", F.posexplode("prefix").alias("place", "token"))
-              .select("group", "token", (F.col("size") - F.col("place")).alias("left"),
+              .select("group", "token", "size", (F.col("size") - F.col("place")).alias("left"),
                       (F.col("place") < F.col("rare")).alias("rare")))
     # A list of rare n-grams is bounded by their count over the corpus; longer lists are taken as shared.
     same = Window.partitionBy("token")
-    rare = (listed.where("rare").withColumns({"low": F.min("group").over(same), "high": F.max("group").over(same)})
-            .where("low < high").select("group", "token", "left"))
+    rare = (listed.where("rare").withColumns({"low": F.min("group").over(same), "high": F.max("group").over(same),
+                                              "least": F.min("size").over(same)}).where("low < high"))
+    # An entry counts if it leaves room for the overlap with the smallest set that it can meet in its list.
+    partner = F.greatest(F.col("least"), F.ceil(F.col("size") * percent / 100))
+    rare = rare.where(_fits(F.col("left"), F.col("size") + partner, percent)).select("group", "token", "left")
     return rare.unionByName(listed.where("not rare").select("group", "token", "left")).distinct()
 
 
@@ -177,9 +185,7 @@ def _candidates(rows: DataFrame, percent: int, listed_in_full: bool = True) -> D
     Unless all their common n-grams are listed, one suffices.
     """
     small, large = F.least("size", "other_size"), F.greatest("size", "other_size")
-    # The first common n-grams of similar sets leave room for all others.
-    room = F.least("left", "other_left") + SHARED - 1
-    fits = (small * 100 >= large * percent) & (room * (100 + percent) >= (small + large) * percent)
+    fits = (small * 100 >= large * percent) & _fits(F.least("left", "other_left"), small + large, percent)
     need = F.least(F.lit(SHARED if listed_in_full else 1), F.ceil(large * percent / 100))
     return (rows.where(fits)
             .groupBy(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
@@ -196,13 +202,15 @@ def _link_all(entries: DataFrame, sets: DataFrame, percent: int, rounds: int = 2
         if labels is None:
             named = entries.withColumn("component", F.col("node"))
         else:
-            named = entries.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+            named = stored(entries.join(labels, "node", "left")
+                           .withColumn("component", F.coalesce("component", "node")), "labelled-lists")
         # Only lists with several components can still link anything.
         by_part = named.groupBy("token", "component").agg(F.count("*").alias("n"))
         several = (by_part.groupBy("token").agg(F.sum("n").alias("all"), F.sum(F.col("n") * F.col("n")).alias("own"),
                                                 F.max_by("component", F.struct("n", "component")).alias("main"))
                    .where(F.col("all") * F.col("all") > F.col("own")))
         named = stored(named.join(several.select("token", "main"), "token"), "open-lists")
+        entries = named.drop("component", "main")
         pairs, rows = several.agg(F.sum((F.col("all") * F.col("all") - F.col("own")) / 2), F.sum("all")).first()
         if not pairs:
             break
@@ -257,7 +265,7 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 75, i
         F.min("group").alias("group"))
     sets = stored(sets, "distinct-sets")
 
-    index = stored(_index(profiles), "shared-grams")
+    index = stored(_index(profiles, percent), "shared-grams")
     sizes = sets.groupBy("group").agg(F.max("size").alias("size"), F.count("*").alias("members"))
     sharing = (index.groupBy("group").agg(F.count("*").alias("shared")).join(sizes, "group")
                .where(F.col("shared") >= F.least(F.lit(SHARED), F.ceil(F.col("size") * percent / 100))))
