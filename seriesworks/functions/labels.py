@@ -12,11 +12,6 @@ def classify(rules: list[tuple[Column, str]], default: str) -> Column:
     return F.lit(default) if expr is None else expr.otherwise(F.lit(default))
 
 
-# Z-score bands of the snapshot status.
-ZSCORE_LABELS = ("Significantly Above Normal", "Above Normal", "Significantly Below Normal",
-                 "Below Normal", "Normal Range")
-
-
 def zscore_status(z: Column) -> Column:
     return classify([(z > 1.5, "Significantly Above Normal"), (z > 0.5, "Above Normal"),
                      (z < -1.5, "Significantly Below Normal"), (z < -0.5, "Below Normal")],

@@ -15,9 +15,14 @@ def pct_change_of(current: Column, base: Column) -> Column:
     return F.when(prev != 0, (cur / prev - 1.0) * 100.0)
 
 
-def finite_or_null(col: Column) -> Column:
-    """NaN and infinities become NULL."""
-    return F.when(~F.isnan(col) & (F.abs(col) != float("inf")), col)
+def exact_mean(value: Column, scale: int = 4) -> Column:
+    """Mean of decimals with up to ``scale`` places, as the double nearest to it; NULL without values.
+
+    Whole units of the last place are summed exactly and divided once, so equal
+    values give the same mean however many there are, and values that cancel give 0.
+    """
+    units = (value.cast(DecimalType(28, scale)) * F.lit(10 ** scale)).cast("long")
+    return F.try_divide(F.sum(units).cast("double"), F.count(value) * F.lit(float(10 ** scale)))
 
 
 def round_to(col: Column, scale: int, precision: int) -> Column:

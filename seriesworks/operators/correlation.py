@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesworks.functions.numeric import pearson
@@ -27,17 +27,17 @@ def all_pair_correlations(panel: DataFrame, columns: list[str], by: list[str] |
                           a_name: str = "series_a", b_name: str = "series_b") -> DataFrame:
     """Coefficient and pair count for every unordered pair of panel columns.
 
-    ``columns`` are sorted by code point so that ``a < b`` in every row. One
-    aggregation holds all pairs, so the panel is never joined with itself.
+    ``columns`` are sorted by code point so that ``a < b`` in every row. The
+    pairs of each panel row become rows of one grouped aggregate, which
+    combines map-side. Without ``by`` every pair has a row, even if the panel is empty.
     """
-    cols = sorted(columns)
-    pairs = list(combinations(cols, 2))
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        aggs += [F.regr_count(F.col(b), F.col(a)).alias(f"n{i}"),
-                 pearson(F.col(a), F.col(b)).alias(f"r{i}")]
-    stats = panel.groupBy(*(by or [])).agg(*aggs)
-    rows = F.array(*[F.struct(F.lit(a).alias(a_name), F.lit(b).alias(b_name),
-                              F.col(f"n{i}").alias("n_common"), F.col(f"r{i}").alias("correlation"))
-                     for i, (a, b) in enumerate(pairs)])
-    return stats.select(*(by or []), F.inline(rows))
+    def paired(value) -> Column:
+        return F.inline(F.array(*[F.struct(F.lit(a).alias(a_name), F.lit(b).alias(b_name), value(a).alias("_a"),
+                                           value(b).alias("_b")) for a, b in combinations(sorted(columns), 2)]))
+    present = lambda c: F.col(c).cast("double")
+    rows = panel.select(*(by or []), paired(present))
+    if not by:
+        rows = rows.unionByName(panel.sparkSession.range(1).select(paired(lambda c: F.lit(None).cast("double"))))
+    a, b = F.col("_a"), F.col("_b")
+    return (rows.groupBy(*(by or []), a_name, b_name)
+            .agg(F.regr_count(b, a).alias("n_common"), pearson(a, b).alias("correlation")))

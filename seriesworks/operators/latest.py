@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,13 +16,14 @@ def latest_per_series(df: DataFrame, key: str = KEY, date: str = DATE,
 
     An aggregate rather than a ranking window: ``max_by`` of every column
     combines map-side, so each task ships one row per series to the shuffle
-    however many rows the series has. With a numeric ``tie_breaker`` (below
-    2**40) rows sharing a date are ordered by it, folded with the day number
-    into one long ordering so the buffers stay fixed-width.
+    however many rows the series has. With a bigint ``tie_breaker`` rows
+    sharing a date are ordered by it, folded with the day number into one
+    decimal that has room for every bigint, so the buffers stay fixed-width.
     """
     order = F.col(date)
     if tie_breaker:
-        order = F.unix_date(F.col(date)).cast("long") * F.lit(1 << 40) + F.col(tie_breaker).cast("long")
+        day = F.unix_date(F.col(date)).cast("decimal(10,0)")
+        order = day * F.lit(Decimal(1 << 64)) + F.coalesce(F.col(tie_breaker), F.lit(-1 << 63)).cast("decimal(20,0)")
     others = [c for c in df.columns if c != key]
     rows = df.where(F.col(key).isNotNull()).withColumn("_order", order)
     return rows.groupBy(key).agg(*[F.max_by(c, "_order").alias(c) for c in others])

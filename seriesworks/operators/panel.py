@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from seriesworks.functions.numeric import exact_mean
+
 KEY, DATE = "series_id", "observation_date"
 
 
@@ -45,7 +47,7 @@ def monthly_means(df: DataFrame, measures: dict[str, str], start: str | None = N
     """Per series and calendar month: the mean of each measure (NULLs skipped) and the row count."""
     rows = since(df, start, date).where(F.col(key).isNotNull())
     return (rows.groupBy(key, month_start(F.col(date)).alias("month"))
-            .agg(*[F.avg(F.col(m).cast("double")).alias(name) for name, m in measures.items()],
+            .agg(*[exact_mean(F.col(m)).alias(name) for name, m in measures.items()],
                  F.count(F.lit(1)).alias("n_rows")))
 
 
@@ -54,7 +56,7 @@ def monthly_panel(df: DataFrame, columns: dict[str, tuple[str, str]], start: str
     """One row per calendar month with any row, each column the monthly mean of one series' measure."""
     rows = since(df, start, date)
     return (rows.groupBy(month_start(F.col(date)).alias("month"))
-            .agg(*[F.avg(pick(s, m, key).cast("double")).alias(name) for name, (s, m) in columns.items()]))
+            .agg(*[exact_mean(pick(s, m, key)).alias(name) for name, (s, m) in columns.items()]))
 
 
 def fill_from_preceding(col: str, limit: int, order: str, partition: list[str] | None = None) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seriesworks import presets
-from seriesworks.functions.numeric import pearson
+from seriesworks.functions.numeric import exact_mean, pearson
 from seriesworks.operators.panel import month_start, since
 
 
@@ -20,7 +20,7 @@ def correlation_with_fixed_series(metrics: DataFrame, start: str = presets.CORRE
     """
     means = (since(metrics, start).where(F.col("series_id").isNotNull() & F.col("value").isNotNull())
              .groupBy("series_id", month_start(F.col("observation_date")).alias("month"))
-             .agg(F.avg(F.col("value").cast("double")).alias("mean")))
+             .agg(exact_mean(F.col("value")).alias("mean")))
     names = {sid: f"_f{i}" for i, sid in enumerate(fixed)}
     panel = (means.where(F.col("series_id").isin(*fixed)).groupBy("month")
              .agg(*[F.max(F.when(F.col("series_id") == sid, F.col("mean"))).alias(alias)

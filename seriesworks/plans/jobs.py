@@ -61,13 +61,22 @@ def _snapshot(spark: SparkSession, root: str, as_of: str | None = None) -> DataF
 
 # Landing and ingest
 
+def _written(df: DataFrame, table: str) -> DataFrame:
+    """Write a table of its own and read it back."""
+    path = f"{fresh_dir(df.sparkSession, 'tables')}/{table}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ingest_landed_observations(spark: SparkSession, root: str) -> DataFrame:
+    """The clean observations; the rows that cannot be loaded go to the quarantine table."""
+    quarantine_bad_observations(spark, root)
     return _ingested(spark, root)
 
 
 def quarantine_bad_observations(spark: SparkSession, root: str) -> DataFrame:
     raw, catalog = _landing(spark, root)
-    return ingest.quarantine(raw, catalog, START)
+    return _written(ingest.quarantine(raw, catalog, START), "quarantine")
 
 
 def latest_series_info(spark: SparkSession, root: str) -> DataFrame:
@@ -179,8 +188,8 @@ def approx_series_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_series_per_date(spark: SparkSession, root: str) -> DataFrame:
     rows = _usable(spark, root)
-    return (rows.groupBy("observation_date")
-            .agg(F.approx_count_distinct("series_id", 0.01).cast("double").alias("n_series_est")))
+    sketch = F.hll_sketch_agg("series_id", 14)
+    return rows.groupBy("observation_date").agg(F.hll_sketch_estimate(sketch).cast("double").alias("n_series_est"))
 
 
 def value_lags(spark: SparkSession, root: str) -> DataFrame:
@@ -397,7 +406,11 @@ def restart_after_stop(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refresh_changed_series(spark: SparkSession, root: str) -> DataFrame:
-    return pipeline.refresh_changed_series(_ingested(spark, root), load(spark, root, "observations"))
+    """Replace the stored metrics of series whose landed values changed; returns their fresh metrics."""
+    clean, observations = _ingested(spark, root), load(spark, root, "observations")
+    table = pipeline.refresh_metrics_table(clean, observations, _metrics(spark, root), RUN_TS)
+    VersionedStore(spark, _store_root(spark, "store")).write("calculated_metrics", pipeline.run_tag(RUN_TS), table)
+    return pipeline.refresh_changed_series(clean, observations)
 
 
 # Expected-result SQL (DuckDB) of the jobs above that are not stated beside their operators.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from seriesworks import presets
 from seriesworks.functions import labels
-from seriesworks.functions.numeric import round_to
+from seriesworks.functions.numeric import exact_mean, round_to
 from seriesworks.operators.correlation import named_correlations
 from seriesworks.operators.latest import latest_date
 from seriesworks.operators.panel import (
@@ -216,7 +216,7 @@ def calendar_yoy_change(metrics: DataFrame) -> DataFrame:
     """Monthly mean of each series against the same calendar month one year earlier."""
     means = (metrics.where(F.col("series_id").isNotNull() & F.col("value").isNotNull())
              .groupBy("series_id", month_start(F.col(DATE)).alias("month"))
-             .agg(F.avg(F.col("value").cast("double")).alias("mean_value")))
+             .agg(exact_mean(F.col("value")).alias("mean_value")))
     prior = means.select("series_id", F.add_months("month", 12).alias("month"),
                          F.col("mean_value").alias("_base"))
     return (means.join(prior, ["series_id", "month"], "left")

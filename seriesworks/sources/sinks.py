@@ -7,6 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructType
 
 
+# Fields keep their outer spaces, and quotes are doubled, as other CSV tools expect.
+FORMAT = {"header": "true", "escape": '"', "dateFormat": "yyyy-MM-dd", "ignoreLeadingWhiteSpace": "false",
+          "ignoreTrailingWhiteSpace": "false"}
+
+
 def write_csv(df: DataFrame, path: str, order_by: list | None = None) -> None:
     """Replace the CSV file set at ``path``; a header row, missing values as empty fields.
 
@@ -16,8 +21,7 @@ def write_csv(df: DataFrame, path: str, order_by: list | None = None) -> None:
     files read in name order hold the rows in that order.
     """
     out = df.orderBy(*order_by) if order_by else df
-    (out.write.mode("overwrite").option("header", "true").option("nullValue", "")
-        .option("dateFormat", "yyyy-MM-dd").csv(path))
+    out.write.mode("overwrite").options(**FORMAT, nullValue="").csv(path)
 
 
 # Null marker for reading back: unquoted empty fields are missing values, while a
@@ -27,8 +31,8 @@ _READ_NULL = "\u0000"
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a CSV file set written by :func:`write_csv` back with its schema."""
-    return (spark.read.schema(schema).option("header", "true").option("nullValue", _READ_NULL)
-            .option("emptyValue", "").option("dateFormat", "yyyy-MM-dd").csv(path))
+    return (spark.read.schema(schema).options(**FORMAT, nullValue=_READ_NULL, emptyValue="", multiLine="true")
+            .csv(path))
 
 
 def to_display(df: DataFrame) -> DataFrame:
@@ -52,7 +56,6 @@ def publish_outputs(outputs: dict[str, DataFrame], root: str, order_by: dict[str
         path = f"{root.rstrip('/')}/{name}"
         keys = (order_by or {}).get(name)
         shown = to_display(df.orderBy(*keys) if keys else df)
-        (shown.write.mode("overwrite").option("header", "true").option("quoteAll", "false")
-            .csv(path))
+        shown.write.mode("overwrite").options(**FORMAT).csv(path)
         paths[name] = path
     return paths

@@ -27,6 +27,11 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a folder holds the complete output of a write."""
+    return _exists(spark, f"{path}/{MARKER}")
+
+
 def batch_tag(batch_id: int) -> str:
     """Tag of a streaming micro-batch; zero-padded so tags sort as numbers."""
     return f"b{batch_id:015d}"
@@ -43,7 +48,7 @@ class VersionedStore:
         return f"{self.root}/{table}/v={tag}"
 
     def is_complete(self, table: str, tag: str) -> bool:
-        return _exists(self.spark, f"{self.path(table, tag)}/{MARKER}")
+        return is_written(self.spark, self.path(table, tag))
 
     def tags(self, table: str) -> list[str]:
         """Complete versions of ``table``, oldest first."""
@@ -81,8 +86,12 @@ class VersionedStore:
         """Write ``df`` as version ``tag``; a partial attempt of the same tag is replaced.
 
         Rows are clustered by ``sort_by`` within files so that readers filtering
-        on a series or a date range skip row groups by their statistics.
+        on a series or a date range skip row groups by their statistics. A tag older
+        than the newest version is refused: no reader would pick it.
         """
+        newest = self.latest_tag(table)
+        if newest is not None and newest > tag:
+            raise ValueError(f"{table} already has version {newest}, newer than {tag}")
         out = df.sortWithinPartitions(*sort_by) if sort_by else df
         out.write.mode("overwrite").parquet(self.path(table, tag))
         return self.path(table, tag)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType, TimestampNTZType
 
@@ -65,12 +65,6 @@ def read_catalog(spark: SparkSession, path: str, fmt: str = "parquet", **options
     return read_table(spark, path, schemas.INDICATOR_CATALOG, fmt, **options)
 
 
-def headline_catalog(spark: SparkSession) -> DataFrame:
-    """The thirteen headline indicators as a catalog DataFrame."""
-    from seriesworks.presets import HEADLINE_CATALOG
-    return spark.createDataFrame(list(HEADLINE_CATALOG), schemas.INDICATOR_CATALOG)
-
-
 # One landed JSON document per fetch of a series, as the statistics service delivers it.
 LANDED_DOCUMENT = StructType([
     StructField("series_id", StringType()),
@@ -79,8 +73,8 @@ LANDED_DOCUMENT = StructType([
                                                       StructField("value", StringType())]))),
 ])
 
-# Room for the row position inside one fetch when deriving landing sequences.
-ROWS_PER_FETCH = 100_000
+# Room for the rows of a series fetched within one millisecond when deriving landing sequences.
+ROWS_PER_MILLISECOND = 1_000_000
 
 
 def read_landed_documents(spark: SparkSession, path: str, **options: str) -> DataFrame:
@@ -88,11 +82,20 @@ def read_landed_documents(spark: SparkSession, path: str, **options: str) -> Dat
 
     ``seq`` is derived so that a later fetch has a higher sequence and rows
     rise within a fetch: the fetch time in milliseconds times
-    ``ROWS_PER_FETCH`` plus the row's position in the document.
+    ``ROWS_PER_MILLISECOND``, plus the rows of the series' earlier fetches in
+    that millisecond, plus the row's position in the document. Copies of a
+    document share their sequences. More rows than there is room for are an error.
     """
     docs = read_table(spark, path, LANDED_DOCUMENT, "json", **options)
-    rows = docs.select("series_id", "fetched_at", F.posexplode("observations").alias("pos", "obs"))
-    seq = F.unix_millis(F.col("fetched_at").cast("timestamp")) * ROWS_PER_FETCH + F.col("pos")
+    at = F.col("fetched_at").cast("timestamp")
+    earlier = (Window.partitionBy("series_id", F.unix_millis(at)).orderBy(F.unix_micros(at))
+               .rangeBetween(Window.unboundedPreceding, -1))
+    docs = docs.withColumn("before", F.coalesce(F.sum(F.size("observations")).over(earlier), F.lit(0)))
+    rows = docs.select("series_id", "fetched_at", "before", F.posexplode("observations").alias("pos", "obs"))
+    place = F.col("before") + F.col("pos")
+    place = F.when(place < ROWS_PER_MILLISECOND, place).otherwise(
+        F.raise_error(F.lit("too many rows of a series fetched within one millisecond")).cast("bigint"))
+    seq = F.unix_millis(at) * ROWS_PER_MILLISECOND + place
     return rows.select("series_id", F.col("obs.date").alias("observation_date"), F.col("obs.value").alias("value"),
                        "fetched_at", seq.cast("bigint").alias("seq"))
 
