@@ -4,23 +4,6 @@
 FIXED_SERIES = ("GDP", "INDPRO", "UNRATE", "ICSA", "PAYEMS", "CPIAUCSL", "PCEPI",
                 "FEDFUNDS", "T10Y2Y", "DGS10", "UMCSENT", "RSXFS", "HOUST")
 
-# Display title and category of each headline series.
-HEADLINE_CATALOG = (
-    ("GDP", "Gross Domestic Product", "Output & Growth"),
-    ("INDPRO", "Industrial Production Index", "Output & Growth"),
-    ("UNRATE", "Unemployment Rate", "Labor Market"),
-    ("ICSA", "Initial Jobless Claims", "Labor Market"),
-    ("PAYEMS", "Total Nonfarm Payrolls", "Labor Market"),
-    ("CPIAUCSL", "Consumer Price Index", "Inflation"),
-    ("PCEPI", "PCE Price Index", "Inflation"),
-    ("FEDFUNDS", "Federal Funds Rate", "Monetary Policy"),
-    ("T10Y2Y", "10Y-2Y Treasury Spread", "Monetary Policy"),
-    ("DGS10", "10-Year Treasury Rate", "Monetary Policy"),
-    ("UMCSENT", "Consumer Sentiment Index", "Consumer"),
-    ("RSXFS", "Retail Sales", "Consumer"),
-    ("HOUST", "Housing Starts", "Housing"),
-)
-
 # Wide dashboard columns: output name -> (series id, measure column).
 DASHBOARD_COLUMNS = {
     "gdp_growth_yoy": ("GDP", "yoy_change"),
