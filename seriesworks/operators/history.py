@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from seriesworks.functions.numeric import exact_mean
 from seriesworks.operators.ingest import clean_sql, latest_landing, usable_sql
 
 INFO_STATE = ["frequency_short", "units", "seasonal_adjustment_short"]
@@ -83,6 +84,42 @@ def point_in_time_values(usable: DataFrame, as_of: str) -> DataFrame:
     return latest_landing(known, ["series_id", "observation_date"], extra=["fetched_at"])
 
 
+def _values_by_fetch(usable: DataFrame) -> DataFrame:
+    """Per series, date and fetch that landed it: the ``value`` known after the fetch and ``before`` it.
+
+    Each fetch is reduced to one row per key first, so a key's window holds its fetches only.
+    """
+    landed = (usable.groupBy("series_id", "observation_date", "fetched_at")
+              .agg(F.max_by("value", "seq").alias("_landed"), F.max("seq").alias("_seq")))
+    in_time = Window.partitionBy("series_id", "observation_date").orderBy("fetched_at")
+    known = landed.withColumn("value", F.max_by("_landed", "_seq").over(in_time))
+    return known.withColumn("before", F.lag("value").over(in_time)).drop("_landed", "_seq")
+
+
+def revision_vintages(usable: DataFrame, observations: DataFrame) -> DataFrame:
+    """Per series and fetch: how many known values it changed, and their mean absolute change.
+
+    A date's value before its first fetch is the stored one; dates without any are new, not changed.
+    """
+    keys = ["series_id", "observation_date"]
+    stored = observations.groupBy(*keys).agg(F.max_by("value", "id").alias("_stored"))
+    rows = _values_by_fetch(usable).join(stored, keys, "left")
+    change = F.abs(F.col("value") - F.coalesce("before", "_stored"))
+    return (rows.withColumn("_change", F.when(change > 0, change)).groupBy("series_id", "fetched_at")
+            .agg(F.count("_change").alias("n_changed"), exact_mean(F.col("_change")).alias("mean_abs_change")))
+
+
+def value_history(usable: DataFrame) -> DataFrame:
+    """Every value of every key with the time it was valid; ``valid_to`` is null for the current one.
+
+    A value that a later fetch repeats starts no new period.
+    """
+    starts = _values_by_fetch(usable).where(~F.col("value").eqNullSafe(F.col("before")))
+    in_time = Window.partitionBy("series_id", "observation_date").orderBy("fetched_at")
+    return starts.select("series_id", "observation_date", F.col("fetched_at").alias("valid_from"),
+                         F.lead("fetched_at").over(in_time).alias("valid_to"), "value")
+
+
 def fetch_summary(classified: DataFrame) -> DataFrame:
     """One row per landed fetch (series, fetch time): rows, usable rows, date span, landed twice.
 
@@ -171,6 +208,32 @@ SELECT series_id, observation_date, arg_max(value, seq) AS value, arg_max(fetche
 FROM usable WHERE fetched_at <= TIMESTAMP '2026-07-01 00:00:00'
 GROUP BY series_id, observation_date"""
 
+# Each fetch looks up the best landing so far, without a window.
+_KNOWN_SQL = """,
+fetched AS (SELECT DISTINCT series_id, observation_date, fetched_at FROM usable),
+known AS (
+  SELECT f.series_id, f.observation_date, f.fetched_at, arg_max(u.value, u.seq) AS value,
+         arg_max(u.value, u.seq) FILTER (WHERE u.fetched_at < f.fetched_at) AS before
+  FROM fetched f JOIN usable u ON u.series_id = f.series_id AND u.observation_date = f.observation_date
+                              AND u.fetched_at <= f.fetched_at
+  GROUP BY f.series_id, f.observation_date, f.fetched_at)"""
+
+REVISION_VINTAGES_SQL = "WITH " + usable_sql("2000-01-01") + _KNOWN_SQL + """,
+stored AS (
+  SELECT series_id, observation_date, value AS stored FROM observations
+  QUALIFY row_number() OVER (PARTITION BY series_id, observation_date ORDER BY id DESC) = 1),
+changes AS (
+  SELECT k.series_id, k.fetched_at, abs(k.value - coalesce(k.before, s.stored)) AS change
+  FROM known k LEFT JOIN stored s ON k.series_id = s.series_id AND k.observation_date = s.observation_date)
+SELECT series_id, fetched_at, count(*) FILTER (WHERE change <> 0) AS n_changed,
+       avg(CAST(change AS DOUBLE)) FILTER (WHERE change <> 0) AS mean_abs_change
+FROM changes GROUP BY series_id, fetched_at"""
+
+VALUE_HISTORY_SQL = "WITH " + usable_sql(None) + _KNOWN_SQL + """
+SELECT series_id, observation_date, fetched_at AS valid_from,
+       lead(fetched_at) OVER (PARTITION BY series_id, observation_date ORDER BY fetched_at) AS valid_to, value
+FROM known WHERE before IS NULL OR before <> value"""
+
 INFO_CHANGE_HISTORY_SQL = """WITH f AS (
   SELECT DISTINCT series_id, fetched_at, frequency_short, units, seasonal_adjustment_short FROM series_info),
 m AS (

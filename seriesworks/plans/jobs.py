@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from seriesworks import presets, schemas
 from seriesworks.config import fresh_dir
 from seriesworks.functions import labels
-from seriesworks.operators import audit, history, ingest, merge, metadata, metrics, quantiles
+from seriesworks.operators import audit, history, ingest, merge, metadata, metrics, quantiles, seasonal
 from seriesworks.operators.correlation import all_pair_correlations
 from seriesworks.operators.ingest import clean_sql
 from seriesworks.operators.latest import at_latest_date_of, latest_per_series, most_recent
@@ -118,17 +118,26 @@ def missing_periods(spark: SparkSession, root: str) -> DataFrame:
 
 def series_freshness(spark: SparkSession, root: str) -> DataFrame:
     raw, catalog = _landing(spark, root)
-    fetched = raw.groupBy("series_id").agg(F.max("fetched_at").alias("last_fetched_at"))
-    loaded = _ingested(spark, root).groupBy("series_id").agg(F.max("observation_date").alias("last_loaded_date"))
+    usable_date = F.when(F.col("reason").isNull(), F.col("obs_date"))
+    landed = (ingest.classify_landed(raw, catalog, START).groupBy("series_id")
+              .agg(F.max("fetched_at").alias("last_fetched_at"), F.max(usable_date).alias("last_loaded_date")))
     stored = (load(spark, root, "observations").groupBy("series_id")
               .agg(F.max("observation_date").alias("last_stored_date")))
-    return (catalog.select("series_id").join(fetched, "series_id", "left").join(loaded, "series_id", "left")
-            .join(stored, "series_id", "left"))
+    return catalog.select("series_id").join(landed, "series_id", "left").join(stored, "series_id", "left")
 
 
 def run_summary(spark: SparkSession, root: str) -> DataFrame:
     raw, catalog = _landing(spark, root)
-    return pipeline.run_summary(catalog, ingest.ingest_observations(raw, catalog, START), ingest.quarantine(raw, catalog, START))
+    return pipeline.landing_summary(catalog, ingest.classify_landed(raw, catalog, START))
+
+
+def revision_vintages(spark: SparkSession, root: str) -> DataFrame:
+    return history.revision_vintages(_usable(spark, root), load(spark, root, "observations"))
+
+
+def build_value_history(spark: SparkSession, root: str) -> DataFrame:
+    """The history table of every value with its validity period, written and read back."""
+    return _written(history.value_history(_usable(spark, root, None)), "value_history")
 
 
 # Metrics
@@ -311,6 +320,10 @@ def calendar_yoy_change(spark: SparkSession, root: str) -> DataFrame:
     return reports.calendar_yoy_change(_metrics(spark, root))
 
 
+def seasonally_adjust(spark: SparkSession, root: str) -> DataFrame:
+    return seasonal.seasonally_adjust(load(spark, root, "observations"), load(spark, root, "series_metadata"))
+
+
 # Panels and exports
 
 def dashboard_panel(spark: SparkSession, root: str) -> DataFrame:
@@ -391,6 +404,12 @@ def upsert_calculated_metrics(spark: SparkSession, root: str) -> DataFrame:
     return _write_and_read(spark, "calculated_metrics", merged, schemas.CALCULATED_METRICS_WIDE)
 
 
+def snapshot_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Status changes that a load brings to the current snapshot."""
+    loaded = snapshot.current_snapshot(upsert_calculated_metrics(spark, root), upsert_series_metadata(spark, root))
+    return snapshot.snapshot_changes(_snapshot(spark, root), loaded)
+
+
 def etl_full_run(spark: SparkSession, root: str) -> DataFrame:
     landing, initial = _pipeline_inputs(spark, root)
     return pipeline.run_pipeline(spark, landing, initial, _store_root(spark, "store"), RUN_TS)
@@ -428,6 +447,16 @@ LEFT JOIN (SELECT series_id, max(observation_date) AS last_loaded_date FROM clea
 LEFT JOIN (SELECT series_id, max(observation_date) AS last_stored_date FROM observations GROUP BY 1) s
   ON c.series_id = s.series_id"""
 
+_LOADED_SNAPSHOT = (snapshot.CURRENT_SNAPSHOT_SQL.replace("calculated_metrics", "loaded_metrics")
+                    .replace("series_metadata", "loaded_metadata"))
+SNAPSHOT_CHANGES_SQL = f"""WITH loaded_metrics AS ({pipeline.UPSERT_CALCULATED_METRICS_SQL}),
+loaded_metadata AS ({pipeline.UPSERT_SERIES_METADATA_SQL}),
+a AS (SELECT DISTINCT series_id, title, status, current_value, as_of_date FROM ({_LOADED_SNAPSHOT}) s),
+b AS (SELECT DISTINCT series_id, status, current_value, as_of_date FROM ({snapshot.CURRENT_SNAPSHOT_SQL}) s)
+SELECT a.series_id, a.title, b.status AS status_before, a.status AS status_after, b.current_value AS value_before,
+       a.current_value AS value_after, b.as_of_date AS as_of_before, a.as_of_date AS as_of_after
+FROM a LEFT JOIN b ON a.series_id = b.series_id WHERE a.status IS DISTINCT FROM b.status"""
+
 ZSCORE_STATUS_SQL = ("SELECT id, series_id, observation_date, z_score, "
                      + snapshot.ZSCORE_STATUS_CASE.format(z="z_score") + " AS status FROM calculated_metrics")
 

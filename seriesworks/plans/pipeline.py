@@ -101,7 +101,20 @@ def run_summary(catalog: DataFrame, clean: DataFrame, rejected: DataFrame) -> Da
     loaded = clean.groupBy("series_id").agg(F.count(F.lit(1)).alias("_loaded"))
     bad = (rejected.where(F.col("reason") != "untracked_series").groupBy("series_id")
            .agg(F.count(F.lit(1)).alias("_rejected")))
-    rows = catalog.select("series_id", "title").join(loaded, "series_id", "left").join(bad, "series_id", "left")
+    return _outcomes(catalog.select("series_id", "title").join(loaded, "series_id", "left")
+                     .join(bad, "series_id", "left"))
+
+
+def landing_summary(catalog: DataFrame, classified: DataFrame) -> DataFrame:
+    """The run summary of a landing that is not stored yet, from one pass over its classified rows."""
+    usable_date = F.when(F.col("reason").isNull(), F.col("obs_date")).alias("_date")
+    per_date = classified.groupBy("series_id", usable_date).agg(F.count(F.lit(1)).alias("_rows"))
+    counts = per_date.groupBy("series_id").agg(F.count("_date").alias("_loaded"),
+                                               F.sum(F.when(F.col("_date").isNull(), F.col("_rows"))).alias("_rejected"))
+    return _outcomes(catalog.select("series_id", "title").join(counts, "series_id", "left"))
+
+
+def _outcomes(rows: DataFrame) -> DataFrame:
     n_loaded = F.coalesce("_loaded", F.lit(0).cast("bigint"))
     return rows.select("series_id", "title", n_loaded.alias("loaded_rows"),
                        F.coalesce("_rejected", F.lit(0).cast("bigint")).alias("rejected_rows"),

@@ -62,6 +62,17 @@ def top_movers(snapshot: DataFrame, k: int = 5) -> DataFrame:
             .select("category", "position", "series_id", "mom_change", "as_of_date"))
 
 
+def snapshot_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Series of the snapshot ``after`` that are new or whose status differs from the one in ``before``."""
+    def readings(snapshot: DataFrame, suffix: str, *more: str) -> DataFrame:
+        return snapshot.select("series_id", *more, *[F.col(c).alias(f"{name}_{suffix}") for c, name in (
+            ("status", "status"), ("current_value", "value"), ("as_of_date", "as_of"))]).distinct()
+    joined = readings(after, "after", "title").join(readings(before, "before"), "series_id", "left")
+    return (joined.where(~F.col("status_after").eqNullSafe(F.col("status_before")))
+            .select("series_id", "title", "status_before", "status_after", "value_before", "value_after",
+                    "as_of_before", "as_of_after"))
+
+
 ZSCORE_STATUS_CASE = """CASE WHEN {z} > 1.5 THEN 'Significantly Above Normal'
          WHEN {z} > 0.5 THEN 'Above Normal'
          WHEN {z} < -1.5 THEN 'Significantly Below Normal'
