@@ -1,68 +1,59 @@
 """Constraint audit of the stored tables: keys, not-null, foreign keys and text lengths.
 
-Each rule is an aggregate or an anti join that reports offending groups
-with their row counts; clean tables give no rows.
+Each fact table is counted once, by key, by series and overall; every rule reads its offending groups
+from those counts. Clean tables give no rows.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesworks.schemas import METADATA_LENGTHS
 
-COLUMNS = ["table_name", "rule", "series_id", "observation_date", "n_rows"]
-
-
-def _shape(df: DataFrame, table: str, rule, series=None, date=None, n="n_rows") -> DataFrame:
-    rule_col = rule if not isinstance(rule, str) else F.lit(rule)
-    return df.select(F.lit(table).alias("table_name"), rule_col.alias("rule"),
-                     (F.col(series) if series else F.lit(None)).cast("string").alias("series_id"),
-                     (F.col(date) if date else F.lit(None)).cast("date").alias("observation_date"),
-                     F.col(n).cast("bigint").alias("n_rows"))
-
-
-def _metadata_rules(meta: DataFrame) -> list[DataFrame]:
-    t = "series_metadata"
-    out = [
-        _shape(meta.where(F.col("series_id").isNotNull()).groupBy("series_id").count()
-               .where(F.col("count") > 1), t, "duplicate_key", "series_id", n="count"),
-        _shape(meta.where(F.col("series_id").isNull()).agg(F.count(F.lit(1)).alias("n"))
-               .where(F.col("n") > 0), t, "null_key", n="n"),
-        _shape(meta.where(F.col("title").isNull()).groupBy("series_id").count(), t, "null_title",
-               "series_id", n="count"),
-    ]
-    for col, limit in METADATA_LENGTHS.items():
-        too_long = meta.where(F.char_length(col) > limit).withColumn("_one", F.lit(1))
-        out.append(_shape(too_long, t, f"too_long_{col}", "series_id", n="_one"))
-    return out
-
-
-def _fact_rules(facts: DataFrame, table: str, meta: DataFrame) -> list[DataFrame]:
-    key = ["series_id", "observation_date"]
-    known = meta.select("series_id").where(F.col("series_id").isNotNull()).distinct()
-    keyed = facts.where(F.col("observation_date").isNotNull())
-    per_series = facts.where(F.col("series_id").isNotNull())
-    limit = METADATA_LENGTHS["series_id"]
-    return [
-        _shape(keyed.groupBy(*key).count().where(F.col("count") > 1), table, "duplicate_key",
-               "series_id", "observation_date", n="count"),
-        _shape(facts.where(F.col("observation_date").isNull()).agg(F.count(F.lit(1)).alias("n"))
-               .where(F.col("n") > 0), table, "null_key", n="n"),
-        _shape(per_series.join(known, "series_id", "left_anti").groupBy("series_id").count(), table,
-               "orphan_series", "series_id", n="count"),
-        _shape(per_series.where(F.char_length("series_id") > limit).groupBy("series_id").count(), table,
-               "too_long_series_id", "series_id", n="count"),
-    ]
+
+def _violations(groups: DataFrame, table: str, rules: dict[str, Column]) -> DataFrame:
+    """One row per group and broken rule; a rule gives the offending rows of a group, or null or 0."""
+    found = F.array(*[F.struct(F.lit(rule).alias("rule"), n.cast("bigint").alias("n_rows")) for rule, n in rules.items()])
+    return (groups.select("series_id", "observation_date", F.explode(found).alias("found")).where("found.n_rows > 0")
+            .select(F.lit(table).alias("table_name"), "found.rule", F.col("series_id").cast("string"),
+                    F.col("observation_date").cast("date"), "found.n_rows"))
+
+
+def _metadata_violations(meta: DataFrame) -> DataFrame:
+    no_date = F.lit(None).cast("date")
+    series, n = F.col("series_id"), F.col("n")
+    by_series = (meta.groupBy("series_id").agg(F.count("*").alias("n"), F.count_if(F.col("title").isNull()).alias("untitled"))
+                 .withColumn("observation_date", no_date))
+    keys = _violations(by_series, "series_metadata", {
+        "duplicate_key": F.when(series.isNotNull() & (n > 1), n), "null_key": F.when(series.isNull(), n),
+        "null_title": F.col("untitled")})
+    texts = _violations(meta.withColumn("observation_date", no_date), "series_metadata", {
+        f"too_long_{c}": (F.char_length(c) > limit).cast("int") for c, limit in METADATA_LENGTHS.items()})
+    return keys.unionByName(texts)
+
+
+def _fact_violations(facts: DataFrame, table: str, meta: DataFrame) -> DataFrame:
+    """All rules of a fact table from one pass that counts its rows by key, by series and overall."""
+    series, date = F.col("series_id"), F.col("observation_date")
+    counted = (facts.select(series, date, date.isNull().cast("int").alias("undated"))
+               .groupingSets([[series, date], [series], []], series, date)
+               .agg(F.grouping_id().alias("level"), F.count("*").alias("n"), F.sum("undated").alias("undated")))
+    level, n = F.col("level"), F.col("n")
+    open_ = counted.where((level > 0) | (n > 1))
+    known = meta.select("series_id", F.lit(True).alias("known")).where(series.isNotNull()).distinct()
+    named = (level == 1) & series.isNotNull()
+    return _violations(open_.join(known, "series_id", "left"), table, {
+        "duplicate_key": F.when((level == 0) & date.isNotNull(), n),
+        "null_key": F.when(level == 3, F.col("undated")),
+        "orphan_series": F.when(named & F.col("known").isNull(), n),
+        "too_long_series_id": F.when(named & (F.char_length(series) > METADATA_LENGTHS["series_id"]), n)})
 
 
 def audit_constraints(metadata: DataFrame, observations: DataFrame, metrics: DataFrame) -> DataFrame:
     """Every rule violation of the three stored tables, one row per offending group."""
-    parts = (_metadata_rules(metadata) + _fact_rules(observations, "observations", metadata)
-             + _fact_rules(metrics, "calculated_metrics", metadata))
-    return reduce(DataFrame.unionByName, parts)
+    return (_metadata_violations(metadata).unionByName(_fact_violations(observations, "observations", metadata))
+            .unionByName(_fact_violations(metrics, "calculated_metrics", metadata)))
 
 
 # Expected-result SQL (DuckDB).
