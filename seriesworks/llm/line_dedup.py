@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from seriesworks.llm.storage import stored
 
 VARIABLE = "<*>"
+#: A key that more than one in this many rows have is looked up without moving its rows.
+COMMON_SHARE = 1000
 
 
 def _masked_lines(text: Column) -> Column:
@@ -27,13 +29,29 @@ def _words(line: Column) -> Column:
 
 
 def _repeated(rows: DataFrame, key: str, min_documents: int) -> DataFrame:
-    """Keys that at least ``min_documents`` documents have, each with its ``first`` document."""
-    once = rows.select(key, "doc").distinct()
-    return (once.groupBy(key).agg(F.count("*").alias("documents"), F.min("doc").alias("first"))
-            .where(F.col("documents") >= min_documents).select(key, "first"))
+    """Keys that at least ``min_documents`` documents have, each with its ``first`` document and number of rows."""
+    once = rows.groupBy(key, "doc").agg(F.count("*").alias("rows"))
+    return (once.groupBy(key).agg(F.count("*").alias("documents"), F.min("doc").alias("first"),
+                                  F.sum("rows").alias("rows"))
+            .where(F.col("documents") >= min_documents).select(key, "first", "rows"))
 
 
-def _general_templates(documents: DataFrame, rest: DataFrame, min_documents: int, constant: float) -> DataFrame:
+def _with_first(rows: DataFrame, repeated: DataFrame, key: str, total: int) -> DataFrame:
+    """``rows`` with the ``first`` document of their key in ``repeated``; null for other keys.
+
+    ``total`` is at least the number of rows, so fewer than ``COMMON_SHARE`` keys are common. Those
+    are broadcast, and their rows are dealt by their content instead of meeting in one task.
+    """
+    repeated = stored(repeated, "recurring-keys")
+    common = repeated.where(F.col("rows") * COMMON_SHARE > total).select(key, F.col("first").alias("common_first"))
+    dealt_by = F.when(F.col("common_first").isNotNull(), F.xxhash64(*rows.columns)).otherwise(F.col(key))
+    return (rows.join(F.broadcast(common), key, "left").withColumn("dealt_by", dealt_by)
+            .join(repeated.select(F.col(key).alias("dealt_by"), F.col("first").alias("rare_first")), "dealt_by", "left")
+            .select(*rows.columns, F.coalesce("common_first", "rare_first").alias("first")))
+
+
+def _general_templates(documents: DataFrame, rest: DataFrame, total: int, min_documents: int,
+                       constant: float) -> DataFrame:
     """Generalise the lines ``rest`` (doc, line, leaf) word by word; their template if it recurs."""
     wanted = rest.groupBy("doc").agg(F.collect_list(F.struct("line", "leaf")).alias("lines"))
     held = (documents.join(wanted, "doc").select("doc", _masked_lines(F.col("text")).alias("text"), "lines")
@@ -44,12 +62,15 @@ def _general_templates(documents: DataFrame, rest: DataFrame, min_documents: int
     places = places.select("doc", "line", "leaf", "size", "place", (F.col("word") == VARIABLE).alias("field"),
                            F.xxhash64("leaf", "place", "word").alias("word"))
     places = stored(places, "line-words")
-    support = (places.where(~F.col("field")).groupBy("word").agg(F.count("*").alias("n"))
-               .where(F.col("n") >= min_documents).select("word"))
+    support = (places.where(~F.col("field")).groupBy("word").agg(F.count("*").alias("rows"), F.min("doc").alias("first"))
+               .where(F.col("rows") >= min_documents))
+    constants = _with_first(places, support, "word", places.count()).where(F.col("first").isNotNull())
     template = F.xxhash64("leaf", F.array_sort(F.collect_list("word"))).alias("template")
-    general = (places.join(support, "word").groupBy("doc", "line", "leaf", "size")
+    general = (constants.groupBy("doc", "line", "leaf", "size")
                .agg(template, F.count("*").alias("kept")).where(F.col("kept") >= constant * F.col("size")))
-    return general.join(_repeated(general, "template", min_documents), "template").select("doc", "line", "first")
+    general = stored(general.select("doc", "line", "template"), "general-templates")
+    found = _with_first(general, _repeated(general, "template", min_documents), "template", total)
+    return found.where(F.col("first").isNotNull()).select("doc", "line", "first")
 
 
 def recurring_lines(documents: DataFrame, min_documents: int, min_words: int, depth: int, constant: float) -> DataFrame:
@@ -60,11 +81,14 @@ def recurring_lines(documents: DataFrame, min_documents: int, min_words: int, de
              .select("doc", "line", F.xxhash64(words).alias("whole"),
                      F.xxhash64(F.size(words), F.slice(words, 1, depth)).alias("leaf")))
     lines = stored(lines, "line-keys")
-    marked = lines.join(_repeated(lines, "whole", min_documents), "whole", "left")
+    total = lines.count()
+    marked = stored(_with_first(lines, _repeated(lines, "whole", min_documents), "whole", total).drop("whole"),
+                    "marked-lines")
     same = marked.where(F.col("first").isNotNull()).select("doc", "line", "first")
     rest = marked.where(F.col("first").isNull()).select("doc", "line", "leaf")
-    rest = rest.join(_repeated(rest, "leaf", min_documents), "leaf", "left_semi")
-    alike = _general_templates(documents, rest, min_documents, constant)
+    rest = (_with_first(rest, _repeated(rest, "leaf", min_documents), "leaf", total)
+            .where(F.col("first").isNotNull()).drop("first"))
+    alike = _general_templates(documents, rest, total, min_documents, constant)
     return same.unionByName(alike).where(F.col("doc") != F.col("first")).select("doc", "line")
 
 
