@@ -1,10 +1,12 @@
 """Drop lines that recur across documents as one template, found with a log-template tree.
 
-The tree has a fixed depth: a line goes down by its number of words and then by its leading words.
-Words with digits are variable fields from the start. In a leaf that enough documents reach, a word
-is constant at its place if enough documents have it there, and variable otherwise; lines that are
-then equal share a template. A template of mostly constant words that recurs in enough documents is
-boilerplate: the first document keeps its lines, all others lose them.
+A line goes down the tree by its number of words and then by its leading words. Words with digits are
+variable fields from the start. In a leaf, a word is constant at its place if at least half of the
+leaf's lines have it there, however many lines that is, and variable otherwise. Lines of mostly
+constant words are instances of the leaf's template. The others may follow rarer templates, so they
+go one level deeper, by the most common of their variable words, and are judged again among fewer
+lines. A template that recurs in enough documents is boilerplate: the first document keeps its
+lines, all others lose them.
 """
 
 from __future__ import annotations
@@ -36,41 +38,67 @@ def _repeated(rows: DataFrame, key: str, min_documents: int) -> DataFrame:
             .where(F.col("documents") >= min_documents).select(key, "first", "rows"))
 
 
-def _with_first(rows: DataFrame, repeated: DataFrame, key: str, total: int) -> DataFrame:
-    """``rows`` with the ``first`` document of their key in ``repeated``; null for other keys.
+def _looked_up(rows: DataFrame, keys: DataFrame, key: str, value: str, total: int) -> DataFrame:
+    """``rows`` with the ``value`` that ``keys`` (with the number of ``rows`` of each) has for their key, or null.
 
     ``total`` is at least the number of rows, so fewer than ``COMMON_SHARE`` keys are common. Those
     are broadcast, and their rows are dealt by their content instead of meeting in one task.
     """
-    repeated = stored(repeated, "recurring-keys")
-    common = repeated.where(F.col("rows") * COMMON_SHARE > total).select(key, F.col("first").alias("common_first"))
-    dealt_by = F.when(F.col("common_first").isNotNull(), F.xxhash64(*rows.columns)).otherwise(F.col(key))
+    keys = stored(keys, "recurring-keys")
+    common = keys.where(F.col("rows") * COMMON_SHARE > total).select(key, F.col(value).alias("common_value"))
+    dealt_by = F.when(F.col("common_value").isNotNull(), F.xxhash64(*rows.columns)).otherwise(F.col(key))
     return (rows.join(F.broadcast(common), key, "left").withColumn("dealt_by", dealt_by)
-            .join(repeated.select(F.col(key).alias("dealt_by"), F.col("first").alias("rare_first")), "dealt_by", "left")
-            .select(*rows.columns, F.coalesce("common_first", "rare_first").alias("first")))
+            .join(keys.select(F.col(key).alias("dealt_by"), F.col(value).alias("rare_value")), "dealt_by", "left")
+            .select(*rows.columns, F.coalesce("common_value", "rare_value").alias(value)))
+
+
+def _judged(places: DataFrame, total: int, level: int, min_documents: int, constant: float) -> DataFrame:
+    """Lines that may follow a template, with the ``template`` of their leaf if they fit it, and their next ``branch``.
+
+    The words that led a line to its leaf below the first level do not count as constant.
+    """
+    support = places.groupBy("word").agg(F.count("*").alias("rows")).where(F.col("rows") * 2 >= min_documents)
+    words = (_looked_up(places, support, "word", "rows", total).where(F.col("rows").isNotNull())
+             .groupBy("doc", "line", "leaf", "size").agg(F.collect_list(F.struct("rows", "at")).alias("words")))
+    # Every line of a leaf has the leaf's own entry, so the largest count is the number of its lines.
+    words = words.withColumn("lines", F.array_max("words")["rows"]).where(F.col("lines") >= min_documents)
+    words = words.withColumn("fields", F.filter("words", lambda w: w["rows"] * 2 < F.col("lines")))
+    known, needed = F.size("words") - 1 - level, F.col("size") * constant
+    fits, branch = known - F.size("fields") >= needed, F.array_max("fields")
+    return words.select(
+        "doc", "line", "leaf",
+        F.when(fits, F.col("leaf")).otherwise(F.xxhash64("doc", "line")).alias("template"),
+        F.when((known - 1 >= needed) & (branch["rows"] >= min_documents), branch["at"]).alias("branch"))
 
 
 def _general_templates(documents: DataFrame, rest: DataFrame, total: int, min_documents: int,
                        constant: float) -> DataFrame:
-    """Generalise the lines ``rest`` (doc, line, leaf) word by word; their template if it recurs."""
+    """The lines among ``rest`` (doc, line, leaf) whose template recurs, with its ``first`` document."""
     wanted = rest.groupBy("doc").agg(F.collect_list(F.struct("line", "leaf")).alias("lines"))
     held = (documents.join(wanted, "doc").select("doc", _masked_lines(F.col("text")).alias("text"), "lines")
             .select("doc", "text", F.explode("lines").alias("at"))
             .select("doc", "at.line", "at.leaf", _words(F.element_at("text", F.col("at.line") + 1)).alias("words")))
-    places = held.select("doc", "line", "leaf", F.size("words").alias("size"),
-                         F.posexplode("words").alias("place", "word"))
-    places = places.select("doc", "line", "leaf", "size", "place", (F.col("word") == VARIABLE).alias("field"),
-                           F.xxhash64("leaf", "place", "word").alias("word"))
-    places = stored(places, "line-words")
-    support = (places.where(~F.col("field")).groupBy("word").agg(F.count("*").alias("rows"), F.min("doc").alias("first"))
-               .where(F.col("rows") >= min_documents))
-    constants = _with_first(places, support, "word", places.count()).where(F.col("first").isNotNull())
-    template = F.xxhash64("leaf", F.array_sort(F.collect_list("word"))).alias("template")
-    general = (constants.groupBy("doc", "line", "leaf", "size")
-               .agg(template, F.count("*").alias("kept")).where(F.col("kept") >= constant * F.col("size")))
-    general = stored(general.select("doc", "line", "template"), "general-templates")
-    found = _with_first(general, _repeated(general, "template", min_documents), "template", total)
-    return found.where(F.col("first").isNotNull()).select("doc", "line", "first")
+    # Place 0 is the leaf's own entry.
+    places = (held.select("doc", "line", "leaf", F.size("words").alias("size"),
+                          F.posexplode(F.concat(F.array(F.lit("")), "words")).alias("place", "text"))
+              .where(F.col("text") != VARIABLE)
+              .select("doc", "line", "leaf", "size", F.xxhash64("place", "text").alias("at")))
+    places = stored(places.withColumn("word", F.xxhash64("leaf", "at")), "line-words")
+    found, level, entries = None, 0, places.count()
+    while True:
+        lines = stored(_judged(places, entries, level, min_documents, constant), "judged-lines")
+        lines = stored(_looked_up(lines, _repeated(lines, "template", min_documents), "template", "first", total),
+                       "general-templates")
+        alike = lines.where(F.col("first").isNotNull()).select("doc", "line", "first")
+        found = alike if found is None else found.unionByName(alike)
+        # A branch has less than half of its leaf's lines, so the levels end soon.
+        deeper = lines.where(F.col("first").isNull() & F.col("branch").isNotNull()).select("doc", "line", "branch")
+        if deeper.isEmpty():
+            return found
+        places = (places.join(deeper, ["doc", "line"])
+                  .select("doc", "line", F.xxhash64("leaf", "branch").alias("leaf"), "size", "at"))
+        places = stored(places.withColumn("word", F.xxhash64("leaf", "at")), "line-words")
+        level += 1
 
 
 def recurring_lines(documents: DataFrame, min_documents: int, min_words: int, depth: int, constant: float) -> DataFrame:
@@ -82,11 +110,12 @@ def recurring_lines(documents: DataFrame, min_documents: int, min_words: int, de
                      F.xxhash64(F.size(words), F.slice(words, 1, depth)).alias("leaf")))
     lines = stored(lines, "line-keys")
     total = lines.count()
-    marked = stored(_with_first(lines, _repeated(lines, "whole", min_documents), "whole", total).drop("whole"),
+    marked = stored(_looked_up(lines, _repeated(lines, "whole", min_documents), "whole", "first", total).drop("whole"),
                     "marked-lines")
     same = marked.where(F.col("first").isNotNull()).select("doc", "line", "first")
-    rest = marked.where(F.col("first").isNull()).select("doc", "line", "leaf")
-    rest = (_with_first(rest, _repeated(rest, "leaf", min_documents), "leaf", total)
+    # Lines that recur as they are may follow a wider template; their first document stands for them.
+    rest = marked.where(F.col("first").isNull() | (F.col("first") == F.col("doc"))).select("doc", "line", "leaf")
+    rest = (_looked_up(rest, _repeated(rest, "leaf", min_documents), "leaf", "first", total)
             .where(F.col("first").isNotNull()).drop("first"))
     alike = _general_templates(documents, rest, total, min_documents, constant)
     return same.unionByName(alike).where(F.col("doc") != F.col("first")).select("doc", "line")
