@@ -6,7 +6,8 @@ leaf's lines have it there, however many lines that is, and variable otherwise.
 constant words are instances of the leaf's template. The others may follow rarer templates, so they
 go one level deeper, by the most common of their variable words, and are judged again among fewer
 lines. A template that recurs in enough documents is boilerplate: the first document keeps its
-lines, all others lose them.
+lines, all others lose them. Lines of mostly variable fields, such as rows of numbers, recur only if
+their text does.
 """
 
 from __future__ import annotations
@@ -104,17 +105,23 @@ def _general_templates(documents: DataFrame, rest: DataFrame, total: int, min_do
 def recurring_lines(documents: DataFrame, min_documents: int, min_words: int, depth: int, constant: float) -> DataFrame:
     """The lines (``doc``, ``line``) of recurring templates, without those of each template's first document."""
     words = F.col("words")
-    lines = (documents.select("doc", F.posexplode(_masked_lines(F.col("text"))).alias("line", "masked"))
-             .select("doc", "line", _words(F.col("masked")).alias("words")).where(F.size(words) >= min_words)
-             .select("doc", "line", F.xxhash64(words).alias("whole"),
-                     F.xxhash64(F.size(words), F.slice(words, 1, depth)).alias("leaf")))
+    both = F.arrays_zip(F.split("text", "\n", -1).alias("own"), _masked_lines(F.col("text")).alias("masked"))
+    own = F.xxhash64(F.btrim("own"))
+    constants = (~F.array_contains(words, VARIABLE)
+                 | (F.size(F.array_remove(words, VARIABLE)) >= constant * F.size(words)))
+    lines = (documents.select("doc", F.posexplode(both).alias("line", "both"))
+             .select("doc", "line", "both.own", _words(F.col("both.masked")).alias("words"))
+             .where(F.size(words) >= min_words).withColumn("constants", constants)
+             .select("doc", "line", F.when(F.col("constants"), F.xxhash64(words)).otherwise(own).alias("whole"),
+                     F.when(F.col("constants"), F.xxhash64(F.size(words), F.slice(words, 1, depth))).alias("leaf")))
     lines = stored(lines, "line-keys")
     total = lines.count()
     marked = stored(_looked_up(lines, _repeated(lines, "whole", min_documents), "whole", "first", total).drop("whole"),
                     "marked-lines")
     same = marked.where(F.col("first").isNotNull()).select("doc", "line", "first")
     # Lines that recur as they are may follow a wider template; their first document stands for them.
-    rest = marked.where(F.col("first").isNull() | (F.col("first") == F.col("doc"))).select("doc", "line", "leaf")
+    rest = (marked.where(F.col("leaf").isNotNull() & (F.col("first").isNull() | (F.col("first") == F.col("doc"))))
+            .select("doc", "line", "leaf"))
     rest = (_looked_up(rest, _repeated(rest, "leaf", min_documents), "leaf", "first", total)
             .where(F.col("first").isNotNull()).drop("first"))
     alike = _general_templates(documents, rest, total, min_documents, constant)
