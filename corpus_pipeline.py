@@ -26,7 +26,9 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without recurring lines; those of nothing else go."""
-    cleaned = line_dedup.drop_recurring_lines(docs)
+    # A near copy that lost the passages it shares with one other document would no longer resemble it,
+    # and its rest would stay; the next stage drops it whole.
+    cleaned = line_dedup.drop_recurring_lines(docs, long_words=None)
     left = (F.col("lines_dropped") == 0) | (F.btrim("text") != "")
     return cleaned.where(left).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 

@@ -102,7 +102,8 @@ def _general_templates(documents: DataFrame, rest: DataFrame, total: int, min_do
         level += 1
 
 
-def recurring_lines(documents: DataFrame, min_documents: int, min_words: int, depth: int, constant: float) -> DataFrame:
+def recurring_lines(documents: DataFrame, min_documents: int, min_words: int, depth: int, constant: float,
+                    long_words: int | None) -> DataFrame:
     """The lines (``doc``, ``line``) of recurring templates, without those of each template's first document."""
     words = F.col("words")
     both = F.arrays_zip(F.split("text", "\n", -1).alias("own"), _masked_lines(F.col("text")).alias("masked"))
@@ -112,10 +113,15 @@ def recurring_lines(documents: DataFrame, min_documents: int, min_words: int, de
     lines = (documents.select("doc", F.posexplode(both).alias("line", "both"))
              .select("doc", "line", "both.own", _words(F.col("both.masked")).alias("words"))
              .where(F.size(words) >= min_words).withColumn("constants", constants)
-             .select("doc", "line", F.when(F.col("constants"), F.xxhash64(words)).otherwise(own).alias("whole"),
+             .select("doc", "line", F.when(F.size(words) > F.lit(long_words).cast("int"), own).alias("passage"),
+                     F.when(F.col("constants"), F.xxhash64(words)).otherwise(own).alias("whole"),
                      F.when(F.col("constants"), F.xxhash64(F.size(words), F.slice(words, 1, depth))).alias("leaf")))
     lines = stored(lines, "line-keys")
     total = lines.count()
+    passages = lines.where(F.col("passage").isNotNull()).select("doc", "line", "passage")
+    copied = (_looked_up(passages, _repeated(passages, "passage", 2), "passage", "first", total)
+              .where(F.col("first").isNotNull()).select("doc", "line", "first"))
+    lines = lines.drop("passage")
     marked = stored(_looked_up(lines, _repeated(lines, "whole", min_documents), "whole", "first", total).drop("whole"),
                     "marked-lines")
     same = marked.where(F.col("first").isNotNull()).select("doc", "line", "first")
@@ -125,21 +131,23 @@ def recurring_lines(documents: DataFrame, min_documents: int, min_words: int, de
     rest = (_looked_up(rest, _repeated(rest, "leaf", min_documents), "leaf", "first", total)
             .where(F.col("first").isNotNull()).drop("first"))
     alike = _general_templates(documents, rest, total, min_documents, constant)
-    return same.unionByName(alike).where(F.col("doc") != F.col("first")).select("doc", "line")
+    return same.unionByName(alike).unionByName(copied).where(F.col("doc") != F.col("first")).select("doc", "line")
 
 
 def drop_recurring_lines(documents: DataFrame, min_documents: int = 3, min_words: int = 3, depth: int = 3,
-                         constant: float = 0.6, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+                         constant: float = 0.6, long_words: int | None = 50, id_column: str = "doc_id",
+                         text_column: str = "text") -> DataFrame:
     """``documents`` with ``text`` freed of recurring lines, and ``lines_dropped``.
 
     A template recurs if at least ``min_documents`` documents have it; lines of fewer than
-    ``min_words`` words are never dropped. Documents are told apart by their id: rows that share one
-    count as one document, and rows without an id are kept as they are. Null texts stay null. A text
-    that loses no line stays the same to the last character.
+    ``min_words`` words are never dropped. An equal line of more than ``long_words`` words is no chance
+    and recurs from two documents on (``None``: it needs ``min_documents`` too). Documents are told
+    apart by their id: rows that share one count as one document, and rows without an id are kept as
+    they are. Null texts stay null. A text that loses no line stays the same to the last character.
     """
     text = F.col(text_column).cast("string")
     named = documents.where(F.col(id_column).isNotNull()).select(F.col(id_column).alias("doc"), text.alias("text"))
-    dropped = (recurring_lines(named, min_documents, min_words, depth, constant).groupBy("doc")
+    dropped = (recurring_lines(named, min_documents, min_words, depth, constant, long_words).groupBy("doc")
                .agg(F.collect_set("line").alias("_dropped")).withColumnRenamed("doc", "_doc"))
     found = documents.join(dropped, F.col(id_column) == F.col("_doc"), "left").drop("_doc")
     kept = F.filter(F.split(text, "\n", -1), lambda line, i: ~F.array_contains("_dropped", i))
