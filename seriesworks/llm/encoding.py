@@ -4,7 +4,8 @@ A tokenizer whose pieces never cross a space gives a text the ids of its space-s
 turn, and a word the ids of its leading letters and of the rest. Corpora repeat words, so a worker
 keeps what it has encoded (up to a fixed number of entries) and calls the tokenizer for new
 fragments only. Whether a tokenizer works that way is tried on a probe text when it is loaded;
-texts with white space next to a space, and tokenizers that fail the probe, are encoded whole.
+texts with white space next to a space or with one of the tokenizer's added tokens (such as an end
+mark), and all texts of tokenizers that fail the probe, are encoded whole.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.kept = kept
         self.words: dict[str, bytes | None] = {}
         self.fragments: dict[str, bytes] = {"": b""}
@@ -70,7 +71,8 @@ class Encoder:
         """Ids of each text; null texts have none."""
         if not self.by_word:
             return [self._whole(text) if text else b"" for text in texts]
-        split = [text.split(" ") if text else [""] for text in texts]
+        whole = {i: self._whole(text) for i, text in enumerate(texts) if text and any(a in text for a in self.added)}
+        split = [text.split(" ") if text and i not in whole else [""] for i, text in enumerate(texts)]
         wanted = set()
         for words in split:
             wanted.update(words[1:])
@@ -80,7 +82,10 @@ class Encoder:
         self._encode_words(new)
         self._encode_fragments({words[0] for words in split})
         out, find = [], self.words.__getitem__
-        for text, words in zip(texts, split):
+        for i, (text, words) in enumerate(zip(texts, split)):
+            if i in whole:
+                out.append(whole[i])
+                continue
             try:
                 out.append(self.fragments[words[0]] + b"".join(map(find, words[1:])))
             except TypeError:

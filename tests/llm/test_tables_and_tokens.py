@@ -17,7 +17,6 @@ TEXTS = ["Hello world, hello  WORLD\n\n again", None, "", " lead", "trail ", "ta
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoding_by_words_equals_the_tokenizer(name):
     plain = Tokenizer.from_file(tokenizer_file(name))
-    plain.encode_special_tokens = True
     for kept in (3, 400_000):
         own = Encoder(tokenizer_file(name), kept)
         assert own.by_word
