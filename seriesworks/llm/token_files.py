@@ -14,27 +14,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seriesworks.config import fresh_dir
 from seriesworks.llm.encoding import encoder, tokenizer_file
+from seriesworks.llm.storage import file_store, mapped
 from seriesworks.llm.words import slices
 
 #: Stands for a missing document id in the ``docs`` files.
 NO_ID = -1 << 63
 
 
-def _store(folder: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(folder) if "://" in folder or folder.startswith("file:") \
-        else (fs.LocalFileSystem(), folder)
-
-
 def _part_writer(folder: str, tokenizer: str, end_id: int | None):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = _store(folder)
+        store, root = file_store(folder)
         store.create_dir(root, recursive=True)
         part, names = TaskContext.get().partitionId(), ("ids", "ends", "docs")
         encode = encoder(tokenizer)
@@ -77,24 +72,14 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id:
     parts.write.parquet(f"{folder}/parts")
 
 
-def _mapped(store: fs.FileSystem, path: str, kind: str) -> np.ndarray:
-    """A file as an array: memory-mapped on a mounted file system, read whole from another store."""
-    if store.get_file_info(path).size == 0:
-        return np.zeros(0, kind)
-    if isinstance(store, fs.LocalFileSystem):
-        return np.memmap(path, dtype=kind, mode="r")
-    with store.open_input_file(path) as source:
-        return np.frombuffer(source.read_buffer(), kind)
-
-
 def _part_reader(folder: str, rows_at_once: int = 4096):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = _store(folder)
+        store, root = file_store(folder)
         for batch in batches:
             for part in batch.to_pylist():
-                ids = _mapped(store, f"{root}/ids-{part['part']}", f"<u{part['id_bytes']}")
-                ends = _mapped(store, f"{root}/ends-{part['part']}", "<i8")
-                names = _mapped(store, f"{root}/docs-{part['part']}", "<i8")
+                ids = mapped(store, f"{root}/ids-{part['part']}", f"<u{part['id_bytes']}")
+                ends = mapped(store, f"{root}/ends-{part['part']}", "<i8")
+                names = mapped(store, f"{root}/docs-{part['part']}", "<i8")
                 for at in range(0, len(ends), rows_at_once):
                     stop = np.asarray(ends[at:at + rows_at_once])
                     start = np.append(ends[at - 1] if at else 0, stop[:-1])

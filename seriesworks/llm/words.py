@@ -53,9 +53,10 @@ def _tables(length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 @dataclass
 class Words:
-    """Words of several texts in order: hash and text number of each, and the words before each text."""
+    """Words of several texts in order: hash and first byte of each, and the words before each text."""
     hashes: np.ndarray
     first: np.ndarray
+    starts: np.ndarray
 
     def counts(self) -> np.ndarray:
         return np.diff(self.first)
@@ -85,7 +86,7 @@ def word_hashes(column: pa.Array, delimiters: np.ndarray) -> Words:
         at = end
     all_starts = np.concatenate(starts) if starts else np.zeros(0, np.int64)
     all_hashes = np.concatenate(hashes) if hashes else np.zeros(0, np.uint64)
-    return Words(all_hashes, np.searchsorted(all_starts, bounds))
+    return Words(all_hashes, np.searchsorted(all_starts, bounds), all_starts)
 
 
 def _block_end(data: np.ndarray, bounds: np.ndarray, at: int, delimiters: np.ndarray) -> int:
