@@ -13,6 +13,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +33,29 @@ def shard_of(keys: np.ndarray, bits: int) -> np.ndarray:
     return (keys >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(keys), np.int64)
 
 
+def count_pairs(first: np.ndarray, second: np.ndarray,
+                n: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct pairs of numbers in order, with how often they occur or the sums of their counts ``n``."""
+    if not len(first):
+        return first, second, np.zeros(0, np.int64)
+    if max(first.max(), second.max()) < 1 << 32:
+        # Both fit one key, which sorts much faster than two columns.
+        codes = first.astype(np.uint64) << np.uint64(32) | second.astype(np.uint64)
+        if n is None:
+            codes, n = np.unique(codes, return_counts=True)
+        else:
+            order = np.argsort(codes)
+            codes = codes[order]
+            new = np.flatnonzero(np.append(True, codes[1:] != codes[:-1]))
+            codes, n = codes[new], np.add.reduceat(n[order], new)
+        return (codes >> np.uint64(32)).astype(np.int64), (codes & np.uint64(0xFFFFFFFF)).astype(np.int64), n
+    order = np.lexsort((second, first))
+    first, second = first[order], second[order]
+    new = np.flatnonzero(np.append(True, (first[1:] != first[:-1]) | (second[1:] != second[:-1])))
+    n = np.diff(new, append=len(first)) if n is None else np.add.reduceat(n[order], new)
+    return first[new], second[new], n
+
+
 def write_shard(folder: str, shard: int, columns: dict[str, np.ndarray]) -> None:
     """Write one shard; a repeated attempt puts equal files in place of the first."""
     store, root = file_store(folder)
@@ -53,7 +77,9 @@ class HashArrays:
 
     def find(self, keys: np.ndarray, *names: str) -> list[np.ndarray]:
         """The place of each key in the table (-1 if absent) and its values (0 if absent)."""
-        wanted, back = np.unique(keys, return_inverse=True)
+        back, wanted = pd.factorize(keys)
+        order = np.argsort(wanted)
+        wanted = wanted[order]
         places = np.full(len(wanted), -1)
         values = [np.zeros(len(wanted), self.kinds[name]) for name in names]
         shards = shard_of(wanted, self.bits)
@@ -69,6 +95,9 @@ class HashArrays:
             places[start:end][hit] = at[hit] + self.before[shard]
             for name, out in zip(names, values):
                 out[start:end][hit] = mapped(store, f"{root}/{name}-{shard}", self.kinds[name])[at[hit]]
+        sorted_place = np.empty(len(order), np.int64)
+        sorted_place[order] = np.arange(len(order))
+        back = sorted_place[back]
         return [places[back], *[v[back] for v in values]]
 
 

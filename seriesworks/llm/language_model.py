@@ -18,13 +18,15 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesworks.config import fresh_dir
-from seriesworks.llm.hash_arrays import HashArrays, arrays_of, shard_bits, shard_of, write_arrays, write_shard
+from seriesworks.llm.hash_arrays import (HashArrays, arrays_of, count_pairs, shard_bits, shard_of, write_arrays,
+                                         write_shard)
 from seriesworks.llm.storage import stored
 from seriesworks.llm.words import WHITE_SPACE, mix, slices, word_hashes
 
@@ -66,14 +68,6 @@ def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return mix(mix(first.astype(np.uint64) + np.uint64(1)) + second.astype(np.uint64))
 
 
-def _tally(first: np.ndarray, second: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct pairs in order, with their counts added up."""
-    order = np.lexsort((second, first))
-    first, second = first[order], second[order]
-    new = np.flatnonzero(np.append(True, (first[1:] != first[:-1]) | (second[1:] != second[:-1]))[:len(first)])
-    return first[new], second[new], np.add.reduceat(n[order], new) if len(new) else n
-
-
 def _pack(first: np.ndarray, second: np.ndarray, n: np.ndarray) -> bytes:
     """Sorted pairs as steps from one first word to the next, second words and counts."""
     small = np.uint32 if max(first.max(), second.max(), n.max()) < 1 << 32 else np.uint64
@@ -95,7 +89,7 @@ def _pair_counter(words: HashArrays, begin: int, bits: int):
         held, size = [], 0
 
         def rows() -> pa.RecordBatch:
-            pairs = np.stack(_tally(*np.concatenate(held, axis=1)))
+            pairs = np.stack(count_pairs(*np.concatenate(held, axis=1)))
             shards = shard_of(pair_keys(pairs[0], pairs[1]), bits)
             order = np.argsort(shards, kind="stable")
             cuts = np.append(np.flatnonzero(np.diff(shards[order], prepend=-1)), len(order))
@@ -109,7 +103,7 @@ def _pair_counter(words: HashArrays, begin: int, bits: int):
                 second = words.find(tokens)[0]
                 first = np.append(begin, second[:-1])
                 first[starts[:-1]] = begin
-                held.append(np.stack(_tally(first, second, np.ones(len(first), np.int64))))
+                held.append(np.stack(count_pairs(first, second)))
                 size += held[-1].shape[1]
                 if size > KEPT:
                     yield rows()
@@ -130,7 +124,7 @@ def _pair_writer(folder: str, kind: str):
         def close() -> Iterator[pa.RecordBatch]:
             if not held:
                 return
-            first, second, n = _tally(*np.concatenate(held, axis=1))
+            first, second, n = count_pairs(*np.concatenate(held, axis=1))
             keys = pair_keys(first, second)
             order = np.argsort(keys)
             write_shard(folder, current, {"key": keys[order], "n": n[order].astype(kind)})
@@ -176,7 +170,7 @@ class LanguageModel:
     def scores(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Per text: tokens, those known, and the log10 probability from word counts alone and from the model."""
         tokens, starts = _tokens(texts)
-        keys, word = np.unique(tokens, return_inverse=True)
+        word, keys = pd.factorize(tokens)
         ids, n = self.words.find(keys, "n")
         alone = np.log10((n + 1) / (self.tokens + self.known + 1))
         # The mark at the beginning of texts comes last; its number follows those of words.

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from seriesworks.llm.hash_arrays import HashArrays, write_arrays
+from seriesworks.llm.hash_arrays import HashArrays, count_pairs, write_arrays
 from seriesworks.llm.storage import stored
 from seriesworks.llm.words import delimiter_table, mix, slices, text_buffers, word_hashes
 from seriesworks.operators.merge import dense_ids
@@ -126,11 +126,7 @@ def _pair_counter(shorter: list[Pairs], kind: str):
         sparse, held = [], 0
 
         def coordinates() -> pa.RecordBatch:
-            left, right = np.concatenate([np.zeros((2, 0), np.int64), *sparse], axis=1)
-            order = np.lexsort((right, left))
-            left, right = left[order], right[order]
-            new = np.flatnonzero(np.append(True, (left[1:] != left[:-1]) | (right[1:] != right[:-1]))[:len(left)])
-            return _pair_rows(left[new], right[new], np.diff(new, append=len(left)))
+            return _pair_rows(*count_pairs(*np.concatenate([np.zeros((2, 0), np.int64), *sparse], axis=1)))
         for batch in batches:
             for ranks in batch.column("ranks"):
                 row = np.frombuffer(ranks.as_buffer(), kind).astype(np.int64)
