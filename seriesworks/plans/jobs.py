@@ -24,6 +24,7 @@ from seriesworks.operators.latest import at_latest_date_of, latest_per_series, m
 from seriesworks.operators.metrics import METRICS_SQL_TEMPLATE
 from seriesworks.operators.panel import pivot_series, since
 from seriesworks.plans import comparisons, dashboard, pipeline, recession, reports, snapshot
+from seriesworks.plans.recession_backtest import recession_backtest
 from seriesworks.sources.store import VersionedStore
 from seriesworks.sources.tables import load
 
@@ -308,6 +309,11 @@ def recession_probability(spark: SparkSession, root: str) -> DataFrame:
     return recession.recession_probability(_metrics(spark, root))
 
 
+def recession_probability_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Recession probabilities of every dated area, each from a model of earlier years only."""
+    return recession_backtest(_metrics(spark, root), load(spark, root, "recessions"))
+
+
 def sahm_rule_signal(spark: SparkSession, root: str) -> DataFrame:
     return recession.sahm_rule_signal(_metrics(spark, root))
 

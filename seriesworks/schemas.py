@@ -58,7 +58,12 @@ CALCULATED_METRICS_WIDE = struct_of(
     ("rolling_avg_3m", VALUE), ("rolling_avg_12m", VALUE), ("z_score", ZSCORE),
     ("percentile_rank", PERCENTILE), ("created_at", TimestampNTZType()))
 
+# Dated recessions of an area, named by its jobless-rate series; an open one has no last month yet.
+RECESSIONS = struct_of(("recession_id", LongType()), ("series_id", StringType()), ("peak_month", DateType()),
+                       ("trough_month", DateType()))
+
 TABLES = {
+    "recessions": RECESSIONS,
     "indicator_catalog": INDICATOR_CATALOG,
     "series_info": SERIES_INFO,
     "raw_observations": RAW_OBSERVATIONS,

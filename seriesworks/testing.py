@@ -7,7 +7,7 @@ import decimal
 import math
 
 TABLE_NAMES = ("indicator_catalog", "series_info", "raw_observations", "series_metadata", "observations",
-               "calculated_metrics")
+               "calculated_metrics", "recessions")
 
 
 def duckdb_connection(root: str):
