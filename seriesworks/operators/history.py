@@ -175,6 +175,43 @@ def missing_periods(obs: DataFrame, frequency: DataFrame) -> DataFrame:
     return expected.select("series_id", "missing_date").join(loaded, ["series_id", "missing_date"], "left_anti")
 
 
+def known_values_by_day(usable: DataFrame, landed: DataFrame) -> DataFrame:
+    """Per day of the fetch history, the newest value of every series as known at the end of that day.
+
+    A series appears from the day of its first usable row on. Its newest date, and among landings of that
+    date the highest sequence, only change on days that fetched it, so these few states are found first
+    and then repeated up to the day before the next one.
+    """
+    day = F.to_date("fetched_at")
+    span = landed.agg(F.max(day).alias("_last_day"))
+    newest = F.max(F.struct("observation_date", "seq", "value"))
+    by_day = Window.partitionBy("series_id").orderBy("day")
+    states = (usable.groupBy("series_id", day.alias("day")).agg(newest.alias("_fetched"))
+              .select("series_id", "day", F.max("_fetched").over(by_day).alias("_known"),
+                      F.date_sub(F.lead("day").over(by_day), 1).alias("_until"))
+              .select("series_id", "day", "_until", "_known.observation_date", "_known.value"))
+    # One row.
+    days = F.sequence("day", F.coalesce("_until", "_last_day"))
+    return (states.join(F.broadcast(span)).select(F.explode(days).alias("day"), "series_id", "observation_date", "value"))
+
+
+def values_dropped_by_source(landed: DataFrame) -> DataFrame:
+    """Values that a load keeps although the source marks them as missing by now.
+
+    ``landed`` are rows of tracked series as :func:`~seriesworks.operators.ingest.parse_landed` gives
+    them. Per series and date the usable row with the highest sequence counts as the last good one. It
+    is dropped if a later fetch delivered an empty value or ``.``; unreadable values drop nothing.
+    """
+    key = ["series_id", F.col("obs_date").alias("observation_date")]
+    dated = landed.where(F.col("obs_date").isNotNull())
+    good = (dated.where(F.col("num_value").isNotNull()).groupBy(*key)
+            .agg(F.max_by("num_value", "seq").alias("kept_value"), F.max_by("fetched_at", "seq").alias("last_seen_at")))
+    # Fetches that repeat a gap count once.
+    gaps = dated.where("missing_value").select(*key, "fetched_at").distinct()
+    return (good.join(gaps, ["series_id", "observation_date"]).where(F.col("fetched_at") > F.col("last_seen_at"))
+            .groupBy("series_id", "observation_date", "kept_value", "last_seen_at").agg(F.min("fetched_at").alias("dropped_at")))
+
+
 # Expected-result SQL (DuckDB).
 
 FETCH_SUMMARY_SQL = "WITH " + usable_sql("2000-01-01") + """,
@@ -273,3 +310,20 @@ WHERE d > f AND d < l
   AND CASE frequency WHEN 'D' THEN isodow(d) BETWEEN 1 AND 5 WHEN 'W' THEN isodow(d) = 6
                      WHEN 'M' THEN day(d) = 1 ELSE day(d) = 1 AND month(d) IN (1, 4, 7, 10) END
   AND NOT EXISTS (SELECT 1 FROM clean c WHERE c.series_id = cand.series_id AND c.observation_date = cand.d)"""
+
+
+KNOWN_VALUES_BY_DAY_SQL = "WITH " + usable_sql(None) + """,
+days AS (
+  SELECT CAST(unnest(generate_series(CAST(min(fetched_at) AS DATE), CAST(max(fetched_at) AS DATE), INTERVAL 1 DAY)) AS DATE) AS day
+  FROM raw_observations)
+SELECT day, series_id, max(observation_date) AS observation_date, arg_max(value, (observation_date, seq)) AS value
+FROM days JOIN usable ON CAST(fetched_at AS DATE) <= day GROUP BY day, series_id"""
+
+VALUES_DROPPED_BY_SOURCE_SQL = "WITH " + usable_sql("2000-01-01") + """,
+good AS (
+  SELECT series_id, observation_date, arg_max(value, seq) AS kept_value, arg_max(fetched_at, seq) AS last_seen_at
+  FROM usable GROUP BY series_id, observation_date)
+SELECT g.series_id, g.observation_date, kept_value, last_seen_at, min(p.fetched_at) AS dropped_at
+FROM good g JOIN parsed p ON p.series_id = g.series_id AND p.obs_date = g.observation_date AND p.fetched_at > last_seen_at
+WHERE value_text IS NULL OR trim(value_text, chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) IN ('', '.')
+GROUP BY ALL"""

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from seriesworks import presets, schemas
 from seriesworks.config import fresh_dir
 from seriesworks.functions import labels
-from seriesworks.operators import audit, history, ingest, merge, metadata, metrics, quantiles, seasonal
+from seriesworks.operators import audit, history, ingest, merge, metadata, metrics, quantiles, seasonal, segments
 from seriesworks.operators.correlation import all_pair_correlations
 from seriesworks.operators.ingest import clean_sql
 from seriesworks.operators.latest import at_latest_date_of, latest_per_series, most_recent
@@ -314,6 +314,28 @@ def recession_probability_backtest(spark: SparkSession, root: str) -> DataFrame:
     return recession_backtest(_metrics(spark, root), load(spark, root, "recessions"))
 
 
+def known_values_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """What the dashboard could show of each series on every day of the fetch history."""
+    return history.known_values_by_day(_usable(spark, root, None), load(spark, root, "raw_observations"))
+
+
+def values_dropped_by_source(spark: SparkSession, root: str) -> DataFrame:
+    """Loaded values that the source has since marked as missing."""
+    raw, catalog = _landing(spark, root)
+    landed = ingest.parse_landed(raw.join(ingest.tracked_ids(catalog), "series_id", "left_semi"))
+    return history.values_dropped_by_source(landed.where(F.col("obs_date") >= F.lit(START).cast("date")))
+
+
+def turning_points(spark: SparkSession, root: str) -> DataFrame:
+    """Peaks and troughs of every stored series."""
+    return segments.turning_points(load(spark, root, "observations"))
+
+
+def structural_breaks(spark: SparkSession, root: str) -> DataFrame:
+    """Stretches of every stored series around a level of their own."""
+    return segments.structural_breaks(load(spark, root, "observations"))
+
+
 def sahm_rule_signal(spark: SparkSession, root: str) -> DataFrame:
     return recession.sahm_rule_signal(_metrics(spark, root))
 

@@ -32,6 +32,12 @@ def is_written(spark: SparkSession, path: str) -> bool:
     return _exists(spark, f"{path}/{MARKER}")
 
 
+def folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in a folder; none if it does not exist."""
+    fs, hpath, _ = _fs(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()] if fs.exists(hpath) else []
+
+
 def batch_tag(batch_id: int) -> str:
     """Tag of a streaming micro-batch; zero-padded so tags sort as numbers."""
     return f"b{batch_id:015d}"
