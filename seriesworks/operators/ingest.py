@@ -88,6 +88,31 @@ def ingest_observations(raw: DataFrame, catalog: DataFrame, start_date: str | No
     return latest_landing(usable_rows(raw, catalog, start_date), ["series_id", "observation_date"])
 
 
+def landed_outcomes(raw: DataFrame, catalog: DataFrame, start_date: str | None = "2000-01-01") -> DataFrame:
+    """Both results of a landing from one pass over it: clean values and rejected rows.
+
+    Usable rows collapse to one per series and date as in :func:`ingest_observations`. A rejected row keeps
+    its texts, sequence and reason; copies of it are counted. :func:`clean_part` and
+    :func:`rejected_part` take the two apart again.
+    """
+    bad = F.col("reason").isNotNull()
+    rows = classify_landed(raw, catalog, start_date)
+    keys = ["series_id", F.when(~bad, F.col("obs_date")).alias("observation_date"), "reason",
+            *[F.when(bad, F.col(c)).alias(f"landed_{c}") for c in ("observation_date", "value", "seq")]]
+    return rows.groupBy(*keys).agg(F.max_by("num_value", "seq").alias("value"), F.count(F.lit(1)).alias("n_rows"))
+
+
+def clean_part(outcomes: DataFrame) -> DataFrame:
+    return outcomes.where(F.col("reason").isNull()).select("series_id", "observation_date", "value")
+
+
+def rejected_part(outcomes: DataFrame) -> DataFrame:
+    """The rejected rows as they landed, every copy of them."""
+    copies = F.explode(F.array_repeat(F.lit(True), F.col("n_rows").cast("int"))).alias("_copy")
+    return (outcomes.where(F.col("reason").isNotNull())
+            .select("series_id", *[F.col(f"landed_{c}").alias(c) for c in ("observation_date", "value", "seq")], "reason", copies)
+            .drop("_copy"))
+
 
 # Expected-result SQL (DuckDB) over tables registered under their own names.
 

@@ -71,8 +71,9 @@ def _written(df: DataFrame, table: str) -> DataFrame:
 
 def ingest_landed_observations(spark: SparkSession, root: str) -> DataFrame:
     """The clean observations; the rows that cannot be loaded go to the quarantine table."""
-    quarantine_bad_observations(spark, root)
-    return _ingested(spark, root)
+    outcomes = _written(ingest.landed_outcomes(*_landing(spark, root), START), "landed-outcomes")
+    _written(ingest.rejected_part(outcomes), "quarantine")
+    return ingest.clean_part(outcomes)
 
 
 def quarantine_bad_observations(spark: SparkSession, root: str) -> DataFrame:

@@ -28,7 +28,7 @@ from seriesworks.operators.metrics import METRICS_SQL_TEMPLATE
 from seriesworks.plans import dashboard, snapshot
 from seriesworks.sources.store import VersionedStore
 
-STEPS = ("quarantine", "clean_observations", "series_metadata", "observations", "calculated_metrics",
+STEPS = ("landed_outcomes", "quarantine", "clean_observations", "series_metadata", "observations", "calculated_metrics",
          "dashboard_csv", "snapshot_csv")
 METRIC_COLUMNS = ["value", "mom_change", "yoy_change", "rolling_avg_3m", "rolling_avg_12m", "z_score",
                   "percentile_rank"]
@@ -39,6 +39,11 @@ QUARANTINE_SCHEMA = schemas.struct_of(("series_id", StringType()),
                                     ("value", StringType()), ("seq", LongType()),
                                     ("reason", StringType()))
 
+OUTCOMES_SCHEMA = schemas.struct_of(
+    ("series_id", StringType()), ("observation_date", DateType()), ("reason", StringType()),
+    ("landed_observation_date", StringType()), ("landed_value", StringType()), ("landed_seq", LongType()),
+    ("value", schemas.VALUE), ("n_rows", LongType()))
+
 
 @dataclass
 class Landing:
@@ -147,9 +152,10 @@ def run_pipeline(spark: SparkSession, landing: Landing, initial: StoredTables, o
             store.write(table, tag, build(), sort_by)
 
     key = ["series_id", "observation_date"]
-    stage("quarantine", lambda: ingest.quarantine(landing.raw_observations, landing.catalog, start_date))
-    stage("clean_observations",
-          lambda: ingest.ingest_observations(landing.raw_observations, landing.catalog, start_date), key)
+    stage("landed_outcomes", lambda: ingest.landed_outcomes(landing.raw_observations, landing.catalog, start_date))
+    outcomes = store.read("landed_outcomes", OUTCOMES_SCHEMA, tag=tag)
+    stage("quarantine", lambda: ingest.rejected_part(outcomes))
+    stage("clean_observations", lambda: ingest.clean_part(outcomes), key)
     if "clean_observations" not in steps:
         return run_summary_from_store(store, landing.catalog, tag)
     clean = store.read("clean_observations", CLEAN_SCHEMA, tag=tag)

@@ -3,7 +3,7 @@
 import os
 
 from seriesworks.operators.metrics import calculate_metrics
-from seriesworks.plans import jobs
+from seriesworks.plans import jobs, pipeline
 
 
 def plan(df):
@@ -42,7 +42,7 @@ def test_snapshot_latest_row_is_partial_aggregate(spark, data_dir):
 
 def test_ingest_combines_repeated_landings_before_the_shuffle(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
-    text = plan(jobs.ingest_landed_observations(spark, root))
+    text = plan(jobs._ingested(spark, root))
     assert "SortAggregate" not in text
     partial = text.index("partial_max_by")
     exchange = text.index("Exchange hashpartitioning(series_id")
@@ -54,3 +54,17 @@ def test_sketch_ranks_aggregate_map_side(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     text = plan(jobs.approx_percentile_ranks(spark, root))
     assert "percentile_approx" in text and "partial_percentile_approx" in text
+
+
+def test_a_full_load_reads_the_landing_once(spark, data_dir, scratch):
+    root = os.path.join(data_dir, "sf0.001")
+    landing, stored = jobs._pipeline_inputs(spark, root)
+    n_rows, read = landing.raw_observations.count(), spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+    landing.raw_observations = landing.raw_observations.mapInArrow(count, landing.raw_observations.schema)
+    pipeline.run_pipeline(spark, landing, stored, scratch, "2026-12-31 00:00:00").collect()
+    assert read.value == n_rows
