@@ -86,7 +86,7 @@ def gram_counts(texts: DataFrame, words: int) -> np.ndarray:
     return counts
 
 
-PROFILE = ("row long, doc_id long, size long, set_id binary, group long, prefix array<long>, rare int")
+PROFILE = ("row long, key long, doc_id long, size long, set_id binary, group long, prefix array<long>, rare int")
 
 
 def _profiler(counts: np.ndarray, words: int, percent: int, long_list: int):
@@ -101,7 +101,8 @@ def _profiler(counts: np.ndarray, words: int, percent: int, long_list: int):
             for rows in slices(batch, "text"):
                 out: dict[str, list] = {f.split()[0]: [] for f in PROFILE.split(", ")}
                 base = rows.column("part")[0].as_py() << 40
-                for doc, grams in zip(rows.column("doc_id").to_pylist(), gram_sets(rows.column("text"), words)):
+                for key, doc, grams in zip(rows.column("key").to_pylist(), rows.column("doc_id").to_pylist(),
+                                           gram_sets(rows.column("text"), words)):
                     size = len(grams)
                     place = min(size, size - _needed(size, percent) + SHARED)
                     area = (grams >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)
@@ -111,12 +112,12 @@ def _profiler(counts: np.ndarray, words: int, percent: int, long_list: int):
                     new = size and group not in seen
                     seen.add(group)
                     for column, value in zip(out.values(), (
-                            base + number, doc, size, hashlib.blake2b(grams.tobytes(), digest_size=16).digest(),
+                            base + number, key, doc, size, hashlib.blake2b(grams.tobytes(), digest_size=16).digest(),
                             int.from_bytes(group[:8], "little", signed=True),
                             first.view(np.int64) if new else None, int((~common[area[order]]).sum()))):
                         column.append(value)
                     number += 1
-                kinds = [pa.int64()] * 3 + [pa.binary(), pa.int64(), pa.list_(pa.int64()), pa.int32()]
+                kinds = [pa.int64()] * 4 + [pa.binary(), pa.int64(), pa.list_(pa.int64()), pa.int32()]
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(out.values(), kinds)], names=list(out))
     return profile
 
@@ -145,7 +146,7 @@ def _index(profiles: DataFrame, percent: int) -> DataFrame:
 
 
 def _sets(documents: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """The n-grams of each wanted set (``node``, ``set_id``, ``first_doc``)."""
+    """The n-grams of each wanted set (``node``, ``set_id``, ``key`` of a text that has it)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(batch, "text"):
@@ -153,9 +154,10 @@ def _sets(documents: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
                 names = [hashlib.blake2b(g, digest_size=16).digest() for g in grams]
                 yield pa.RecordBatch.from_arrays([pa.array(names, pa.binary()), pa.array(grams, pa.binary())],
                                                  names=["set_id", "grams"])
-    texts = documents.join(wanted.select(F.col("first_doc").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    texts = documents.join(wanted.select("key"), "key", "left_semi")
     found = texts.select("text").mapInArrow(run, "set_id binary, grams binary")
-    return stored(found.join(wanted.select("set_id", "node"), "set_id").select("node", "grams"), "gram-sets")
+    # Not stored: each comparison moves only the sets that it needs, and these are quickly found again.
+    return found.join(wanted.select("set_id", "node"), "set_id").select("node", "grams")
 
 
 def _verifier(percent: int):
@@ -174,6 +176,9 @@ def _verifier(percent: int):
 
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) that are similar."""
+    # Only sets that a pair names are moved.
+    named = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
+    sets = sets.join(named, "node", "left_semi")
     both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("grams").alias("x")), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("grams").alias("y")), "b"))
     return both.select("a", "b", "x", "y").mapInArrow(_verifier(percent), "a long, b long")
@@ -245,25 +250,25 @@ def _link_all(entries: DataFrame, sets: DataFrame, percent: int, rounds: int = 2
     return labels
 
 
-def similar_documents(documents: DataFrame, words: int = 5, percent: int = 75, id_column: str = "doc_id",
-                      text_column: str = "text", long_list: int = LONG_LIST) -> DataFrame:
-    """Per document: the size of its n-gram set and the component of similar documents it belongs to.
+def _rows(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """Ids and texts with a ``key`` that only repeated rows share."""
+    texts = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
+    return texts.withColumn("key", F.xxhash64("doc_id", "text"))
 
-    Words are runs of anything but ASCII white space after A-Z are lower-cased. Two documents are linked
-    if 100 times the common n-grams are at least ``percent`` times all n-grams of the two.
-    ``component_id`` is the smallest id that links lead to. Documents without words (null, empty or
-    blank texts) are linked with nothing. Rows that share an id are compared like any others; rows
-    without an id lend their links but name no component.
+
+def _components(texts: DataFrame, words: int, percent: int, long_list: int) -> tuple[DataFrame, DataFrame]:
+    """The profile of every row, and ``set_id``, ``component``, ``component_id`` and ``first_key`` of every set.
+
+    ``first_key`` is that of the row with the smallest id in the component, of those without any if
+    no row has one.
     """
-    texts = documents.select(F.col(id_column).cast("long").alias("doc_id"),
-                             F.col(text_column).cast("string").alias("text"))
     counts = gram_counts(texts.select("text"), words)
     profiles = stored(texts.withColumn("part", F.spark_partition_id().cast("long"))
                       .mapInArrow(_profiler(counts, words, percent, long_list), PROFILE), "set-profiles")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key"))
     sets = profiles.where("size > 0").groupBy("set_id").agg(
-        F.min("row").alias("node"), F.min("doc_id").alias("first_doc"), F.first("size").alias("size"),
-        F.min("group").alias("group"))
-    sets = stored(sets, "distinct-sets")
+        F.min("row").alias("node"), first.alias("first"), F.first("size").alias("size"), F.min("group").alias("group"))
+    sets = stored(sets.withColumn("key", F.col("first.key")), "distinct-sets")
 
     index = stored(_index(profiles, percent), "shared-grams")
     sizes = sets.groupBy("group").agg(F.max("size").alias("size"), F.count("*").alias("members"))
@@ -275,25 +280,53 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 75, i
                                                F.lit(SHARED).alias("weight"))
     lists = index.join(sharing.select("group"), "group").withColumn("weight", F.lit(1)).unionByName(within)
     entries = stored(lists.join(sets, "group").select("token", "node", "size", "left", "weight"), "set-lists")
-    wanted = sets.join(entries.select("node").distinct(), "node", "left_semi")
+    # Stored, so that its size is known: while it is small, the texts are not shuffled to find these sets.
+    wanted = stored(sets.join(entries.select("node").distinct(), "node", "left_semi").select("set_id", "node", "key"),
+                    "wanted-sets")
     labels = _link_all(entries, _sets(texts, wanted, words), percent)
 
     if labels is not None:
         sets = sets.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     else:
         sets = sets.withColumn("component", F.col("node"))
-    names = sets.groupBy("component").agg(F.min("first_doc").alias("component_id"))
-    named = sets.join(names, "component").select("set_id", "component_id")
-    return (profiles.select("doc_id", "size", "set_id").join(named, "set_id", "left")
-            .select("doc_id", F.col("size").alias("n_shingles"),
-                    F.coalesce("component_id", "doc_id").alias("component_id")))
-
-
-def keep_one_of_each(documents: DataFrame) -> DataFrame:
-    """``documents`` without those that are similar to one with a smaller id, directly or through others."""
-    copies = (similar_documents(documents).where("doc_id <> component_id").select(F.col("doc_id").alias("_copy"))
-              .distinct())
-    return documents.join(copies, F.col("doc_id") == F.col("_copy"), "left_anti")
+    names = sets.groupBy("component").agg(F.min("first").alias("name"))
+    return profiles, sets.join(names, "component").select(
+        "set_id", "component", F.col("name.doc_id").alias("component_id"), F.col("name.key").alias("first_key"))
+
+
+def similar_documents(documents: DataFrame, words: int = 5, percent: int = 75, id_column: str = "doc_id",
+                      text_column: str = "text", long_list: int = LONG_LIST) -> DataFrame:
+    """Per document: the size of its n-gram set and the component of similar documents it belongs to.
+
+    Words are runs of anything but ASCII white space after A-Z are lower-cased. Two documents are linked
+    if 100 times the common n-grams are at least ``percent`` times all n-grams of the two.
+    ``component_id`` is the smallest id that links lead to. Documents without words (null, empty or
+    blank texts) are linked with nothing. Rows that share an id are compared like any others; rows
+    without an id lend their links but name no component.
+    """
+    profiles, sets = _components(_rows(documents, id_column, text_column), words, percent, long_list)
+    return (profiles.select("doc_id", "size", "set_id").join(sets.select("set_id", "component_id"), "set_id", "left")
+            .select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")))
+
+
+def keep_one_of_each(documents: DataFrame, words: int = 5, percent: int = 75, id_column: str = "doc_id",
+                     text_column: str = "text") -> DataFrame:
+    """``documents`` with one row of every component of similar ones, that with the smallest id.
+
+    Repeated rows count as copies, and so do rows without an id; one of these stays only if no row of its
+    component has an id. Documents without words all stay.
+    """
+    profiles, sets = _components(_rows(documents, id_column, text_column), words, percent, LONG_LIST)
+    found = profiles.where("size > 0").join(sets, "set_id")
+    copies = stored(found.where("key <> first_key").select(F.col("key").alias("_key")).distinct(), "copies")
+    repeated = stored(found.where("key = first_key").groupBy(F.col("key").alias("_key")).count().where("count > 1")
+                      .select("_key"), "repeated-rows")
+    key = F.xxhash64(F.col(id_column).cast("long"), F.col(text_column).cast("string"))
+    kept = documents.withColumn("_key", key).join(copies, "_key", "left_anti")
+    if not repeated.isEmpty():
+        once = kept.join(repeated, "_key", "left_semi").dropDuplicates(["_key"])
+        kept = kept.join(repeated, "_key", "left_anti").unionByName(once)
+    return kept.select(documents.columns)
 
 
 def document_components(spark: SparkSession, root: str) -> DataFrame:

@@ -21,6 +21,7 @@ from seriesworks.llm.words import slices, text_buffers
 HALF = 256       # chunks are two halves long and start at every half
 WIDTH = 8        # bytes a filter sees
 STRIDE = 2       # bytes between two places of a filter
+CHUNK = 2 * HALF + WIDTH - STRIDE  # bytes that the filters see of a chunk
 SIZES = {"codes": 6, "filters": 24}
 
 
@@ -142,14 +143,13 @@ def _fit_combination(net: Network, chunks: np.ndarray, owner: np.ndarray, labels
 def _chunk_sampler(most: int):
     """Up to ``most`` evenly spread chunks of every text, padded with zeros."""
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        size = 2 * HALF + WIDTH - STRIDE
         for batch in batches:
             chunks = []
             for text in batch.column("text").to_pylist():
                 data = (text or "").encode()
                 last = max(0, len(data) + WIDTH - 2 * HALF)
                 starts = np.unique(np.linspace(0, last, min(most, last // HALF + 1)).astype(int) // STRIDE * STRIDE)
-                chunks.append([data[a:a + size].ljust(size, b"\0") for a in starts])
+                chunks.append([data[a:a + CHUNK].ljust(CHUNK, b"\0") for a in starts])
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(chunks, pa.list_(pa.binary())),
                                               batch.column("label")], names=["id", "chunks", "label"])
     return sample
@@ -160,7 +160,8 @@ def train(documents: DataFrame, labels: DataFrame, label_column: str = "quality"
     """Fit the network to labelled documents.
 
     Learns from at most ``max_texts`` labelled documents, chosen by a hash of their id, and at most
-    ``max_chunks`` chunks of each. Rows without an id or label are left out.
+    ``max_chunks`` chunks of each. Rows without an id or label are left out. If no label belongs to a
+    document, every text scores 0.5.
     """
     chosen = (labels.where(F.col("doc_id").isNotNull() & F.col(label_column).isNotNull())
               .select(F.col("doc_id").alias("id"), F.col(label_column).cast("int").alias("label"))
@@ -172,7 +173,7 @@ def train(documents: DataFrame, labels: DataFrame, label_column: str = "quality"
     rows.sort(key=lambda r: r["id"])
     owner = np.repeat(np.arange(len(rows)), [len(r["chunks"]) for r in rows])
     data = np.frombuffer(b"".join(bytes(c) for r in rows for c in r["chunks"]), np.uint8)
-    return fit(data.reshape(len(owner), -1), owner, np.array([r["label"] for r in rows], np.float64))
+    return fit(data.reshape(len(owner), CHUNK), owner, np.array([r["label"] for r in rows], np.float64))
 
 
 def score(documents: DataFrame, network: Network, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
