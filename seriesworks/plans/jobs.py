@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from seriesworks import presets, schemas
 from seriesworks.config import fresh_dir
 from seriesworks.functions import labels
-from seriesworks.operators import audit, history, ingest, merge, metadata, metrics, quantiles, seasonal, segments
+from seriesworks.operators import audit, estimates, history, ingest, merge, metadata, metrics, quantiles, seasonal, segments
 from seriesworks.operators.correlation import all_pair_correlations
 from seriesworks.operators.ingest import clean_sql
 from seriesworks.operators.latest import at_latest_date_of, latest_per_series, most_recent
@@ -337,6 +337,16 @@ def structural_breaks(spark: SparkSession, root: str) -> DataFrame:
     return segments.structural_breaks(load(spark, root, "observations"))
 
 
+def monthly_growth_estimates(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly levels and growth of the stored quarterly series."""
+    return estimates.monthly_growth_estimates(load(spark, root, "observations"), load(spark, root, "series_metadata"))
+
+
+def activity_index(spark: SparkSession, root: str) -> DataFrame:
+    """One monthly index of economic activity from all stored series."""
+    return estimates.activity_index(load(spark, root, "observations"))
+
+
 def sahm_rule_signal(spark: SparkSession, root: str) -> DataFrame:
     return recession.sahm_rule_signal(_metrics(spark, root))
 
