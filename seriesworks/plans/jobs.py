@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from seriesworks import presets, schemas
 from seriesworks.config import fresh_dir
 from seriesworks.functions import labels
-from seriesworks.operators import audit, estimates, history, ingest, merge, metadata, metrics, quantiles, seasonal, segments
+from seriesworks.operators import audit, estimates, forecast, history, ingest, merge, metadata, metrics, quantiles, seasonal, segments
 from seriesworks.operators.correlation import all_pair_correlations
 from seriesworks.operators.ingest import clean_sql
 from seriesworks.operators.latest import at_latest_date_of, latest_per_series, most_recent
@@ -347,6 +347,11 @@ def activity_index(spark: SparkSession, root: str) -> DataFrame:
     return estimates.activity_index(load(spark, root, "observations"))
 
 
+def series_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """A year's outlook of every stored series, from each past quarter and the newest."""
+    return forecast.series_forecast(load(spark, root, "observations"))
+
+
 def sahm_rule_signal(spark: SparkSession, root: str) -> DataFrame:
     return recession.sahm_rule_signal(_metrics(spark, root))
 
