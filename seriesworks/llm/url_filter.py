@@ -1,7 +1,7 @@
 """Judge urls by allow and block rules that are found through an index of their rarest word.
 
 A rule applies to a host and its subdomains from a path on (``example.org/ads/``), or is a phrase of
-words that may stand anywhere between delimiters (``cheap-pills``). Every rule becomes a regular
+words that may stand anywhere between delimiters (``casino``, ``free-money``). Every rule becomes a regular
 expression and is filed under the one of its literal words that the fewest urls contain. The words
 of a url fetch the rules filed under them, and only those expressions run on it.
 """
@@ -41,9 +41,11 @@ class Rule:
 
 SITE_RULES = [Rule("net/", "block"), Rule("example.net/en/", "allow"), Rule("example.com/de/", "block"),
               Rule("org/fr/", "allow")]
-#: Phrases of unwanted sites.
-SPAM_PHRASES = [Rule(text, "block", phrase=True) for text in
-                ("adult-x", "ads-track", "casino-win", "cheap-pills", "free-bets", "spam-farm")]
+#: Words that addresses of unwanted sites are built from: gambling, adult content, medicine and software
+#: sold by spam, and ad servers.
+UNWANTED_WORDS = ("ads", "adserver", "adult", "bets", "betting", "casino", "cialis", "cracked", "escorts", "jackpot", "keygen", "pills",
+                  "poker", "porn", "roulette", "sex", "spam", "torrents", "viagra", "warez", "xxx")
+SPAM_PHRASES = [Rule(word, "block", phrase=True) for word in UNWANTED_WORDS]
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -70,7 +72,7 @@ def judge_urls(pages: DataFrame, rules: list[Rule], otherwise: str = "allow", ur
     The longest fitting host rule wins and is named in ``rule``; without one the longest fitting
     phrase decides and is named in ``phrase``; without either the verdict is ``otherwise``. Null urls
     and urls without ``://`` have an empty host and path. Columns of ``pages`` with one of the new
-    names are replaced.
+    names are replaced. Repeated rows are judged alike, and no rows give none.
     """
     spark = pages.sparkSession
     host, path = host_and_path(F.col(url_column))

@@ -1,5 +1,6 @@
 """Token files, packing, neighbours, sharding, url rules and the classifier on small made-up rows."""
 
+import re
 import zlib
 
 import numpy as np
@@ -118,6 +119,25 @@ def test_url_rules(spark):
     assert {r.page_id: r.host for r in rows}[0] == "www.example.net"
 
 
+def test_url_verdicts_equal_plain_expressions(spark):
+    # Made-up addresses on hosts of every kind, each twice.
+    rng = np.random.default_rng(1)
+    parts = ["casino", "news", "a", "net", "org", "example", "com", "fr", "de", "en", "pokers", "XXX", "80"]
+    some = lambda sep, n: sep.join(rng.choice(parts, rng.integers(1, n)))
+    urls = [f"http://{some('.', 5)}{rng.choice(['', ':80', '-x'])}/{some('/', 4)}{rng.choice(['', '?casino', '#xxx'])}" for _ in range(300)] * 2
+    rules = url_filter.SITE_RULES + url_filter.SPAM_PHRASES
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
+    for row in url_filter.judge_urls(pages, rules).collect():
+        address = re.split("[?#]", row.url[7:])[0]
+        host, _, path = address.partition("/")
+        fits = [r for r in rules if not r.phrase and f".{host.lower()}".endswith("." + r.text.split("/")[0])
+                and f"/{path}".startswith("/" + r.text.partition("/")[2])]
+        best = max(fits, key=lambda r: len(r.text), default=None)
+        spam = set(re.split("[^a-z0-9]", address.lower())) & set(url_filter.UNWANTED_WORDS)
+        assert (row.rule, row.verdict) == ((best.text, best.action) if best else (None, "block" if spam else "allow")), row
+    assert url_filter.judge_urls(pages.where("false"), rules).count() == 0
+
+
 def test_classifier_on_held_out_texts(spark):
     rng = np.random.default_rng(2)
     word = lambda: "".join(rng.choice(list("abcdefgh"), rng.integers(2, 8)))
