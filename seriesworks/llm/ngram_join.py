@@ -176,11 +176,12 @@ def _verifier(percent: int):
 
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) that are similar."""
-    # Only sets that a pair names are moved.
-    named = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
-    sets = sets.join(named, "node", "left_semi")
+    # Stored, so that few pairs are sent to the sets. Only sets that a pair names are moved: each first one
+    # with its pairs, and the second ones, which in pivot rounds are the pivots alone.
+    pairs = stored(pairs, "set-pairs")
+    second = sets.join(pairs.select(F.col("b").alias("node")).distinct(), "node", "left_semi")
     both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("grams").alias("x")), "a")
-            .join(sets.select(F.col("node").alias("b"), F.col("grams").alias("y")), "b"))
+            .join(second.select(F.col("node").alias("b"), F.col("grams").alias("y")), "b"))
     return both.select("a", "b", "x", "y").mapInArrow(_verifier(percent), "a long, b long")
 
 
@@ -193,7 +194,7 @@ def _candidates(rows: DataFrame, percent: int, listed_in_full: bool = True) -> D
     fits = (small * 100 >= large * percent) & _fits(F.least("left", "other_left"), small + large, percent)
     need = F.least(F.lit(SHARED if listed_in_full else 1), F.ceil(large * percent / 100))
     return (rows.where(fits)
-            .groupBy(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
+            .groupBy(F.col("node").alias("a"), F.col("other").alias("b"))
             .agg(F.sum("weight").alias("shared"), F.max(need).alias("need")).where("shared >= need").select("a", "b"))
 
 
