@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from seriesworks import presets, schemas
 from seriesworks.config import fresh_dir
 from seriesworks.functions import labels
-from seriesworks.operators import audit, estimates, forecast, history, ingest, merge, metadata, metrics, quantiles, seasonal, segments
+from seriesworks.operators import audit, co_movement, estimates, forecast, history, ingest, merge, metadata, metrics, quantiles, seasonal, segments
 from seriesworks.operators.correlation import all_pair_correlations
 from seriesworks.operators.ingest import clean_sql
 from seriesworks.operators.latest import at_latest_date_of, latest_per_series, most_recent
@@ -25,11 +25,13 @@ from seriesworks.operators.metrics import METRICS_SQL_TEMPLATE
 from seriesworks.operators.panel import pivot_series, since
 from seriesworks.plans import comparisons, dashboard, pipeline, recession, reports, snapshot
 from seriesworks.plans.recession_backtest import recession_backtest
+from seriesworks.plans.withdrawal import withdraw_fetches
 from seriesworks.sources.store import VersionedStore
 from seriesworks.sources.tables import load
 
 START = presets.INGEST_START
 RUN_TS = "2026-12-31 00:00:00"
+WITHDRAWAL_TS = "2027-01-01 00:00:00"
 POINT_IN_TIME = "2026-07-01 00:00:00"
 SNAPSHOT_AS_OF = "2024-12-31"
 
@@ -347,6 +349,11 @@ def activity_index(spark: SparkSession, root: str) -> DataFrame:
     return estimates.activity_index(load(spark, root, "observations"))
 
 
+def co_moving_series(spark: SparkSession, root: str) -> DataFrame:
+    """The ten series that move most like each stored series."""
+    return co_movement.co_moving_series(load(spark, root, "observations"))
+
+
 def series_forecast(spark: SparkSession, root: str) -> DataFrame:
     """A year's outlook of every stored series, from each past quarter and the newest."""
     return forecast.series_forecast(load(spark, root, "observations"))
@@ -468,6 +475,14 @@ def restart_after_stop(spark: SparkSession, root: str) -> DataFrame:
     return VersionedStore(spark, out).read("observations", schemas.OBSERVATIONS)
 
 
+def undo_bad_fetches(spark: SparkSession, root: str) -> DataFrame:
+    """Load everything, then withdraw the fetches of July 2026; the stored observations afterwards."""
+    landing, initial = _pipeline_inputs(spark, root)
+    out = _store_root(spark, "store")
+    pipeline.run_pipeline(spark, landing, initial, out, RUN_TS)
+    return withdraw_fetches(spark, landing, initial, out, RUN_TS, WITHDRAWAL_TS, "2026-07-01 00:00:00", "2026-08-01 00:00:00")
+
+
 def refresh_changed_series(spark: SparkSession, root: str) -> DataFrame:
     """Replace the stored metrics of series whose landed values changed; returns their fresh metrics."""
     clean, observations = _ingested(spark, root), load(spark, root, "observations")

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StringType
+from pyspark.sql.types import DateType, LongType, StringType, TimestampNTZType
 
 from seriesworks import presets, schemas
 from seriesworks.functions.numeric import quantize
@@ -44,6 +44,8 @@ OUTCOMES_SCHEMA = schemas.struct_of(
     ("landed_observation_date", StringType()), ("landed_value", StringType()), ("landed_seq", LongType()),
     ("value", schemas.VALUE), ("n_rows", LongType()))
 
+WITHDRAWN_SCHEMA = schemas.struct_of(("since", TimestampNTZType()), ("until", TimestampNTZType()))
+
 
 @dataclass
 class Landing:
@@ -61,6 +63,22 @@ class StoredTables:
     calculated_metrics: DataFrame
 
 
+def withdrawn_periods(store: VersionedStore) -> list[tuple]:
+    """Periods whose fetches were withdrawn from the store: one row per withdrawal."""
+    periods = store.read("withdrawn_periods", WITHDRAWN_SCHEMA)
+    return [] if periods is None else [tuple(row) for row in periods.collect()]
+
+
+def without_withdrawn(landing: Landing, periods: list[tuple]) -> Landing:
+    """The landing without fetches of the given periods (``since`` inclusive, ``until`` exclusive)."""
+    def rest(rows: DataFrame) -> DataFrame:
+        at = F.col("fetched_at")
+        for since, until in periods:
+            rows = rows.where(at.isNull() | (at < F.lit(since).cast("timestamp_ntz")) | (at >= F.lit(until).cast("timestamp_ntz")))
+        return rows
+    return Landing(rest(landing.raw_observations), rest(landing.series_info), landing.catalog)
+
+
 def run_tag(run_ts: str) -> str:
     """Store tag of a run: its time stamp as sortable text."""
     return "r" + "".join(ch for ch in run_ts if ch.isdigit()).ljust(20, "0")
@@ -138,9 +156,11 @@ def run_pipeline(spark: SparkSession, landing: Landing, initial: StoredTables, o
                  start_date: str = presets.INGEST_START, until: str | None = None) -> DataFrame:
     """Run (or resume) the load into the store at ``out_root`` and return the run summary.
 
-    ``until`` names the last step to perform, for running a load part-way.
+    ``until`` names the last step to perform, for running a load part-way. Fetches withdrawn from the
+    store (:mod:`seriesworks.plans.withdrawal`) are skipped.
     """
     store = VersionedStore(spark, out_root)
+    landing = without_withdrawn(landing, withdrawn_periods(store))
     tag = run_tag(run_ts)
     steps = STEPS if until is None else STEPS[:STEPS.index(until) + 1]
 
@@ -169,6 +189,12 @@ def run_pipeline(spark: SparkSession, landing: Landing, initial: StoredTables, o
         previous("calculated_metrics", schemas.CALCULATED_METRICS_WIDE, initial.calculated_metrics),
         clean, run_ts), key)
 
+    export_files(store, tag, steps)
+    return run_summary_from_store(store, landing.catalog, tag)
+
+
+def export_files(store: VersionedStore, tag: str, steps: tuple[str, ...] = STEPS) -> None:
+    """Write the dashboard and snapshot CSV files from the tables of a run."""
     exports = f"{store.root}/exports"
     if "dashboard_csv" in steps and store.is_complete("calculated_metrics", tag):
         new_metrics = store.read("calculated_metrics", schemas.CALCULATED_METRICS_WIDE, tag=tag)
@@ -177,7 +203,6 @@ def run_pipeline(spark: SparkSession, landing: Landing, initial: StoredTables, o
         new_metrics = store.read("calculated_metrics", schemas.CALCULATED_METRICS_WIDE, tag=tag)
         new_meta = store.read("series_metadata", schemas.SERIES_METADATA, tag=tag)
         dashboard.export_snapshot(snapshot.current_snapshot(new_metrics, new_meta), f"{exports}/snapshot")
-    return run_summary_from_store(store, landing.catalog, tag)
 
 
 def run_summary_from_store(store: VersionedStore, catalog: DataFrame, tag: str) -> DataFrame:
