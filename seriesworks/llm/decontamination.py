@@ -4,26 +4,30 @@
 ``find_passages`` looks up every window of consecutive item words: the positions of its rarest
 word give the possible starts, and the offset-adjusted lists of its other words are intersected
 with them from the rarest on. A segment holds about 4 MB of text (or one longer document), so
-memory does not depend on the size of the corpus. Test items are searched in blocks.
+memory does not depend on the size of the corpus. The windows of the test items lie in blocks in the
+shared folder, where each task reads them one after the other.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seriesworks.llm.storage import stored
+from seriesworks.config import fresh_dir
+from seriesworks.llm.storage import file_store, stored
 from seriesworks.llm.words import NON_WORD, slices, word_hashes
 
 INDEX_SCHEMA = ("segment long, ids array<long>, word_counts array<int>, terms binary, term_starts binary, "
                 "positions binary")
-MATCH_SCHEMA = ("segment long, row int, doc_id long, n_words long, hit_words array<int>, items array<string>, "
-                "near_items array<string>")
+MATCH_SCHEMA = "doc_id long, n_words long, hit_words array<int>, items array<string>, near_items array<string>"
 
 
 def build_index(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -53,25 +57,50 @@ def _index_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             ], names=["segment", "ids", "word_counts", "terms", "term_starts", "positions"])
 
 
-class Windows:
+def _item_windows(length: int, block_bytes: int):
     """Distinct windows of consecutive words of a block of items, by length, and the items of each."""
-
-    def __init__(self, items: list[tuple[str, str | None]], length: int):
-        words = word_hashes(pa.array([text for _, text in items], pa.string()), NON_WORD)
-        owners: dict[bytes, set[str]] = defaultdict(set)
-        for i, (name, _) in enumerate(items):
-            own = words.hashes[words.first[i]:words.first[i + 1]]
-            size = min(length, len(own))
-            for at in range(len(own) - size + 1 if size else 0):
-                owners[own[at:at + size].tobytes()].add(name)
-        self.by_length = []
-        for size in sorted({len(k) // 8 for k in owners}):
-            keys = [k for k in owners if len(k) == 8 * size]
-            self.by_length.append((np.frombuffer(b"".join(keys), np.uint64).reshape(-1, size),
-                                   [sorted(owners[k]) for k in keys]))
-
-
-def _search_segment(row: dict, windows: Windows, slop: int) -> dict:
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in slices(batch, "text", block_bytes):
+                words = word_hashes(block.column("text"), NON_WORD)
+                owners: dict[bytes, set[str]] = defaultdict(set)
+                for i, name in enumerate(block.column("item").to_pylist()):
+                    own = words.hashes[words.first[i]:words.first[i + 1]]
+                    size = min(length, len(own))
+                    for at in range(len(own) - size + 1 if size else 0):
+                        owners[own[at:at + size].tobytes()].add(name)
+                for size in sorted({len(k) // 8 for k in owners}):
+                    keys = [k for k in owners if len(k) == 8 * size]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([size], pa.int32()), pa.array([b"".join(keys)], pa.binary()),
+                         pa.array([[sorted(owners[k]) for k in keys]], pa.list_(pa.list_(pa.string())))],
+                        names=["size", "windows", "owners"])
+    return build
+
+
+@lru_cache(maxsize=1)
+def _window_files(folder: str) -> list[str]:
+    store, path = file_store(folder)
+    return sorted(f.path for f in store.get_file_info(fs.FileSelector(path)) if f.path.endswith(".parquet") and f.size)
+
+
+@lru_cache(maxsize=8)
+def _window_block(folder: str, file: str, group: int) -> list[tuple[np.ndarray, list[list[str]]]]:
+    with pq.ParquetFile(file, filesystem=file_store(folder)[0]) as source:
+        rows = source.read_row_group(group).to_pylist()
+    return [(np.frombuffer(r["windows"], np.uint64).reshape(-1, r["size"]), r["owners"]) for r in rows]
+
+
+def _stored_windows(folder: str) -> Iterator[tuple[np.ndarray, list[list[str]]]]:
+    """All windows in the shared folder, one block in memory after the other; the last few are kept."""
+    for file in _window_files(folder):
+        with pq.ParquetFile(file, filesystem=file_store(folder)[0]) as source:
+            groups = source.num_row_groups
+        for group in range(groups):
+            yield from _window_block(folder, file, group)
+
+
+def _search_segment(row: dict, folder: str, slop: int) -> dict:
     """Matches in one segment: hit words and items of each document."""
     terms = np.frombuffer(row["terms"], np.uint64)
     starts = np.frombuffer(row["term_starts"], np.uint32).astype(np.int64)
@@ -82,7 +111,7 @@ def _search_segment(row: dict, windows: Windows, slop: int) -> dict:
     keys = (np.repeat(np.arange(len(terms)), np.diff(starts)) << 32) + positions
     hit = np.zeros(len(positions) + 1, np.int64)
     exact_items, near_items = defaultdict(set), defaultdict(set)
-    for wanted, owners in windows.by_length if len(terms) else ():
+    for wanted, owners in _stored_windows(folder) if len(terms) else ():
         size = wanted.shape[1]
         number = np.minimum(np.searchsorted(terms, wanted), len(terms) - 1)
         known = np.flatnonzero((terms[number] == wanted).all(axis=1))
@@ -121,58 +150,39 @@ def _search_segment(row: dict, windows: Windows, slop: int) -> dict:
     covered = np.flatnonzero(np.cumsum(hit[:-1]) > 0)
     bounds = np.searchsorted(covered, first)
     rows = range(len(counts))
-    return {"segment": [row["segment"]] * len(counts), "row": list(rows), "doc_id": row["ids"],
-            "n_words": counts.tolist(),
+    return {"doc_id": row["ids"], "n_words": counts.tolist(),
             "hit_words": [(covered[bounds[d]:bounds[d + 1]] - first[d]).tolist() for d in rows],
             "items": [sorted(exact_items.get(d, ())) for d in rows],
             "near_items": [sorted(near_items.get(d, ())) for d in rows]}
 
 
-def _item_blocks(items: DataFrame, block_bytes: int) -> Iterator[list[tuple[str, str | None]]]:
-    block, size = [], 0
-    for name, text in items.toLocalIterator():
-        block.append(("" if name is None else name, text))
-        size += len(text or "")
-        if size >= block_bytes:
-            yield block
-            block, size = [], 0
-    if block:
-        yield block
-
-
 def find_passages(index: DataFrame, items: DataFrame, window: int = 10, slop: int = 0, item_column: str = "item_id",
-                  text_column: str = "text", block_bytes: int = 16 << 20) -> DataFrame:
+                  text_column: str = "text", block_bytes: int = 1 << 20) -> DataFrame:
     """One row per indexed document with the words and items that windows of item words hit.
 
     ``hit_words`` are the positions of document words inside an exact occurrence of a window;
     ``items`` own such windows. ``near_items`` own windows all of whose words occur in the document
     with each at most ``slop`` words from its place (exact occurrences included). An item with fewer
     words than ``window`` is one window; one without words (or null) matches nothing. Items without
-    an id are reported as the empty string. The items pass through in blocks of ``block_bytes``.
+    an id are reported as the empty string. Tasks write the windows in blocks of about ``block_bytes`` of
+    item text to the shared folder, and every search reads them from there.
     """
-    wanted = items.select(F.col(item_column).cast("string"), F.col(text_column).cast("string"))
-    found = []
-    for block in _item_blocks(wanted, block_bytes):
-        found.append(index.mapInArrow(_searcher(Windows(block, window), slop), MATCH_SCHEMA))
-    if not found:
-        found.append(index.mapInArrow(_searcher(Windows([], window), slop), MATCH_SCHEMA))
-    if len(found) == 1:
-        return found[0].drop("segment", "row")
-    together = found[0]
-    for more in found[1:]:
-        together = together.unionByName(more)
-    merged = [F.array_distinct(F.flatten(F.collect_list(c))).alias(c) for c in ("hit_words", "items", "near_items")]
-    return (together.groupBy("segment", "row", "doc_id", "n_words").agg(*merged).drop("segment", "row"))
-
-
-def _searcher(windows: Windows, slop: int):
+    wanted = items.select(F.coalesce(F.col(item_column).cast("string"), F.lit("")).alias("item"),
+                          F.col(text_column).cast("string").alias("text"))
+    folder = fresh_dir(index.sparkSession, "item-windows")
+    # A row group of about 64 MB holds a few blocks.
+    (wanted.mapInArrow(_item_windows(window, block_bytes), "size int, windows binary, owners array<array<string>>")
+     .write.option("parquet.block.size", 64 << 20).parquet(folder))
+    return index.mapInArrow(_searcher(folder, slop), MATCH_SCHEMA)
+
+
+def _searcher(folder: str, slop: int):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        types = pa.schema([("segment", pa.int64()), ("row", pa.int32()), ("doc_id", pa.int64()),
-                           ("n_words", pa.int64()), ("hit_words", pa.list_(pa.int32())),
+        types = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("hit_words", pa.list_(pa.int32())),
                            ("items", pa.list_(pa.string())), ("near_items", pa.list_(pa.string()))])
         for batch in batches:
             for i in range(batch.num_rows):
-                yield pa.RecordBatch.from_pydict(_search_segment(batch.slice(i, 1).to_pylist()[0], windows, slop),
+                yield pa.RecordBatch.from_pydict(_search_segment(batch.slice(i, 1).to_pylist()[0], folder, slop),
                                                  schema=types)
     return search
 

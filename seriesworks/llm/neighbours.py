@@ -4,7 +4,7 @@ Vectors are stored in blocks with an int8 copy. A tile, one block of queries aga
 candidates, starts with the int8 products: with the length of what rounding took from each vector
 they bound every inner product from both sides. Only pairs that can still be among a query's best
 are computed in double precision; heaps keep each query's best over the tiles of a task, and one
-aggregation merges the tasks. Every candidate is covered, so nothing is missed.
+ranking merges the tasks. Every candidate is covered, so nothing is missed.
 """
 
 from __future__ import annotations
@@ -14,11 +14,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seriesworks.llm.storage import stored
 
+FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
 BLOCKS = "dimension int, ids binary, vectors binary, small binary, scale binary, lost binary"
 
 
@@ -67,9 +68,9 @@ def _block(rows: pa.RecordBatch, copies: int) -> Iterator[pa.RecordBatch]:
 class _Side:
     """The arrays of one block."""
 
-    def __init__(self, row: dict, prefix: str):
+    def __init__(self, row: dict):
         d = row["dimension"]
-        read = lambda name, kind: np.frombuffer(row[prefix + name], kind)
+        read = lambda name, kind: np.frombuffer(row[name], kind)
         self.ids, self.scale, self.lost = read("ids", np.int64), read("scale", np.float64), read("lost", np.float64)
         self.vectors = read("vectors", np.float64).reshape(-1, d)
         self.small = read("small", np.int8).reshape(-1, d)
@@ -77,25 +78,26 @@ class _Side:
 
 
 def _search(k: int):
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        best: dict[tuple[int, int], list[tuple[float, int]]] = {}  # heaps of (score, -id), worst first
-        for batch in batches:
-            for i in range(batch.num_rows):
-                _tile(batch.slice(i, 1).to_pylist()[0], k, best)
-        found = [(q, [{"score": s, "id": -n} for s, n in heap]) for (q, _), heap in best.items() if heap]
-        entry = pa.list_(pa.struct([("score", pa.float64()), ("id", pa.int64())]))
-        for at in range(0, len(found), 4096):
-            part = found[at:at + 4096]
-            yield pa.RecordBatch.from_arrays([pa.array([q for q, _ in part], pa.int64()),
-                                              pa.array([e for _, e in part], entry)], names=["query_id", "best"])
+    """The best of a group of candidate blocks for each query of a group of query blocks."""
+    def search(asked: pa.Table, corpus: pa.Table) -> pa.Table:
+        found = []
+        for q in range(asked.num_rows):
+            queries = _Side(asked.slice(q, 1).to_pylist()[0])
+            heaps: list[list[tuple[float, int]]] = [[] for _ in queries.ids]  # (score, -id), worst first
+            for c in range(corpus.num_rows):
+                _tile(queries, _Side(corpus.slice(c, 1).to_pylist()[0]), k, heaps)
+            sizes = [len(h) for h in heaps]
+            best = [hit for h in heaps for hit in h]
+            found.append(pa.table({"query_id": pa.array(np.repeat(queries.ids, sizes), pa.int64()),
+                                   "vec_id": pa.array([-n for _, n in best], pa.int64()),
+                                   "score": pa.array([s for s, _ in best], pa.float64())}))
+        return pa.concat_tables(found) if found else FOUND.empty_table()
     return search
 
 
-def _tile(row: dict, k: int, best: dict) -> None:
-    queries, others = _Side(row, "q_"), _Side(row, "")
-    heaps = [best.setdefault((int(q), row["dimension"]), []) for q in queries.ids]
+def _tile(queries: _Side, others: _Side, k: int, heaps: list[list[tuple[float, int]]]) -> None:
     # Products of int8 values are whole numbers; single precision holds them up to 1,000 dimensions.
-    exact = np.float32 if row["dimension"] <= 1000 else np.float64
+    exact = np.float32 if queries.small.shape[1] <= 1000 else np.float64
     about = (queries.small.astype(exact) @ others.small.astype(exact).T).astype(np.float64)
     about *= queries.scale[:, None] * others.scale
     bound = queries.lost[:, None] * others.length + (queries.length + queries.lost)[:, None] * others.lost
@@ -116,31 +118,36 @@ def _tile(row: dict, k: int, best: dict) -> None:
                 heapq.heapreplace(heaps[n], (score, -name))
 
 
+def _grouped(blocks: DataFrame, group: int) -> tuple[DataFrame, int]:
+    """Blocks dealt to groups of ``group`` on average, and the number of groups."""
+    groups = -(-blocks.count() // group) or 1
+    return blocks.withColumn("own", F.pmod(F.xxhash64("ids"), F.lit(groups)).cast("int")), groups
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id_column: str = "vec_id",
-            vector_column: str = "embedding", block_size: int = 4096, stripes: int = 16) -> DataFrame:
+            vector_column: str = "embedding", block_size: int = 4096, group: int = 4) -> DataFrame:
     """The ``k`` candidates with the largest inner product for each query, nearest first.
 
     Ties go to the smaller id; a query is no candidate of its own. Vectors that are null, zero or
     hold null or non-finite values take no part, nor do rows without an id; vectors of different
-    lengths are not compared. Ids are expected not to repeat. Candidates are dealt to ``stripes``
-    so that one block of queries is searched by several tasks.
+    lengths are not compared. Ids are expected not to repeat. A task searches about ``group`` blocks of
+    candidates for about as many blocks of queries, so the number of tasks grows with both tables and
+    the memory of a task with neither.
     """
     pick = lambda df: df.select(F.col(id_column).cast("long").alias("id"),
                                 F.col(vector_column).cast("array<double>").alias("vector"))
-    corpus = stored(pick(vectors).mapInArrow(_to_blocks(block_size, k + 1), BLOCKS)
-                    .withColumn("stripe", F.pmod(F.xxhash64("ids"), F.lit(stripes)).cast("int")), "vector-blocks")
-    asked = stored(pick(queries).mapInArrow(_to_blocks(block_size, 0), BLOCKS)
-                   .withColumn("block", F.monotonically_increasing_id()), "query-blocks")
-    # Each block of candidates meets each block of queries of its dimension once.
-    asked = asked.select(F.explode(F.sequence(F.lit(0), F.lit(stripes - 1))).alias("stripe"), "dimension",
-                         *[F.col(c).alias("q_" + c) for c in ("ids", "vectors", "small", "scale", "lost")])
-    tiles = asked.join(corpus, ["dimension", "stripe"])
-    found = tiles.mapInArrow(_search(k), "query_id long, best array<struct<score:double,id:long>>")
-    merged = found.groupBy("query_id").agg(F.flatten(F.collect_list("best")).alias("best"))
-    order = F.transform("best", lambda x: F.struct((-x["score"]).alias("far"), x["id"].alias("id"),
-                                                   x["score"].alias("score")))
-    return (merged.select("query_id", F.posexplode(F.slice(F.array_sort(order), 1, k)).alias("at", "hit"))
-            .select("query_id", (F.col("at") + 1).alias("rank"), F.col("hit.id").alias("vec_id"), "hit.score"))
+    corpus, stripes = _grouped(stored(pick(vectors).mapInArrow(_to_blocks(block_size, k + 1), BLOCKS), "vector-blocks"), group)
+    asked, bands = _grouped(stored(pick(queries).mapInArrow(_to_blocks(block_size, 0), BLOCKS), "query-blocks"), group)
+    # Each group of candidates meets each group of queries of its dimension once.
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    asked = asked.withColumnRenamed("own", "band").withColumn("stripe", every(stripes))
+    corpus = corpus.withColumnRenamed("own", "stripe").withColumn("band", every(bands))
+    key = ["dimension", "band", "stripe"]
+    found = (asked.groupBy(*key).cogroup(corpus.groupBy(*key))
+             .applyInArrow(_search(k), "query_id long, vec_id long, score double"))
+    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+            .select("query_id", "rank", "vec_id", "score"))
 
 
 def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:

@@ -79,7 +79,7 @@ def test_nearest_equals_brute_force(spark):
            (304, [9.0] * 3, 0), (305, [1e-30] * 16, 0)]
     frame = spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>, ids int").repartition(3)
     found = {}
-    for r in neighbours.nearest(frame, frame.where("vec_id % 20 = 0"), k=5, block_size=64, stripes=3).collect():
+    for r in neighbours.nearest(frame, frame.where("vec_id % 20 = 0"), k=5, block_size=64, group=1).collect():
         found.setdefault(r.query_id, {})[r.rank] = (r.vec_id, r.score)
     x = np.vstack([vectors, np.full((1, 16), np.float32(1e-30))]).astype(float)
     ids = [*range(300), 305]
@@ -91,6 +91,13 @@ def test_nearest_equals_brute_force(spark):
         assert np.allclose([best[n + 1][1] for n in range(5)], [-s for s, _ in want], rtol=1e-14)
 
 
+def test_no_vectors_or_queries(spark):
+    frame = spark.createDataFrame([(0, [1.0, 2.0]), (1, [3.0, 4.0])], "vec_id long, embedding array<double>")
+    assert neighbours.nearest(frame.where("false"), frame).count() == 0
+    assert neighbours.nearest(frame, frame.where("false")).count() == 0
+    assert {(r.query_id, r.rank, r.vec_id) for r in neighbours.nearest(frame, frame).collect()} == {(0, 1, 1), (1, 1, 0)}
+
+
 def test_shards_are_even_and_stable(spark):
     names = [f"s{i}" for i in range(7)]
     full, less = sharding.lookup_table(names, 997), sharding.lookup_table(names[:-1], 997)
