@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from seriesworks.sources.store import written
+
 OBS_KEY = ["series_id", "observation_date"]
 
 
@@ -24,17 +26,15 @@ def _stamp(run_ts: Column | str | None) -> Column:
 def dense_ids(new_rows: DataFrame, key: list[str], start: Column) -> DataFrame:
     """Number ``new_rows`` ``start + 1, start + 2, ...`` in key order, without a single-task window.
 
-    The rows are range-partitioned and sorted on the key, then checkpointed
-    so that partition numbers are fixed. Each row's number is the row count
-    of all earlier partitions (a table of one row per partition, broadcast)
-    plus its position within its own partition.
+    The rows are range-partitioned and sorted on the key, then written with
+    their partition and place so that both are fixed. Each row's number is the
+    row count of all earlier partitions (a table of one row per partition,
+    broadcast) plus its position within its own partition.
     """
-    from seriesworks.config import shared_dir
-    shared_dir(new_rows.sparkSession)
-    ordered = new_rows.repartitionByRange(*key).sortWithinPartitions(*key).checkpoint()
     shift = F.lit(1 << 33).cast("bigint")
-    numbered = ordered.select("*", F.spark_partition_id().alias("_pid"),
-                              F.monotonically_increasing_id().alias("_mid"))
+    ordered = new_rows.repartitionByRange(*key).sortWithinPartitions(*key)
+    numbered = written(ordered.select("*", F.spark_partition_id().alias("_pid"),
+                                      F.monotonically_increasing_id().alias("_mid")), "ordered")
     sizes = numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_pid", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
@@ -44,6 +44,16 @@ def dense_ids(new_rows: DataFrame, key: list[str], start: Column) -> DataFrame:
             .drop("_pid", "_mid", "_offset"))
 
 
+def number_new_rows(rows: DataFrame, key: list[str], start: Column) -> DataFrame:
+    """Give the rows marked ``_new`` ids after ``start`` in key order; all others keep theirs.
+
+    The rows are written once, because both parts read them.
+    """
+    rows = written(rows, "merged")
+    old = rows.where(~F.col("_new")).drop("_new")
+    return old.unionByName(dense_ids(rows.where("_new").drop("_new", "id"), key, start))
+
+
 def upsert_facts(target: DataFrame, batch: DataFrame, value_columns: list[str], run_ts: Column | str | None = None,
                  key: list[str] | None = None) -> DataFrame:
     """Merge ``batch`` into ``target`` on ``key`` (default series and date).
@@ -53,27 +63,19 @@ def upsert_facts(target: DataFrame, batch: DataFrame, value_columns: list[str],
     otherwise a new id and ``run_ts``. Keys only stored are unchanged. New
     ids follow the largest id in use, in key order.
 
-    The batch is checkpointed once, because both the merge and the numbering
-    of new keys read it; the numbered new keys join the merge on the same
-    key, so the merged rows are written in one pass.
+    Batch and table are joined once; only the new rows are sorted for their ids.
     """
-    from seriesworks.config import shared_dir
     key = key or OBS_KEY
-    shared_dir(batch.sparkSession)
-    batch = batch.checkpoint()
-    new_keys = batch.select(*key).distinct().join(target.select(*key), key, "left_anti")
     top = target.agg(F.coalesce(F.max("id"), F.lit(0).cast("bigint"))).scalar()
-    new_ids = dense_ids(new_keys, key, top).withColumnRenamed("id", "_new_id")
     t = target.select("id", *key, *[F.col(c).alias(f"_t_{c}") for c in value_columns], "created_at",
                       F.lit(True).alias("_in_target"))
     b = batch.select(*key, *[F.col(c).alias(f"_b_{c}") for c in value_columns], F.lit(True).alias("_in_batch"))
-    joined = t.join(b, key, "full_outer").join(new_ids, key, "left")
-    from_batch = F.col("_in_batch").isNotNull()
-    existing = F.col("_in_target").isNotNull()
-    return joined.select(
-        F.when(existing, F.col("id")).otherwise(F.col("_new_id")).alias("id"), *key,
-        *[F.when(from_batch, F.col(f"_b_{c}")).otherwise(F.col(f"_t_{c}")).alias(c) for c in value_columns],
-        F.when(existing, F.col("created_at")).otherwise(_stamp(run_ts)).alias("created_at"))
+    new = F.col("_in_target").isNull()
+    merged = t.join(b, key, "full_outer").select(
+        "id", *key,
+        *[F.when(F.col("_in_batch").isNotNull(), F.col(f"_b_{c}")).otherwise(F.col(f"_t_{c}")).alias(c) for c in value_columns],
+        F.when(new, _stamp(run_ts)).otherwise(F.col("created_at")).alias("created_at"), new.alias("_new"))
+    return number_new_rows(merged, key, top)
 
 
 def upsert_dimension(target: DataFrame, batch: DataFrame, key: str = "series_id") -> DataFrame:

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from seriesworks.config import fresh_dir
+
 MARKER = "_SUCCESS"
 
 
@@ -38,6 +40,13 @@ def folders(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()] if fs.exists(hpath) else []
 
 
+def written(df: DataFrame, table: str) -> DataFrame:
+    """Write a table of its own and read it back, so that what follows does not compute it again."""
+    path = f"{fresh_dir(df.sparkSession, 'tables')}/{table}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def batch_tag(batch_id: int) -> str:
     """Tag of a streaming micro-batch; zero-padded so tags sort as numbers."""
     return f"b{batch_id:015d}"

@@ -52,6 +52,17 @@ def test_upsert_is_idempotent(spark):
     assert sorted(once.collect()) == sorted(twice.collect())
 
 
+def test_merged_rows_are_joined_once(spark):
+    """New rows carry their values through the numbering, so nothing is joined again for their ids."""
+    d = dt.date
+    target = obs(spark, [(4, "A", d(2020, 1, 1), Decimal("1"), OLD)])
+    batch = clean(spark, [("B", d(2020, 1, 1), Decimal("2")), ("A", d(2020, 2, 1), Decimal("3"))])
+    merged = upsert_facts(target, batch, ["value"], RUN)
+    plan = merged._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 1 and "Join LeftOuter" not in plan and "Join FullOuter" not in plan
+    assert sorted((r.id, r.series_id, r.value) for r in merged.collect()) == [(4, "A", 1), (5, "A", 3), (6, "B", 2)]
+
+
 def test_preview_counts(spark):
     d = dt.date
     target = obs(spark, [(1, "A", d(2020, 1, 1), Decimal("1.5"), OLD), (2, "A", d(2020, 2, 1), None, OLD),
