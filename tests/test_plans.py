@@ -68,3 +68,10 @@ def test_a_full_load_reads_the_landing_once(spark, data_dir, scratch):
     landing.raw_observations = landing.raw_observations.mapInArrow(count, landing.raw_observations.schema)
     pipeline.run_pipeline(spark, landing, stored, scratch, "2026-12-31 00:00:00").collect()
     assert read.value == n_rows
+
+
+def test_snapshot_changes_clean_the_landing_once(spark, data_dir, monkeypatch):
+    calls, clean = [], jobs.ingest.ingest_observations
+    monkeypatch.setattr(jobs.ingest, "ingest_observations", lambda *given: calls.append(1) or clean(*given))
+    jobs.snapshot_changes(spark, os.path.join(data_dir, "sf0.001"))
+    assert len(calls) == 1
