@@ -94,17 +94,25 @@ def percentile_rank_expr(key: str = KEY, value: str = VALUE):
 
 
 def calculate_metrics(obs: DataFrame, key: str = KEY, date: str = DATE, value: str = VALUE) -> DataFrame:
-    """All six metrics for one row per series and date with a non-null value."""
-    w = _by_date(key, date)
-    return obs.select(
-        key, date, value,
-        pct_change_of(F.col(value), F.lag(value, 1).over(w)).alias("mom_change"),
-        yoy_change_expr(key, date, value).alias("yoy_change"),
+    """All six metrics for one row per series and date with a non-null value.
+
+    Each window value is worked out once, and only finished metrics go through the second sort, by value.
+    """
+    in_time, whole, by_value = _by_date(key, date), Window.partitionBy(key), Window.partitionBy(key).orderBy(value)
+    v = as_double(F.col(value))
+    dated = obs.select(
+        key, date, value, *[F.lag(value, k).over(in_time).alias(f"_back_{k}") for k in (1, 4, 12)],
         rolling_mean_expr(3, key, date, value).alias("rolling_avg_3m"),
         rolling_mean_expr(12, key, date, value).alias("rolling_avg_12m"),
-        z_score_expr(key, value).alias("z_score"),
-        percentile_rank_expr(key, value).alias("percentile_rank"),
-    )
+        F.count(F.lit(1)).over(whole).alias("_n"), F.avg(v).over(whole).alias("_mean"), F.stddev_samp(v).over(whole).alias("_sd"))
+    year_back = F.when(F.col("_n") > 12, F.col("_back_12")).otherwise(F.col("_back_4"))
+    changes = dated.select(
+        key, date, value, "_n", pct_change_of(F.col(value), F.col("_back_1")).alias("mom_change"),
+        pct_change_of(F.col(value), year_back).alias("yoy_change"), "rolling_avg_3m", "rolling_avg_12m",
+        F.when(F.col("_sd") > 0, (v - F.col("_mean")) / F.col("_sd")).otherwise(F.lit(0.0)).alias("z_score"))
+    ranks = F.rank().over(by_value) + F.count(F.lit(1)).over(by_value)
+    return changes.select(key, date, value, "mom_change", "yoy_change", "rolling_avg_3m", "rolling_avg_12m", "z_score",
+                          (ranks / 2.0 / F.col("_n") * 100.0).alias("percentile_rank"))
 
 
 def series_values(df: DataFrame, key: str = KEY, value: str = VALUE) -> DataFrame:

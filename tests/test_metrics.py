@@ -148,3 +148,8 @@ def test_stats_and_lags(spark):
     assert stats["B"].first_date == dt.date(2020, 1, 1)
     lags = sorted(with_lags(df.where(F.col("series_id") == "A")).collect(), key=lambda r: r.observation_date)
     assert [r.prev_1 for r in lags][1:] == [lags[0].value, None]
+
+
+def test_metrics_work_out_each_window_value_once(spark):
+    plan = calculate_metrics(frame(spark, monthly("A", [1, 2])))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("lag(") == 3 and plan.count("stddev_samp(") == 1
