@@ -23,16 +23,22 @@ def _flatten(links: DataFrame) -> DataFrame:
     return moved.unionByName(least.withColumnRenamed("least", "b")).where("a <> b").distinct()
 
 
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every larger node has one link, to a node that links to no other."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("links"), F.lit(0).alias("centre")).unionByName(
+        links.select(F.col("b").alias("node"), F.lit(0).alias("links"), F.lit(1).alias("centre")))
+    nodes = ends.groupBy("node").agg(F.sum("links").alias("links"), F.max("centre").alias("centre"))
+    return not nodes.agg(F.count_if(F.col("links") + F.col("centre") > 1)).first()[0]
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its smallest reachable node) of every node of ``links`` (a, b) but the smallest.
 
     The links are rewritten towards the smallest nodes until every component is a star; the number
     of links never grows.
     """
-    current, before = stored(links.where("a <> b").distinct(), "links"), None
-    while True:
-        state = current.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            return current.select(F.col("a").alias("node"), F.col("b").alias("component"))
-        before = state
+    down = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    current = stored(down.distinct(), "links")
+    while not _are_stars(current):
         current = stored(_flatten(_to_smallest_neighbour(current)), "links")
+    return current.select(F.col("a").alias("node"), F.col("b").alias("component"))

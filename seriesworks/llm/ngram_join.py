@@ -30,8 +30,8 @@ from seriesworks.llm.words import WHITE_SPACE, run_hashes, slices, word_hashes
 
 SKETCH_BITS = 20
 _SLICE = 1 << 16
-#: How many n-grams two similar sets share at least within their prefixes.
-SHARED = 3
+#: Lists of up to so many sets need no pivot: their pairs are few.
+SHORT_LIST = 8
 #: Lists of the index longer than this are never sorted in one task.
 LONG_LIST = 1 << 16
 
@@ -49,6 +49,19 @@ def _needed(size, percent: int):
     return -(-size * percent // 100)
 
 
+def _early(size: int) -> int:
+    """How many of the n-grams that similar sets share lie in their prefixes; the smaller set counts.
+
+    An eighth of the set: in a large corpus most texts share a few n-grams with others by chance, so a
+    small fixed number would tell nothing.
+    """
+    return max(3, size // 8)
+
+
+def _early_of(size: Column) -> Column:
+    return F.greatest(F.lit(3), F.floor(size / 8))
+
+
 def _counter(words: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << SKETCH_BITS, np.int64)
@@ -104,7 +117,7 @@ def _profiler(counts: np.ndarray, words: int, percent: int, long_list: int):
                 for key, doc, grams in zip(rows.column("key").to_pylist(), rows.column("doc_id").to_pylist(),
                                            gram_sets(rows.column("text"), words)):
                     size = len(grams)
-                    place = min(size, size - _needed(size, percent) + SHARED)
+                    place = min(size, size - _needed(size, percent) + _early(size))
                     area = (grams >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)
                     order = np.argsort(levels[area] | (grams >> np.uint64(8)))[:place]
                     first = grams[order]
@@ -122,9 +135,9 @@ def _profiler(counts: np.ndarray, words: int, percent: int, long_list: int):
     return profile
 
 
-def _fits(left: Column, sizes: Column, percent: int) -> Column:
-    """Whether ``left`` n-grams leave room for all others at one of the first common n-grams of similar sets."""
-    return (left + SHARED - 1) * (100 + percent) >= sizes * percent
+def _fits(left: Column, sizes: Column, early: Column, percent: int) -> Column:
+    """Whether ``left`` n-grams leave room for all others at one of the ``early`` first common n-grams of similar sets."""
+    return (left + early - 1) * (100 + percent) >= sizes * percent
 
 
 def _index(profiles: DataFrame, percent: int) -> DataFrame:
@@ -141,7 +154,7 @@ def _index(profiles: DataFrame, percent: int) -> DataFrame:
                                               "least": F.min("size").over(same)}).where("low < high"))
     # An entry counts if it leaves room for the overlap with the smallest set that it can meet in its list.
     partner = F.greatest(F.col("least"), F.ceil(F.col("size") * percent / 100))
-    rare = rare.where(_fits(F.col("left"), F.col("size") + partner, percent)).select("group", "token", "left")
+    rare = rare.where(_fits(F.col("left"), F.col("size") + partner, _early_of(F.col("size")), percent)).select("group", "token", "left")
     return rare.unionByName(listed.where("not rare").select("group", "token", "left")).distinct()
 
 
@@ -191,8 +204,8 @@ def _candidates(rows: DataFrame, percent: int, listed_in_full: bool = True) -> D
     Unless all their common n-grams are listed, one suffices.
     """
     small, large = F.least("size", "other_size"), F.greatest("size", "other_size")
-    fits = (small * 100 >= large * percent) & _fits(F.least("left", "other_left"), small + large, percent)
-    need = F.least(F.lit(SHARED if listed_in_full else 1), F.ceil(large * percent / 100))
+    fits = (small * 100 >= large * percent) & _fits(F.least("left", "other_left"), small + large, _early_of(small), percent)
+    need = F.least(_early_of(small) if listed_in_full else F.lit(1), F.ceil(large * percent / 100))
     return (rows.where(fits)
             .groupBy(F.col("node").alias("a"), F.col("other").alias("b"))
             .agg(F.sum("weight").alias("shared"), F.max(need).alias("need")).where("shared >= need").select("a", "b"))
@@ -215,8 +228,8 @@ def _link_all(entries: DataFrame, sets: DataFrame, percent: int, rounds: int = 2
         several = (by_part.groupBy("token").agg(F.sum("n").alias("all"), F.sum(F.col("n") * F.col("n")).alias("own"),
                                                 F.max_by("component", F.struct("n", "component")).alias("main"))
                    .where(F.col("all") * F.col("all") > F.col("own")))
-        named = stored(named.join(several.select("token", "main"), "token"), "open-lists")
-        entries = named.drop("component", "main")
+        named = stored(named.join(several.select("token", "main", "all"), "token"), "open-lists")
+        entries = named.drop("component", "main", "all")
         pairs, rows = several.agg(F.sum((F.col("all") * F.col("all") - F.col("own")) / 2), F.sum("all")).first()
         if not pairs:
             break
@@ -226,7 +239,10 @@ def _link_all(entries: DataFrame, sets: DataFrame, percent: int, rounds: int = 2
                 ("node", "other"), ("size", "other_size"), ("left", "other_left"), ("component", "other_component"))])
             met = named.join(other, "token").where("component < other_component")
         else:
-            # First one pivot for all n-grams of a family; then each n-gram has a pivot of its own.
+            # First one pivot for all n-grams of a family; then each n-gram has a pivot of its own. One shared
+            # n-gram suffices then, so short lists, which are mostly due to chance, wait until all pairs are listed.
+            if turn:
+                named = named.where(F.col("all") > SHORT_LIST)
             order = F.struct(F.xxhash64("node", *(["token"] if turn else [])), F.col("node"))
             pivots = named.where("component = main").groupBy("token").agg(
                 F.min_by(F.struct("node", "size", "left"), order).alias("pivot"))
@@ -273,12 +289,13 @@ def _components(texts: DataFrame, words: int, percent: int, long_list: int) -> t
 
     index = stored(_index(profiles, percent), "shared-grams")
     sizes = sets.groupBy("group").agg(F.max("size").alias("size"), F.count("*").alias("members"))
+    smallest = F.ceil(F.col("size") * percent / 100)
     sharing = (index.groupBy("group").agg(F.count("*").alias("shared")).join(sizes, "group")
-               .where(F.col("shared") >= F.least(F.lit(SHARED), F.ceil(F.col("size") * percent / 100))))
+               .where(F.col("shared") >= F.least(_early_of(smallest), smallest)))
     # The members of a group share its whole prefix, which stands for enough n-grams.
     within = sizes.where("members > 1").select("group", F.xxhash64("group", F.lit("group")).alias("token"),
                                                F.col("size").alias("left"),
-                                               F.lit(SHARED).alias("weight"))
+                                               _early_of(F.col("size")).alias("weight"))
     lists = index.join(sharing.select("group"), "group").withColumn("weight", F.lit(1)).unionByName(within)
     entries = stored(lists.join(sets, "group").select("token", "node", "size", "left", "weight"), "set-lists")
     # Stored, so that its size is known: while it is small, the texts are not shuffled to find these sets.
