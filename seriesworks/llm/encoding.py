@@ -19,6 +19,10 @@ import numpy as np
 _FRAGMENTS = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([\x00-\x40\\[-`{-\x7f].*)?", re.DOTALL)
 _PROBE = "The cat's 12 hats, don't\nYOU see?  Été naïve --(x) a1b2c3 \n end. don'tell it'street "
 _loaded: dict[str, "Encoder"] = {}
+#: Fragments given to the tokenizer in one call.
+AT_ONCE = 1024
+#: Bytes of text that a worker splits into words at once.
+TEXT_BYTES = 1 << 20
 
 
 class Encoder:
@@ -47,8 +51,11 @@ class Encoder:
         if len(self.fragments) + len(new) > 2 * self.kept:
             self.fragments = {"": b""}
             new = [f for f in wanted if f]
-        for fragment, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.fragments[fragment] = np.array(found.ids, "<u4").tobytes()
+        # The tokenizer's results take far more memory than the ids, so few of them exist at once.
+        for at in range(0, len(new), AT_ONCE):
+            part = new[at:at + AT_ONCE]
+            for fragment, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+                self.fragments[fragment] = np.array(found.ids, "<u4").tobytes()
 
     def _encode_words(self, new: set[str]) -> None:
         """Ids of words as they follow a space; None where the white space needs its whole text."""

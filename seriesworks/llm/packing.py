@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seriesworks.llm.encoding import encoder, tokenizer_file
+from seriesworks.llm.encoding import TEXT_BYTES, encoder, tokenizer_file
 from seriesworks.llm.storage import stored
 from seriesworks.llm.words import slices
 
@@ -31,7 +31,7 @@ def _piece_cutter(tokenizer: str, capacity: int, end_id: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end, row = encoder(tokenizer), np.array([end_id], "<u4").tobytes(), 0
         for batch in batches:
-            for rows in slices(batch, "text"):
+            for rows in slices(batch, "text", TEXT_BYTES):
                 base = rows.column("part")[0].as_py() << 40
                 out: list[list[int]] = [[], [], [], [], [], []]
                 for doc, ids in zip(rows.column("doc_id").to_pylist(), encode.encode(rows.column("text").to_pylist())):

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seriesworks.config import fresh_dir
-from seriesworks.llm.encoding import encoder, tokenizer_file
+from seriesworks.llm.encoding import TEXT_BYTES, encoder, tokenizer_file
 from seriesworks.llm.storage import file_store, mapped
 from seriesworks.llm.words import slices
 
@@ -40,7 +40,7 @@ def _part_writer(folder: str, tokenizer: str, end_id: int | None):
         outputs = {name: store.open_output_stream(path) for name, path in own.items()}
         written = documents = 0
         for batch in batches:
-            for rows in slices(batch, "text"):
+            for rows in slices(batch, "text", TEXT_BYTES):
                 ids = [x + end for x in encode.encode(rows.column("text").to_pylist())]
                 ends = written + np.cumsum([len(x) // 4 for x in ids])
                 outputs["ids"].write(np.frombuffer(b"".join(ids), "<u4").astype(kind).tobytes())

@@ -26,6 +26,19 @@ def test_encoding_by_words_equals_the_tokenizer(name):
                 plain.encode(t or "", add_special_tokens=False).ids for t in TEXTS]
 
 
+def test_the_tokenizer_gets_few_new_words_at_once():
+    own, sizes = Encoder(tokenizer_file("word_bpe_49k.json")), []
+
+    class Counted:
+        def encode_batch_fast(self, texts, **options):
+            sizes.append(len(texts))
+            return plain.encode_batch_fast(texts, **options)
+    plain, own.tokenizer = own.tokenizer, Counted()
+    text = " ".join(f"word{i}" for i in range(5000))
+    assert np.frombuffer(own.encode([text])[0], "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+    assert sum(sizes) >= 5000 and max(sizes) <= 1024
+
+
 def test_token_files_round_trip(spark):
     docs = spark.createDataFrame([(90 - i, t, 1) for i, t in enumerate(TEXTS)], "doc_id long, text string, part int")
     folder = fresh_dir(spark, "tokens")
