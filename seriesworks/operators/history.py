@@ -184,11 +184,18 @@ def known_values_by_day(usable: DataFrame, landed: DataFrame) -> DataFrame:
     """
     day = F.to_date("fetched_at")
     span = landed.agg(F.max(day).alias("_last_day"))
-    newest = F.max(F.struct("observation_date", "seq", "value"))
     by_day = Window.partitionBy("series_id").orderBy("day")
-    states = (usable.groupBy("series_id", day.alias("day")).agg(newest.alias("_fetched"))
-              .select("series_id", "day", F.max("_fetched").over(by_day).alias("_known"),
-                      F.date_sub(F.lead("day").over(by_day), 1).alias("_until"))
+    # Date and sequence as one number: fixed-width aggregates combine landings in a hash map, where a struct
+    # would have every task sort all its rows. A missing sequence comes before all others.
+    order = (F.unix_date("observation_date").cast("decimal(10,0)") * F.lit("2" + "0" * 19).cast("decimal(20,0)")
+             + F.coalesce(F.col("seq").cast("decimal(20,0)"), F.lit("-1" + "0" * 19).cast("decimal(20,0)")))
+    fetched = (usable.select("series_id", day.alias("day"), "observation_date", "value", order.alias("_order"))
+               .groupBy("series_id", "day")
+               .agg(F.max("_order").alias("_order"), F.max_by("observation_date", "_order").alias("observation_date"),
+                    F.max_by("value", "_order").alias("value")))
+    states = (fetched.select("series_id", "day",
+                             F.max(F.struct("_order", "observation_date", "value")).over(by_day).alias("_known"),
+                             F.date_sub(F.lead("day").over(by_day), 1).alias("_until"))
               .select("series_id", "day", "_until", "_known.observation_date", "_known.value"))
     # One row.
     days = F.sequence("day", F.coalesce("_until", "_last_day"))

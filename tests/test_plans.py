@@ -75,3 +75,8 @@ def test_snapshot_changes_clean_the_landing_once(spark, data_dir, monkeypatch):
     monkeypatch.setattr(jobs.ingest, "ingest_observations", lambda *given: calls.append(1) or clean(*given))
     jobs.snapshot_changes(spark, os.path.join(data_dir, "sf0.001"))
     assert len(calls) == 1
+
+
+def test_known_values_are_combined_without_sorting_the_landing(spark, data_dir):
+    text = plan(jobs.known_values_by_day(spark, os.path.join(data_dir, "sf0.001")))
+    assert "partial_max_by" in text and "SortAggregate" not in text
