@@ -87,9 +87,10 @@ def point_in_time_values(usable: DataFrame, as_of: str) -> DataFrame:
 def _values_by_fetch(usable: DataFrame) -> DataFrame:
     """Per series, date and fetch that landed it: the ``value`` known after the fetch and ``before`` it.
 
-    Each fetch is reduced to one row per key first, so a key's window holds its fetches only.
+    Each fetch is reduced to one row per key first, so a key's window holds its fetches only. Rows are dealt
+    by series and date before: hardly any of them combine earlier, and the windows need the same partitions.
     """
-    landed = (usable.groupBy("series_id", "observation_date", "fetched_at")
+    landed = (usable.repartition("series_id", "observation_date").groupBy("series_id", "observation_date", "fetched_at")
               .agg(F.max_by("value", "seq").alias("_landed"), F.max("seq").alias("_seq")))
     in_time = Window.partitionBy("series_id", "observation_date").orderBy("fetched_at")
     known = landed.withColumn("value", F.max_by("_landed", "_seq").over(in_time))

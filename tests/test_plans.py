@@ -2,6 +2,7 @@
 
 import os
 
+from seriesworks.operators import history
 from seriesworks.operators.metrics import calculate_metrics
 from seriesworks.plans import jobs, pipeline
 
@@ -80,3 +81,9 @@ def test_snapshot_changes_clean_the_landing_once(spark, data_dir, monkeypatch):
 def test_known_values_are_combined_without_sorting_the_landing(spark, data_dir):
     text = plan(jobs.known_values_by_day(spark, os.path.join(data_dir, "sf0.001")))
     assert "partial_max_by" in text and "SortAggregate" not in text
+
+
+def test_value_history_deals_the_landing_once(spark, data_dir):
+    text = plan(history.value_history(jobs._usable(spark, os.path.join(data_dir, "sf0.001"), None)))
+    dealt = [line for line in text.splitlines() if "Exchange hashpartitioning(series_id" in line and "_date#" in line]
+    assert len(dealt) == 1
