@@ -34,7 +34,7 @@ def _piece_cutter(tokenizer: str, capacity: int, end_id: int):
             for rows in slices(batch, "text", TEXT_BYTES):
                 base = rows.column("part")[0].as_py() << 40
                 out: list[list[int]] = [[], [], [], [], [], []]
-                for doc, ids in zip(rows.column("doc_id").to_pylist(), encode.encode(rows.column("text").to_pylist())):
+                for doc, ids in zip(rows.column("doc_id").to_pylist(), encode.encode(rows.column("text"))):
                     ids += end
                     for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                         own = ids[at:at + 4 * capacity]

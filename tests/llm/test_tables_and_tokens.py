@@ -39,6 +39,24 @@ def test_the_tokenizer_gets_few_new_words_at_once():
     assert sum(sizes) >= 5000 and max(sizes) <= 1024
 
 
+def test_the_tokenizer_gets_only_words_it_has_not_met():
+    own, asked = Encoder(tokenizer_file("word_bpe_49k.json"), kept=50), []
+
+    class Noted:
+        def encode_batch_fast(self, texts, **options):
+            asked.extend(texts)
+            return plain.encode_batch_fast(texts, **options)
+    plain, own.tokenizer = own.tokenizer, Noted()
+    letters = [f"{a}{b}" for a in "bcdfghjklm" for b in "bcdfghjklm"]
+    own.encode([" ".join(["start", *letters[:60]])])
+    asked.clear()
+    # More words than are kept: those known until now are still not asked for again.
+    text = " ".join(["start", *letters])
+    found = own.encode([text])
+    assert sorted(asked) == sorted(f" {w}" for w in letters[60:])
+    assert np.frombuffer(found[0], "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
 def test_token_files_round_trip(spark):
     docs = spark.createDataFrame([(90 - i, t, 1) for i, t in enumerate(TEXTS)], "doc_id long, text string, part int")
     folder = fresh_dir(spark, "tokens")
