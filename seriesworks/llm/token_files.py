@@ -41,7 +41,7 @@ def _part_writer(folder: str, tokenizer: str, end_id: int | None):
         written = documents = 0
         for batch in batches:
             for rows in slices(batch, "text", TEXT_BYTES):
-                ids = [x + end for x in encode.encode(rows.column("text").to_pylist())]
+                ids = [x + end for x in encode.encode(rows.column("text"))]
                 ends = written + np.cumsum([len(x) // 4 for x in ids])
                 outputs["ids"].write(np.frombuffer(b"".join(ids), "<u4").astype(kind).tobytes())
                 outputs["ends"].write(ends.astype("<i8").tobytes())
