@@ -203,7 +203,9 @@ def contamination(documents: DataFrame, items: DataFrame, window: int = 10, slop
 
 def clean_of_test_items(documents: DataFrame, items: DataFrame) -> DataFrame:
     """The documents without those that hold a passage of a test item."""
-    dirty = contamination(documents, items, slop=0).where("contaminated").select(F.col("doc_id").alias("_hit")).distinct()
+    hits = contamination(documents, items, slop=0).where("contaminated").select(F.col("doc_id").alias("_hit")).distinct()
+    # Stored ids have a known size: while they are few, Spark sends them to the texts instead of shuffling all texts.
+    dirty = stored(hits, "documents-with-test-items")
     return documents.join(dirty, F.col("doc_id") == F.col("_hit"), "left_anti")
 
 
